@@ -75,11 +75,15 @@ def is_number(cell: Column) -> Column:
 def to_number(cell: Column, data_type: T.DataType) -> Column:
     """The cell rounded half away from zero to ``data_type``; null if no number or too large."""
     rounded_type = data_type if isinstance(data_type, T.DecimalType) else T.DecimalType(18, 0)
-    # A cast refuses 0e99, and would write out all digits of 1e-999999999 before rounding them.
+    # Extreme exponents are settled here: a cast refuses 0e99, crashes on 1e2147483647, and would
+    # write out every digit of 1e-999999999 before rounding it.
     exponent = F.regexp_extract(cell, r"[eE]([+-]?[0-9]+)", 1).try_cast("double")
-    vanishes = ~cell.rlike(r"\A[^eE]*[1-9]") | (exponent < -F.length(cell) - rounded_type.scale)
-    text = F.when(cell.rlike(_PLAIN_NUMBER), cell).when(
-        is_number(cell), F.when(vanishes, "0").otherwise(cell)
+    reach = F.length(cell) + rounded_type.precision
+    text = (
+        F.when(cell.rlike(_PLAIN_NUMBER), cell)
+        .when(~is_number(cell), None)
+        .when(~cell.rlike(r"\A[^eE]*[1-9]") | (exponent < -reach), "0")
+        .when(exponent <= reach, cell)
     )
     return text.try_cast(rounded_type).try_cast(data_type)
 

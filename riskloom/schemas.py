@@ -47,6 +47,10 @@ class Dataset:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def stored_fields(self) -> list[Field]:
+        return [*self.fields, *(Field(name, TIME) for name in self.audit_columns)]
+
     @property
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.data_type) for field in self.fields])

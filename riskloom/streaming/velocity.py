@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.functions.columns import holds, present
-from riskloom.functions.times import epoch_micros, from_epoch_micros
+from riskloom.functions.times import EPOCH, epoch_micros, from_epoch_micros, micros
 from riskloom.jobs.merges import HourlyVelocity
 from riskloom.operators.velocity import HOUR, VELOCITY_LIMIT
 from riskloom.streaming.job import StreamJob, is_pending
 
+# A watermark starts at instant 0 and drops what is not later, so instants count from before year 1.
+_ORIGIN = micros(datetime.min - EPOCH - HOUR)
+
+
+def _to_instant(time: str) -> Column:
+    """A time without zone as the instant that a watermark needs, whatever the session's zone."""
+    return F.timestamp_micros(epoch_micros(time) - _ORIGIN)
+
+
+def _from_instant(instant: str) -> Column:
+    return from_epoch_micros(F.unix_micros(instant) + _ORIGIN)
+
 
 class VelocityMetrics(StreamJob):
     """Keeps each customer's hourly counts and totals; a late row corrects its own hour."""
@@ -62,7 +74,7 @@ class VelocityAlerts(StreamJob):
         usable = present("transaction_id", "customer_id") & self._is_timely()
         return (
             feed.where(usable)
-            .withColumn("event_time", F.timestamp_micros(epoch_micros("transaction_date")))
+            .withColumn("event_time", _to_instant("transaction_date"))
             .withWatermark("event_time", horizon)
             .dropDuplicates(["transaction_id", "customer_id", "event_time"])
             .groupBy("customer_id", F.window("event_time", "1 hour", "15 minutes"))
@@ -72,7 +84,7 @@ class VelocityAlerts(StreamJob):
                 F.max("transaction_date").alias("last_at"),
             )
             .where(F.col("txn_count") >= self.limit)
-            .withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
+            .withColumn("window_start", _from_instant("window.start"))
             .select("customer_id", "window_start", "txn_count", "first_at", "last_at")
         )
 

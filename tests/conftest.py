@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from riskloom.session import build_session
+from tests.odd_tables import odd_tables, write_tables
+from tests.support import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -24,3 +26,30 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return data_dir("sf0.01")
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def folder(request: pytest.FixtureRequest) -> str:
+    """Each of the three sets of source tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(autouse=True)
+def no_real_database(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Loads drop tables, so tests must never reach a database that the environment names."""
+    monkeypatch.delenv("RISKLOOM_DB_URL", raising=False)

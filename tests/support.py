@@ -1,16 +1,23 @@
-"""Finding the test tables, and comparing results."""
+"""Finding and building test tables, and comparing results."""
 
 from __future__ import annotations
 
+import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from riskloom.sources.tables import SOURCE_FIELDS
+from riskloom.jobs.loading import Target
+from riskloom.schemas import DATASETS, Dataset
+from riskloom.sources.tables import SOURCE_FIELDS, summary_table
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -29,6 +36,58 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def frame_of(spark: SparkSession, columns: str, rows: Iterable) -> DataFrame:
+    """A DataFrame of tuples, or of bare values if there is one column."""
+    names = T.StructType.fromDDL(columns).names
+    tuples = (row if len(names) > 1 else (row,) for row in rows)
+    return summary_table(spark, (dict(zip(names, row)) for row in tuples), columns)
+
+
+def source_rows(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    """A source table whose rows are null wherever they say nothing."""
+    return summary_table(spark, rows, T.StructType(SOURCE_FIELDS[name]).simpleString())
+
+
+def payment(key: object, time: str | None = None, amount: object = None, **columns) -> dict:
+    """A transaction of customer C1 that is received when it is made, unless told otherwise."""
+    made = datetime.fromisoformat(time) if time else None
+    return {
+        "transaction_id": None if key is None else str(key),
+        "customer_id": "C1",
+        "transaction_date": made,
+        "amount": None if amount is None else Decimal(str(amount)),
+        "received_at": made or datetime(2024, 1, 1),
+        **columns,
+    }
+
+
+def payments(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    return source_rows(spark, "transaction_data", rows)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def column_of(frame: DataFrame, name: str) -> list:
+    return [row[name] for row in frame.collect()]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
@@ -60,3 +119,14 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
         columns = [(c, _SPARK_TYPE_NAMES.get(t, t)) for c, t in zip(result.columns, types)]
         assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
         assert_rows(frame, connection.execute(statement).fetchall())
+
+
+def assert_holds(target: Target, stored: Mapping[Dataset, dict[str, dict]]) -> None:
+    """The five tables hold exactly the ``stored`` rows, given by key."""
+    for dataset in DATASETS:
+        rows = [row.asDict() for row in target.read(dataset).select(dataset.columns).collect()]
+        for row in rows:
+            if row.get("model_features") is not None:
+                row["model_features"] = json.loads(row["model_features"])
+        assert len(rows) == len(stored[dataset])
+        assert {row[dataset.key]: row for row in rows} == stored[dataset]

@@ -3,13 +3,13 @@
 import pytest
 
 from riskloom.catalog import named_queries, statement_of, takes
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql
 
 STATED = {name: query for name, query in named_queries().items() if statement_of(query)}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, tmp_path, name):
-    query, folder = STATED[name], data_dir("sf0.01")
+def test_query_matches_its_statement(spark, folder, tmp_path, name):
+    query = STATED[name]
     stored = {"output_dir": str(tmp_path)} if takes(query, "output_dir") else {}
     assert_matches_sql(query(spark, folder, **stored), statement_of(query), folder)
