@@ -6,6 +6,7 @@ import ast
 import json
 import sys
 import warnings
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -36,19 +37,29 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def object_to_json(text: str) -> str | None:
-    """Strict JSON for a JSON object or a Python dict literal; None if the text is neither."""
+def _refuse_repeated_keys(entries: list[tuple[str, object]]) -> None:
+    if len(dict(entries)) < len(entries):
+        raise KeyError("a key is repeated")
+
+
+def _strict_json(text: str) -> str:
+    """JSON text as it is, so that no digit is lost, unless repeated keys have to be merged."""
     try:
-        try:
-            value = json.loads(text, parse_constant=_refuse_constant)
-        except ValueError:
-            value = ast.literal_eval(text)
-        if not isinstance(value, dict):
-            return None
-        # The round trip merges keys that become equal as text, such as 1 and '1'.
-        return json.dumps(json.loads(json.dumps(value, allow_nan=False)))
-    except (ValueError, SyntaxError, TypeError, OverflowError, RecursionError, MemoryError):
-        return None
+        json.loads(text, parse_constant=_refuse_constant, object_pairs_hook=_refuse_repeated_keys)
+    except KeyError:
+        return json.dumps(json.loads(text, parse_constant=_refuse_constant), allow_nan=False)
+    return text
+
+
+def object_to_json(text: str) -> str | None:
+    """JSON for text that starts with a brace; None unless it is JSON or a Python dict literal."""
+    with suppress(ValueError, RecursionError):
+        return _strict_json(text)
+    with suppress(ValueError, SyntaxError, TypeError, OverflowError, RecursionError, MemoryError):
+        value = ast.literal_eval(text)
+        if isinstance(value, dict):
+            return _strict_json(json.dumps(value, allow_nan=False))
+    return None
 
 
 def _objects_to_json(texts: pa.Array) -> pa.Array:

@@ -1,4 +1,4 @@
-"""Arithmetic shared by all statistics: missing values are skipped and undefined figures are null."""
+"""Arithmetic for all statistics: missing values are skipped and undefined figures are null."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def numeric(rows: DataFrame, column: str | Column) -> Column:
     else:
         value, data_type = column, rows.select(column).schema[0].dataType
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return F.when(~F.isnan(value), value)
+        return F.nanvl(value, F.lit(None).cast(data_type))
     if isinstance(data_type, T.BooleanType):
         return value.cast("int")
     return value

@@ -53,6 +53,6 @@ def from_epoch_micros(elapsed: Column) -> Column:
     return F.timestamp_add("MICROSECOND", elapsed, local_time(EPOCH))
 
 
-def seconds_between(start: str | Column, end: str | Column) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     """Seconds from ``start`` to ``end``, with fraction and sign."""
-    return (epoch_micros(end) - epoch_micros(start)) / 1e6
+    return (F.col(end) - F.col(start)).cast("decimal(18,6)").cast("double")

@@ -62,20 +62,24 @@ class CurrentTransactions:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, f"{path}/transactions", ["transaction_id"])
-        # Rows without an id that arrived at the same instant are copies of each other.
-        self.quarantine = VersionedTable(spark, f"{path}/quarantine", ["received_at"])
+        self.quarantine = VersionedTable(spark, f"{path}/quarantine", ["batch_id", "row"])
 
-    def merge(self, feed: DataFrame, **progress: Any) -> DataFrame:
+    def merge(self, feed: DataFrame, batch_id: int = 0) -> DataFrame:
         """Insert new ids and replace rows by later revisions, however old the transaction.
 
+        Rows without an id are quarantined under ``batch_id``, once however often it is merged.
         Returns each id in the feed with its ``action`` and ``previous_fraud_flag``.
         """
-        unidentified = feed.where(F.isnull("transaction_id")).groupBy(*feed.columns)
-        self.quarantine.upsert(unidentified.agg(F.count("*").alias("occurrences")))
+        unidentified = feed.where(F.isnull("transaction_id")).select(
+            F.lit(batch_id).cast("long").alias("batch_id"), F.struct(*feed.columns).alias("row")
+        )
+        self.quarantine.upsert(
+            unidentified.groupBy("batch_id", "row").agg(F.count("*").alias("occurrences"))
+        )
         supersedes = is_new() | (F.col("received_at") > F.col("stored.received_at"))
         with cached(last_received(feed)) as candidates:
             compared = self.table.with_stored(candidates)
-            self.table.upsert(compared.where(supersedes).drop("stored"), **progress)
+            self.table.upsert(compared.where(supersedes).drop("stored"), batch_id=batch_id)
         previous = F.col("stored.fraud_flag").alias("previous_fraud_flag")
         return compared.select("transaction_id", _action(), previous)
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import all_of, holds, present
 from riskloom.functions.numeric import mean, total
 from riskloom.learning.behaviour import TRAITS
-from riskloom.sources.scratch import materialize_measured
+from riskloom.operators.frames import spread
+from riskloom.sources.scratch import materialize, materialize_measured
 from riskloom.sources.tables import summary_table
 
 POPULATIONS = ("recent", "normal", "known_fraud")
@@ -56,16 +57,23 @@ def _surprise(sizes: dict[str, int]) -> Column:
     )
 
 
-def _best_pattern(profiles: DataFrame, sizes: dict[str, int], search: Search) -> Row | None:
-    """The most surprising emerging pattern. Traits that it leaves open are null."""
-    subsets = [
-        list(subset) for n in range(search.max_traits) for subset in combinations(TRAITS, n + 1)
-    ]
+def _count_patterns(profiles: DataFrame, max_traits: int) -> DataFrame:
+    """The three counts for every combination of up to ``max_traits``; open traits are null."""
+    subsets = [list(subset) for n in range(max_traits) for subset in combinations(TRAITS, n + 1)]
+    return profiles.groupingSets(subsets, *TRAITS).agg(*_population_sums())
+
+
+def _population_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in POPULATIONS]
+
+
+def _best_pattern(counts: DataFrame, sizes: dict[str, int], search: Search) -> Row | None:
+    """The most surprising pattern that has grown enough; the simpler one on a tie."""
     commonest_before = F.greatest("normal_share", "known_fraud_share")
     trait_count = sum(present(trait).cast("int") for trait in TRAITS)
     return (
-        profiles.groupingSets(subsets, *TRAITS)
-        .agg(*(F.sum(name).alias(name) for name in POPULATIONS))
+        counts.groupBy(*TRAITS)
+        .agg(*_population_sums())
         .withColumns({f"{name}_share": F.col(name) / max(sizes[name], 1) for name in POPULATIONS})
         .where(F.col("recent_share") >= search.min_growth * commonest_before)
         .withColumn("surprise", _surprise(sizes))
@@ -103,15 +111,18 @@ def find_emerging_groups(
         **{name: total(name) for name in POPULATIONS},
     )
 
+    counts = materialize(_count_patterns(spread(profiles), search.max_traits))
+    negated = profiles.withColumns({name: -F.col(name) for name in POPULATIONS})
     groups, group_id = [], F.lit(None).cast("int")
     while sizes["recent"] and len(groups) < search.max_groups:
-        pattern = _best_pattern(profiles, sizes, search)
+        # Subtracting the few rows that are set aside is cheaper than counting the rest again.
+        set_aside = _count_patterns(negated.where(group_id.isNotNull()), search.max_traits)
+        pattern = _best_pattern(counts.unionByName(set_aside), sizes, search)
         if pattern is None:
             break
         wording = ", ".join(f"{trait}: {value}" for trait, value in _fixed_traits(pattern).items())
         groups.append({**pattern.asDict(), "group_id": len(groups) + 1, "pattern": wording})
         group_id = F.coalesce(group_id, F.when(_matches(pattern), len(groups)))
-        profiles = profiles.where(~_matches(pattern))
 
     members = timed.where(is_recent).drop("is_recent").withColumn("group_id", group_id)
     spark = transactions.sparkSession

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import any_of, present
-from riskloom.functions.numeric import mean, numeric, ratio, sample_std, whole_quotient
-from riskloom.operators.frames import with_running_totals
+from riskloom.functions.numeric import mean, numeric, ratio, sample_std
+from riskloom.operators.frames import evaluate_once, with_running_totals
 from riskloom.schemas import TRANSACTION_COLUMNS, TransactionColumns
 
 ZSCORE_THRESHOLD = 3.0
@@ -23,8 +23,9 @@ def zscores(rows: DataFrame, features: Sequence[str | Column]) -> list[Column]:
     One scalar subquery yields the statistics of all features, so the rows are never shuffled.
     """
     values = [numeric(rows, feature) for feature in features]
-    moments = [F.struct(mean(x).alias("mean"), sample_std(x).alias("std")) for x in values]
-    table = rows.agg(F.array(*moments)).scalar()
+    inputs = rows.select([value.alias(f"x{index}") for index, value in enumerate(values)])
+    moments = [F.struct(mean(x).alias("mean"), sample_std(x).alias("std")) for x in inputs.columns]
+    table = inputs.agg(F.array(*moments)).scalar()
     return [
         F.abs(F.try_divide(value - table[index]["mean"], table[index]["std"]))
         for index, value in enumerate(values)
@@ -49,7 +50,7 @@ def feature_anomalies(
     return rows.where(any_of(zscore > threshold for zscore in zscores(rows, features)))
 
 
-def _prior_moments(amounts: DataFrame) -> DataFrame:
+def _prior_moments(amounts: DataFrame, min_history: int) -> DataFrame:
     """Per customer and instant: count, mean and spread of the strictly earlier ``cents``."""
     instants = amounts.groupBy("customer_id", "transaction_date").agg(
         F.count("*").alias("count"),
@@ -66,19 +67,20 @@ def _prior_moments(amounts: DataFrame) -> DataFrame:
         order=["transaction_date"],
         totals={f"running_{name}": F.col(name) for name in sums},
     )
-    count, summed, squares = (F.col(f"running_{name}") - F.col(name) for name in sums)
+    count, summed, squares = map(F.col, sums)
+    centre, remainder = F.col("centre"), F.col("remainder")
     # Squares are taken about the mean in whole cents, exactly; only what is left of the mean is
     # handled in floating point. Equal amounts thus have no spread, however large they are.
-    centre, remainder = whole_quotient(summed, count), summed % count
     scatter = (squares - centre * (summed + remainder)).cast("double") - remainder**2 / count
-    return running.select(
-        "customer_id",
-        "transaction_date",
-        "least",
-        "greatest",
-        count.alias("prior_count"),
-        ratio(summed, count).alias("mean"),
-        F.when(count > 1, F.sqrt(scatter / (count - 1))).alias("std"),
+    return (
+        running.withColumns({name: F.col(f"running_{name}") - F.col(name) for name in sums})
+        .where(count >= max(min_history, 2))
+        .withColumn("mean", ratio(summed, count))
+        .withColumn("centre", F.rint("mean").cast("long"))
+        .withColumn("remainder", summed - centre.cast("decimal(18,0)") * count)
+        .withColumn("std", F.sqrt(scatter / (count - 1)))
+        .select("customer_id", "transaction_date", "least", "greatest", "count", "mean", "std")
+        .transform(evaluate_once, "mean", "std")
     )
 
 
@@ -95,9 +97,8 @@ def customer_amount_anomalies(
 
     usable = transactions.where(present("customer_id", "transaction_date", "amount"))
     amounts = usable.withColumn("cents", (F.col("amount") * 100).cast("decimal(15,0)"))
-    suspect_instants = _prior_moments(amounts).where(
-        (F.col("prior_count") >= min_history)
-        & (F.greatest(zscore("least"), zscore("greatest")) > threshold)
+    suspect_instants = _prior_moments(amounts, min_history).where(
+        F.greatest(zscore("least"), zscore("greatest")) > threshold
     )
     return (
         amounts.join(suspect_instants, ["customer_id", "transaction_date"])
@@ -105,7 +106,7 @@ def customer_amount_anomalies(
             "transaction_id",
             "customer_id",
             "amount",
-            "prior_count",
+            F.col("count").alias("prior_count"),
             (F.col("mean") / 100).alias("prior_mean"),
             zscore("cents").alias("amount_zscore"),
         )

@@ -14,6 +14,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share costly per-row work between all cores if ``scan`` has too few splits to do so."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores)
+
+
 def evaluate_once(rows: DataFrame, *names: str) -> DataFrame:
     """Keep later filters from recomputing the costly columns ``names``.
 

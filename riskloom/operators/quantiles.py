@@ -81,8 +81,9 @@ def _narrow(
         values.alias("v")
         .join(brackets.alias("b"), inside)
         .select("b.*", "_value")
-        .groupBy(*keys, "_rank", "_magnitude", "n", "missing", "_below", slice_of.alias("_slice"))
-        .agg(*_slice_measures())
+        # Grouping by the magnitude too would pin the join's partitioning, hot keys and all.
+        .groupBy(*keys, "_rank", "n", "missing", "_below", slice_of.alias("_slice"))
+        .agg(*_slice_measures(), F.min("_magnitude").alias("_magnitude"))
         .withColumn("_below", F.col("_below") + _rows_before(*keys, "_rank"))
         .where(_holds_rank())
         .drop("_slice")

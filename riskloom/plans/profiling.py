@@ -22,7 +22,7 @@ def _history_by_name(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows and columns of each source table."""
-    return profiling.table_shapes(_history_by_name(spark, data_dir))
+    return profiling.per_table(_history_by_name(spark, data_dir), profiling.table_shape)
 
 
 TABLE_SHAPE_SQL = sql.union_all(
@@ -120,4 +120,4 @@ GROUP BY ALL
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts and estimated distinct counts for every column of the source tables."""
-    return profiling.estimate_cardinality(_history_by_name(spark, data_dir))
+    return profiling.per_table(_history_by_name(spark, data_dir), profiling.estimate_cardinality)

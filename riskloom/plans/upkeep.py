@@ -54,7 +54,7 @@ def transaction_revision_merge(
     feed = read_transactions(spark, data_dir)
     is_stored = F.col("received_at") < local_time(TRANSACTIONS_STORED_UNTIL)
     current.merge(feed.where(is_stored))
-    touched = current.merge(feed.where(~is_stored))
+    touched = current.merge(feed.where(~is_stored), batch_id=1)
     shown = ("transaction_date", "amount", "fraud_flag", "investigation_status", "received_at")
     return touched.join(current.read().select("transaction_id", *shown), "transaction_id")
 

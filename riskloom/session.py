@@ -12,6 +12,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot customer is worth one more shuffle after the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a cached micro-batch shrink to a few partitions, and so to a few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Loads, loops and micro-batches reuse generated code, if the cache is large and shared.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every Column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

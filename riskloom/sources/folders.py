@@ -44,6 +44,12 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, destination)[1]):
+        raise OSError(f"could not move {source} to {destination}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder`` that are not hidden; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -79,11 +85,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new file that readers see whole or not at all."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
+    if exists(spark, path):
         raise FileExistsError(path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/{unique_name('.draft')}")
-    with closing(file_system.create(draft, False)) as stream:
+    draft = f"{path.rpartition('/')[0]}/{unique_name('.draft')}"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
         stream.write(text.encode())
-    if not file_system.rename(draft, location):
-        raise OSError(f"could not publish {path}")
+    move(spark, draft, path)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import holds
+from riskloom.sources import folders
 from riskloom.sources.scratch import scratch_path
 from riskloom.streaming.job import StreamJob
 
@@ -21,12 +22,17 @@ def replay(
     after each part, and takes up the next from its checkpoint, as a scheduled stream does.
     """
     spark = history.sparkSession
-    landing = scratch_path(spark, "landing")
+    waiting, landing = scratch_path(spark, "waiting"), scratch_path(spark, "landing")
     shares = [index / batches for index in range(1, batches + 1)]
     (borders,) = history.agg(F.percentile_approx(arrival, shares)).first()
     passed = (holds(arrival > border).cast("int") for border in (borders or [])[:-1])
-    part = sum(passed, F.lit(0))
+    history.withColumn("part", sum(passed, F.lit(0))).write.partitionBy("part").parquet(waiting)
+    folders.make_folder(spark, landing)
     for index in range(batches):
-        history.where(part == index).write.mode("append").parquet(landing)
-        job.catch_up(spark.readStream.schema(history.schema).parquet(landing))
+        part, landed = f"{waiting}/part={index}", f"{landing}/{index}"
+        if folders.exists(spark, part):
+            folders.move(spark, part, landed)
+        else:
+            history.limit(0).write.parquet(landed)
+        job.catch_up(spark.readStream.schema(history.schema).parquet(f"{landing}/*"))
     return job.result()

@@ -70,6 +70,11 @@ def test_feature_text_is_never_run(spark, tmp_path):
     assert not marker.exists()
 
 
+def test_json_keeps_every_digit(spark):
+    text = '{"exact": 0.12345678901234567890123, "huge": 1e999}'
+    assert applied(spark, features_json, [text]) == [text]
+
+
 def test_hostile_feature_text_is_unreadable_rather_than_fatal(spark):
     texts = ["{'a': " * 5000, "{'a': " + "-" * 100_000 + "1}", "{'a': '\0'}", "{[]: 1}", "{'a': 1j}"]
     assert applied(spark, features_json, texts) == [None] * len(texts)

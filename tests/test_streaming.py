@@ -13,6 +13,7 @@ from riskloom.plans import streams
 from riskloom.sources import folders
 from riskloom.sources.tables import read_transactions
 from riskloom.streaming.bursts import Bursts
+from riskloom.streaming.ingest import TransactionUpsert
 from riskloom.streaming.job import StreamJob
 from riskloom.streaming.monitors import MerchantRisk
 from riskloom.streaming.replay import replay
@@ -84,6 +85,14 @@ def test_a_revision_moves_a_transaction_to_its_new_category(spark, tmp_path):
     assert_rows(job.result(), [("gambling", 1, 1.0, False)])
 
 
+def test_rows_without_an_id_pile_up_in_the_quarantine(spark, tmp_path):
+    job = TransactionUpsert(spark, str(tmp_path))
+    deliver(job, [payment(None, amount=1), payment(None, amount=2)])
+    deliver(job, [payment(None, amount=1), payment(None, amount=1)])
+    quarantine = job.current.quarantine.read().select("batch_id", "row.amount", "occurrences")
+    assert_rows(quarantine, [(0, 1, 1), (0, 2, 1), (1, 1, 2)])
+
+
 def test_a_batch_publishes_only_the_hours_it_changed(spark, tmp_path):
     job = VelocityMetrics(spark, str(tmp_path))
     deliver(job, [payment(1, "2024-01-01 10:00", 1), payment(2, "2024-01-01 11:00", 2)])
