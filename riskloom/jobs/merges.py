@@ -18,12 +18,11 @@ from riskloom.operators.constraints import with_audit_columns
 from riskloom.operators.keys import first_by_key, last_received, unambiguous
 from riskloom.operators.velocity import HOUR
 from riskloom.schemas import PROFILES, TIME
-from riskloom.sources.scratch import cached
 from riskloom.sources.versioned import VersionedTable, added_to_stored, is_new
 
 
 def _action() -> Column:
-    return F.when(is_new(), "inserted").otherwise("updated").alias("action")
+    return F.when(is_new(), "inserted").otherwise("updated")
 
 
 class ProfileDimension:
@@ -48,10 +47,10 @@ class ProfileDimension:
         applied = F.struct("changed_at", "update_id").alias("applied")
         stamped = with_audit_columns(latest.select(*PROFILES.columns, applied), PROFILES, load_time)
         supersedes = F.isnull("stored.applied") | (F.col("applied") > F.col("stored.applied"))
-        with cached(stamped) as candidates:
-            changes = self.table.with_stored(candidates).where(supersedes)
-            created_at = F.coalesce("stored.created_at", "created_at")
-            self.table.upsert(changes.withColumn("created_at", created_at).drop("stored"))
+        created_at = F.coalesce("stored.created_at", "created_at")
+        with self.table.compare(stamped) as compared:
+            changes = compared.where(supersedes).withColumn("created_at", created_at)
+            self.table.upsert(changes.drop("stored"))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("applied")
@@ -68,7 +67,7 @@ class CurrentTransactions:
         """Insert new ids and replace rows by later revisions, however old the transaction.
 
         Rows without an id are quarantined under ``batch_id``, once however often it is merged.
-        Returns each id in the feed with its ``action`` and ``previous_fraud_flag``.
+        Returns the changed rows as stored, with their ``action`` and ``previous_fraud_flag``.
         """
         unidentified = feed.where(F.isnull("transaction_id")).select(
             F.lit(batch_id).cast("long").alias("batch_id"), F.struct(*feed.columns).alias("row")
@@ -77,14 +76,14 @@ class CurrentTransactions:
             unidentified.groupBy("batch_id", "row").agg(F.count("*").alias("occurrences"))
         )
         supersedes = is_new() | (F.col("received_at") > F.col("stored.received_at"))
-        with cached(last_received(feed)) as candidates:
-            compared = self.table.with_stored(candidates)
-            self.table.upsert(compared.where(supersedes).drop("stored"), batch_id=batch_id)
-        previous = F.col("stored.fraud_flag").alias("previous_fraud_flag")
-        return compared.select("transaction_id", _action(), previous)
+        history = {"action": _action(), "previous_fraud_flag": F.col("stored.fraud_flag")}
+        with self.table.compare(last_received(feed)) as compared:
+            changes = compared.where(supersedes).withColumns(history)
+            self.table.upsert(changes.drop("stored"), batch_id=batch_id)
+        return self.table.last_written()
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("action", "previous_fraud_flag")
 
 
 class HourlyVelocity:
@@ -94,7 +93,7 @@ class HourlyVelocity:
         self.table = VersionedTable(spark, path, ["day", "window_start", "customer_id"])
 
     def add(self, transactions: DataFrame, **progress: Any) -> DataFrame:
-        """Add rows to their buckets. Returns the touched buckets with their ``action``."""
+        """Add rows to their buckets. Returns those buckets as stored, with their ``action``."""
         measures = {
             "txn_count": F.count("transaction_id"),
             "amount_count": F.count("amount"),
@@ -107,10 +106,11 @@ class HourlyVelocity:
             .agg(*(measure.alias(name) for name, measure in measures.items()))
             .withColumn("day", F.to_date("window_start"))
         )
-        with cached(increments):
-            compared = self.table.with_stored(increments)
-            self.table.upsert(added_to_stored(compared, list(measures)), **progress)
-        return compared.select("customer_id", "window_start", _action())
+        with self.table.compare(increments) as compared:
+            buckets = added_to_stored(compared.withColumn("action", _action()), list(measures))
+            amount_mean = ratio("amount_sum", "amount_count")
+            self.table.upsert(buckets.withColumn("amount_mean", amount_mean), **progress)
+        return self.table.last_written().drop("day")
 
     def refresh(self, feed: DataFrame) -> DataFrame:
         """``add`` the rows of a growing feed that were received since the last refresh.
@@ -127,5 +127,4 @@ class HourlyVelocity:
         return self.add(arrived, applied_until=newest.isoformat())
 
     def read(self) -> DataFrame:
-        buckets = self.table.read().drop("day")
-        return buckets.withColumn("amount_mean", ratio("amount_sum", "amount_count"))
+        return self.table.read().drop("day", "action")

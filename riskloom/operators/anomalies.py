@@ -40,7 +40,8 @@ def amount_anomalies(
 ) -> DataFrame:
     """Rows whose ``amount_zscore``, which is added, is strictly above ``threshold``."""
     (zscore,) = zscores(transactions, [columns.amount])
-    return transactions.withColumn("amount_zscore", zscore).where(F.col("amount_zscore") > threshold)
+    scored = transactions.withColumn("amount_zscore", zscore)
+    return scored.where(F.col("amount_zscore") > threshold)
 
 
 def feature_anomalies(

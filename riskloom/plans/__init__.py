@@ -2,5 +2,5 @@
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that store something
 also take ``output_dir``, by default a new folder under ``spark.checkpoint.dir``. Where SQL can
-state a result, ``<NAME>_SQL`` beside the function does so for DuckDB, and the tests compare the two.
+state a result, ``<NAME>_SQL`` beside the function does so for DuckDB, and tests compare the two.
 """

@@ -131,6 +131,7 @@ SELECT if(probability IS NULL, -1, least(floor(probability * 10), 9))::INT AS ba
        count(*) AS txn_count, {sql.mean("fraud_flag")} AS fraud_rate,
        {sql.mean("probability")} AS mean_probability
 FROM transaction_data t
-ASOF LEFT JOIN scores s ON t.customer_id = s.customer_id AND transaction_date::DATE > prediction_date
+ASOF LEFT JOIN scores s
+    ON t.customer_id = s.customer_id AND transaction_date::DATE > prediction_date
 GROUP BY ALL
 """

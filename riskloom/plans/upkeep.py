@@ -35,7 +35,8 @@ PROFILE_UPSERT_SQL = f"""
 WITH stored AS {sql.unambiguous("customer_profiles")},
 latest AS (
     SELECT * EXCLUDE (update_id, changed_at) FROM profile_updates
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC) = 1
+    WINDOW newest_first AS (PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC)
+    QUALIFY row_number() OVER newest_first = 1
 )
 SELECT *, TIMESTAMP '{PROFILES_LOADED_AT}' AS created_at, created_at AS updated_at
 FROM stored ANTI JOIN latest USING (customer_id)
@@ -54,9 +55,16 @@ def transaction_revision_merge(
     feed = read_transactions(spark, data_dir)
     is_stored = F.col("received_at") < local_time(TRANSACTIONS_STORED_UNTIL)
     current.merge(feed.where(is_stored))
-    touched = current.merge(feed.where(~is_stored), batch_id=1)
-    shown = ("transaction_date", "amount", "fraud_flag", "investigation_status", "received_at")
-    return touched.join(current.read().select("transaction_id", *shown), "transaction_id")
+    return current.merge(feed.where(~is_stored), batch_id=1).select(
+        "transaction_id",
+        "action",
+        "previous_fraud_flag",
+        "transaction_date",
+        "amount",
+        "fraud_flag",
+        "investigation_status",
+        "received_at",
+    )
 
 
 TRANSACTION_REVISION_MERGE_SQL = f"""
@@ -74,13 +82,13 @@ WHERE received_at >= TIMESTAMP '{TRANSACTIONS_STORED_UNTIL}'
 def velocity_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add what arrived from 24 June 2024 to the stored hourly velocity, and list the buckets hit."""
+    """Add what arrived from 24 June 2024 to the stored hourly velocity; list the buckets hit."""
     hours = HourlyVelocity(spark, output_folder(spark, output_dir, "hourly-velocity"))
     feed = read_transactions(spark, data_dir)
     hours.refresh(feed.where(F.col("received_at") < local_time(VELOCITY_STORED_UNTIL)))
-    touched = hours.refresh(feed)
-    refreshed = touched.join(hours.read(), ["customer_id", "window_start"])
-    return refreshed.select(*touched.columns, "txn_count", "amount_sum", "amount_mean")
+    return hours.refresh(feed).select(
+        "customer_id", "window_start", "action", "txn_count", "amount_sum", "amount_mean"
+    )
 
 
 VELOCITY_INCREMENTAL_REFRESH_SQL = f"""

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,7 +36,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def make_application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder in ``parent`` that goes away when the application ends."""
     path = f"{parent}/{unique_name(prefix)}"
     make_folder(spark, path)
@@ -44,6 +45,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a uniquely named folder in ``parent`` that goes away at the end of the block."""
+    path = f"{parent}/{unique_name(prefix)}"
+    make_folder(spark, path)
+    file_system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, destination)[1]):
@@ -64,7 +77,8 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if file_system.getFileStatus(location).isFile():
         return [path]
-    return [file for name in list_names(spark, path) for file in list_files(spark, f"{path}/{name}")]
+    children = (f"{path}/{name}" for name in list_names(spark, path))
+    return [file for child in children for file in list_files(spark, child)]
 
 
 def read_first_line(spark: SparkSession, path: str) -> str | None:

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from riskloom.sources.folders import make_temporary_folder, unique_name
+from riskloom.sources.folders import make_application_folder, temporary_folder, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(spark: SparkSession, root: str) -> str:
-    return make_temporary_folder(spark, root, "riskloom-scratch")
+    return make_application_folder(spark, root, "riskloom-scratch")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -69,6 +69,14 @@ def materialize_measured(
     return materialize(rows.observe(observation, *aggregates)), observation.get
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that an endless stream leaves no files."""
+    spark = rows.sparkSession
+    with temporary_folder(spark, shared_root(spark), "riskloom-staged") as folder:
+        yield write_and_read(rows, f"{folder}/rows")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""

@@ -8,19 +8,20 @@ overwritten or removed, and a DataFrame read earlier stays valid. One writer at
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.columns import any_of
 from riskloom.operators.frames import stack
 from riskloom.operators.keys import first_by_key
 from riskloom.schemas import DATE
 from riskloom.sources import folders
+from riskloom.sources.scratch import staged
 
 # When this many folders of changes have piled up, they are folded into one.
 MAX_CHANGE_FOLDERS = 16
@@ -65,28 +66,26 @@ class VersionedTable:
         """The rows of the newest write, for consumers that follow the changes."""
         return self._resolve(self.current.folders[-1:])
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows within the range that ``rows`` spans in the first key column.
+    @contextmanager
+    def compare(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """For one block: ``rows`` with ``stored``, the same columns of the row with their key.
 
-        Files are sorted by that column, so Parquet skips the rest. Dates get one range per year,
-        lest a single misdated row widen the range to the whole table.
+        It is null for a new key. Files are sorted by the first key column, and Parquet skips all
+        but the days, or the range of other values, that ``rows`` has there.
         """
-        leading = self.key[0]
-        era = [F.year(leading)] if rows.schema[leading].dataType == DATE else []
-        spans = rows.groupBy(*era).agg(F.min(leading).alias("low"), F.max(leading).alias("high"))
-        return self.read().where(
-            any_of(F.col(leading).between(span.low, span.high) for span in spans.collect())
-        )
-
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """Add to ``rows``, which have the table's columns, the ``stored`` row with their key.
-
-        It is null for a new key. ``rows`` is read three times and is best cached.
-        """
-        near = self.read_near(rows) if self.exists else rows.limit(0)
-        matching = near.join(rows.select(*self.key), self.key, "left_semi")
-        stored = matching.select(*self.key, F.struct(*rows.columns).alias("stored"))
-        return rows.join(stored, self.key, "left").select(*rows.columns, "stored")
+        same_columns = F.struct(*rows.columns).alias("stored")
+        if not self.exists:
+            yield rows.withColumn("stored", F.lit(None).cast(rows.schema))
+            return
+        leading, span = F.col(self.key[0]), Observation()
+        by_day = rows.schema[self.key[0]].dataType == DATE
+        extent = F.collect_set(leading) if by_day else F.array(F.min(leading), F.max(leading))
+        with staged(rows.observe(span, extent.alias("extent"))) as wanted:
+            values = span.get["extent"]
+            near = self.read().where(leading.isin(values) if by_day else leading.between(*values))
+            # The semi join can broadcast a small batch, which the outer join could not.
+            matching = near.join(wanted, self.key, "left_semi").select(*self.key, same_columns)
+            yield wanted.join(matching, self.key, "left").select(*rows.columns, "stored")
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Make ``rows`` the whole table."""
@@ -141,12 +140,12 @@ class VersionedTable:
 
 
 def is_new() -> Column:
-    """For the result of ``with_stored``: whether the row's key is not stored yet."""
+    """For the result of ``compare``: whether the row's key is not stored yet."""
     return F.isnull("stored")
 
 
 def added_to_stored(compared: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """For the result of ``with_stored``: the rows with the stored ``measures`` added to theirs."""
+    """For the result of ``compare``: the rows with the stored ``measures`` added to theirs."""
     sums = {
         name: (F.col(name) + F.coalesce(f"stored.{name}", F.lit(0))).cast(
             compared.schema[name].dataType

@@ -23,8 +23,7 @@ _HOUR = ("day", "window_start", "customer_id")
 def _keep_earliest(alerts: VersionedTable, candidates: DataFrame) -> None:
     """Store each candidate, one per key, unless an alert that arrived earlier is stored."""
     stored_arrival = F.struct(*(f"stored.{name}" for name in _ARRIVAL))
-    with cached(candidates):
-        compared = alerts.with_stored(candidates)
+    with alerts.compare(candidates) as compared:
         earlier = compared.where(is_new() | (F.struct(*_ARRIVAL) < stored_arrival))
         alerts.upsert(earlier.drop("stored"))
 
@@ -126,7 +125,7 @@ class DispersionAlerts(StreamJob):
         visits = batch.groupBy(*self.visits.key).agg(
             F.min("transaction_date").alias("first_at"), F.max("transaction_date").alias("last_at")
         )
-        with cached(self.visits.with_stored(visits)) as compared:
+        with self.visits.compare(visits) as compared, cached(compared):
             # The hours go first, since they count the visits that were not stored before.
             if is_pending(self.hours, batch_id):
                 self._update_hours(compared, batch_id)
@@ -138,13 +137,13 @@ class DispersionAlerts(StreamJob):
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
         )
-        widened = self.hours.with_stored(hours).withColumns(
-            {
-                "first_at": F.least("first_at", "stored.first_at"),
-                "last_at": F.greatest("last_at", "stored.last_at"),
-            }
-        )
-        self.hours.upsert(added_to_stored(widened, ["location_count"]), batch_id=batch_id)
+        widened = {
+            "first_at": F.least("first_at", "stored.first_at"),
+            "last_at": F.greatest("last_at", "stored.last_at"),
+        }
+        with self.hours.compare(hours) as compared:
+            changes = added_to_stored(compared.withColumns(widened), ["location_count"])
+            self.hours.upsert(changes, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         alerts = self.hours.read().where(F.col("location_count") >= self.min_locations)

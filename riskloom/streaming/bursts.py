@@ -77,8 +77,10 @@ class Bursts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not is_pending(self.seen, batch_id):
             return
-        unseen = self.seen.with_stored(batch.distinct()).where(is_new()).drop("stored")
-        with cached(unseen):
+        with (
+            self.seen.compare(batch.distinct()) as compared,
+            cached(compared.where(is_new()).drop("stored")) as unseen,
+        ):
             if is_pending(self.days, batch_id):
                 self._extend_runs(unseen, batch_id)
             self.seen.upsert(unseen, batch_id=batch_id)
@@ -92,10 +94,9 @@ class Bursts(StreamJob):
             F.count("*").alias("txn_count"),
             total("charge.amount").alias("amount_sum"),
         )
-        with cached(_gathered_by_day(slots)) as arrivals:
-            old_and_new = F.concat("runs", F.coalesce("stored.runs", F.array()))
-            pieces = self.days.with_stored(arrivals).select(*_DAY, F.inline(old_and_new))
-            runs = _join_runs(pieces, _DAY, self.gap)
+        old_and_new = F.concat("runs", F.coalesce("stored.runs", F.array()))
+        with self.days.compare(_gathered_by_day(slots)) as compared:
+            runs = _join_runs(compared.select(*_DAY, F.inline(old_and_new)), _DAY, self.gap)
             self.days.upsert(_gathered_by_day(runs), batch_id=batch_id)
 
     def result(self) -> DataFrame:

@@ -39,8 +39,12 @@ class FileIngest(StreamJob):
         usable = F.col("conforms") & present("transaction_id")
         verdict = F.when(usable, "duplicate").otherwise("rejected").alias("verdict")
         typed = batch.where(usable).select("record_id", "file_name", *TRANSACTIONS.columns)
-        with cached(batch), cached(first_by_key(typed, ["transaction_id"], ["record_id"])) as first:
-            fresh = self.transactions.with_stored(first).where(is_new()).drop("stored")
+        firsts = first_by_key(typed, ["transaction_id"], ["record_id"])
+        with (
+            cached(batch),
+            self.transactions.compare(firsts) as compared,
+            cached(compared.where(is_new()).drop("stored")) as fresh,
+        ):
             # The quarantine goes first, since its verdicts depend on what was stored before.
             if is_pending(self.quarantine, batch_id):
                 refused = batch.join(fresh, "record_id", "left_anti").select(*RAW_COLUMNS, verdict)

@@ -44,8 +44,10 @@ class MerchantRisk(StreamJob):
         if not is_pending(self.labels, batch_id):
             return
         supersedes = is_new() | (F.col("received_at") > F.col("stored.received_at"))
-        with cached(last_received(batch)) as latest:
-            revisions = self.labels.with_stored(latest).where(supersedes)
+        with (
+            self.labels.compare(last_received(batch)) as compared,
+            cached(compared.where(supersedes)) as revisions,
+        ):
             # The list goes first, since it takes back the labels that are about to be replaced.
             if is_pending(self.categories, batch_id):
                 self._publish(revisions, batch_id)

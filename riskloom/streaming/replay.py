@@ -6,11 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import holds
+from riskloom.session import session_settings
 from riskloom.sources import folders
 from riskloom.sources.scratch import scratch_path
 from riskloom.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _state_partitions(history: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer if the history could not keep them busy.
+
+    Spark cannot merge the partitions of a stream's state, and saves each one in every batch.
+    """
+    spark = history.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, history.rdd.getNumPartitions())
+    return min(int(spark.conf.get(_PARTITIONS)), useful)
 
 
 def replay(
@@ -28,11 +40,13 @@ def replay(
     passed = (holds(arrival > border).cast("int") for border in (borders or [])[:-1])
     history.withColumn("part", sum(passed, F.lit(0))).write.partitionBy("part").parquet(waiting)
     folders.make_folder(spark, landing)
+    sizing = {_PARTITIONS: str(_state_partitions(history))}
     for index in range(batches):
         part, landed = f"{waiting}/part={index}", f"{landing}/{index}"
         if folders.exists(spark, part):
             folders.move(spark, part, landed)
         else:
             history.limit(0).write.parquet(landed)
-        job.catch_up(spark.readStream.schema(history.schema).parquet(f"{landing}/*"))
+        with session_settings(spark, sizing):
+            job.catch_up(spark.readStream.schema(history.schema).parquet(f"{landing}/*"))
     return job.result()

@@ -123,7 +123,10 @@ def read_record(raw: dict, dataset: Dataset) -> Record:
 
 def delivered(folder: str) -> dict[Dataset, list[Record]]:
     landing = sorted(table(folder, "landing_records"), key=lambda raw: raw["record_id"])
-    return {d: [read_record(raw, d) for raw in landing if raw["dataset"] == d.name] for d in DATASETS}
+    return {
+        dataset: [read_record(raw, dataset) for raw in landing if raw["dataset"] == dataset.name]
+        for dataset in DATASETS
+    }
 
 
 def _is_orphan(row: dict, dataset: Dataset, stored: Stored) -> bool:

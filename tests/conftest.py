@@ -19,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # Any join that degenerates into a cartesian product fails its test.
+            "spark.sql.crossJoin.enabled": "false",
             # A zone with daylight saving exposes any arithmetic that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -48,14 +48,16 @@ FEATURE_TEXTS = [
     'plain "text"\n',
     "",
 ]
+PROBABILITIES = "0 0.009 0.01 0.1 0.29 0.57 0.999 1 1.001 -1".split()
+SCORES = "-2000 -0.01 0 5 5 5 999.99 1000 1000.01 99999999.99".split()
 CHOICES = {
     "model_features": FEATURE_TEXTS[:3] * 8 + FEATURE_TEXTS,
     "model_version": ["v1", "v1", "v2", "V1", "v" * 51],
     "prediction_type": ["fraud", "fraud", "credit", "Fraud"],
     "business_decision": ["approve", "approve", "review", "decline", "approve "],
     "actual_outcome": ["good", "good", "bad", "pending", "Good"],
-    "fraud_probability": [Decimal(p) for p in "0 0.009 0.01 0.1 0.29 0.57 0.999 1 1.001 -1".split()],
-    "risk_score": [Decimal(s) for s in "-2000 -0.01 0 5 5 5 999.99 1000 1000.01 99999999.99".split()],
+    "fraud_probability": list(map(Decimal, PROBABILITIES)),
+    "risk_score": list(map(Decimal, SCORES)),
     "credit_score": [300, 599, 600, 601, 850],
     "default_flag": [0, 0, 1],
     "fraud_flag": [0, 0, 0, 0, 1],
@@ -145,7 +147,8 @@ def _landing(rng: random.Random) -> list[dict]:
     for dataset in DATASETS:
         names, fields = dataset.columns, {field.name: field for field in dataset.fields}
         good = [names, names[::-1], names[:-2]]
-        odd = [names[1:], [*names, "received_at", "Zone", ""], [*names, names[1]], [names[0].upper()]]
+        undeclared = [*names, "received_at", "Zone", ""]
+        odd = [names[1:], undeclared, [*names, names[1]], [names[0].upper()]]
         for _ in range(500 if dataset == TRANSACTIONS else 150):
             header, row = rng.choice(good * 8 + odd), _row(rng, dataset, 150)
             line = ",".join(_cell(rng, fields.get(name), row.get(name)) for name in header)

@@ -56,7 +56,7 @@ def test_numbers_round_half_away_from_zero(spark):
 
 
 def test_extreme_exponents_neither_hang_nor_fail(spark):
-    cells = ["0e999999999999", "1e-999999999", "1e-99999999999999999999", "1e999999999", "1e2147483647"]
+    cells = ["0e999999999999", "1e-999999999", "1e-" + "9" * 20, "1e999999999", "1e2147483647"]
     assert applied(spark, lambda cell: to_number(cell, MONEY), cells) == [0, 0, 0, None, None]
 
 
@@ -76,7 +76,8 @@ def test_json_keeps_every_digit(spark):
 
 
 def test_hostile_feature_text_is_unreadable_rather_than_fatal(spark):
-    texts = ["{'a': " * 5000, "{'a': " + "-" * 100_000 + "1}", "{'a': '\0'}", "{[]: 1}", "{'a': 1j}"]
+    too_deep = ["{'a': " * 5000, "{'a': " + "-" * 100_000 + "1}"]
+    texts = [*too_deep, "{'a': '\0'}", "{[]: 1}", "{'a': 1j}"]
     assert applied(spark, features_json, texts) == [None] * len(texts)
 
 

@@ -42,7 +42,8 @@ def test_capping_keeps_nulls_and_low_values(spark):
 
 
 def test_dates_are_parsed_from_text_and_from_dates(spark):
-    rows = frame_of(spark, "text string, day date", [("01/02/2024", date(2024, 5, 6)), (None, None)])
+    values = [("01/02/2024", date(2024, 5, 6)), (None, None)]
+    rows = frame_of(spark, "text string, day date", values)
     parsed = parse_dates(rows, ["text", "day", "absent"])
     assert rows_of(parsed) == [(datetime(2024, 1, 2), datetime(2024, 5, 6)), (None, None)]
 

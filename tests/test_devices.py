@@ -15,7 +15,8 @@ def test_a_long_chain_and_a_large_star_are_one_component_each(spark):
 
 
 def test_twenty_customers_share_a_device_but_twenty_one_a_terminal(spark):
-    rows = [use(f"A{n:02}", "tablet") for n in range(20)] + [use(f"B{n}", "till") for n in range(21)]
+    rows = [use(f"A{n:02}", "tablet") for n in range(20)]
+    rows += [use(f"B{n}", "till") for n in range(21)]
     groups = device_groups(payments(spark, [*rows, use("A07", None, flag=1)]))
     assert_rows(groups, [(f"A{n:02}", "A00", 20, 1) for n in range(20)])
 

@@ -28,7 +28,8 @@ def test_column_cardinality(spark, folder):
     with duck(folder) as connection:
         for table, column, *figures in report:
             rows, nulls, distinct = connection.execute(
-                f"SELECT count(*), count(*) - count({column}), count(DISTINCT {column}) FROM {table}"
+                f"SELECT count(*), count(*) - count({column}), count(DISTINCT {column}) "
+                f"FROM {table}"
             ).fetchone()
             assert figures == [rows, nulls, close_count(distinct)]
 

@@ -20,7 +20,12 @@ def test_locations_under_other_column_names(spark):
     rows = frame_of(
         spark,
         "transaction_id string, merchant_location string, amount double, is_fraud boolean",
-        [("1", "A", 1.0, True), (None, "A", 2.0, None), ("3", "B", 4.0, None), ("4", None, 1.0, True)],
+        [
+            ("1", "A", 1.0, True),
+            (None, "A", 2.0, None),
+            ("3", "B", 4.0, None),
+            ("4", None, 1.0, True),
+        ],
     )
     columns = TransactionColumns(location="merchant_location", flag="is_fraud")
     locations = location_risk(rows, columns=columns)

@@ -120,7 +120,8 @@ def test_segment_features(spark, folder, tmp_path):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_five_segments_explain_two_fifths_of_the_spread(spark, tmp_path, scale):
-    customers = learning.customer_behaviour_segments(spark, data_dir(scale), str(tmp_path)).toPandas()
+    segmented = learning.customer_behaviour_segments(spark, data_dir(scale), str(tmp_path))
+    customers = segmented.toPandas()
     features = customers[list(FEATURES)]
     scaled = (features - features.mean()) / features.std()
     within = scaled - scaled.groupby(customers["segment"]).transform("mean")

@@ -16,7 +16,12 @@ def test_describe_takes_all_numeric_columns_by_default(spark):
 
 @pytest.mark.parametrize(
     ("data_type", "values"),
-    [("int", [0, 5, 10]), ("int", [7, 7]), ("int", [-(2**31), 2**31 - 1]), ("double", [0.5, 1.7, 9])],
+    [
+        ("int", [0, 5, 10]),
+        ("int", [7, 7]),
+        ("int", [-(2**31), 2**31 - 1]),
+        ("double", [0.5, 1.7, 9]),
+    ],
 )
 def test_histograms_equal_numpy(spark, data_type, values):
     bins = histogram(frame_of(spark, f"x {data_type}", [*values, None]), "x").orderBy("bin")

@@ -22,9 +22,10 @@ def test_quantiles_equal_numpy_however_often_brackets_are_narrowed(spark, max_br
     rows = [(name, float(value)) for name, values in GROUPS.items() for value in values]
     rows += [("single", None), ("single", float("nan")), ("no value", None)]
     values = frame_of(spark, "name string, x double", rows).repartition(5)
+    wanted = list(PROBABILITIES.values())
     assert_rows(
         exact_quantiles(values, ["name"], "x", PROBABILITIES, max_bracket_rows),
-        [(name, *np.quantile(x, list(PROBABILITIES.values())).tolist()) for name, x in GROUPS.items()],
+        [(name, *np.quantile(x, wanted).tolist()) for name, x in GROUPS.items()],
     )
 
 

@@ -20,7 +20,8 @@ def test_repeated_and_older_profile_updates_change_nothing(spark, tmp_path):
     dimension.merge(feed(1, 20, "New"), AUGUST)
     dimension.merge(feed(1, 20, "New"), SEPTEMBER)
     dimension.merge(feed(2, 10, "Old"), SEPTEMBER)
-    assert_rows(dimension.read().select("city", "created_at", "updated_at"), [("New", JULY, AUGUST)])
+    stored = dimension.read().select("city", "created_at", "updated_at")
+    assert_rows(stored, [("New", JULY, AUGUST)])
 
 
 def test_merging_transactions_again_doubles_nothing(spark, tmp_path):
@@ -51,4 +52,5 @@ def test_erasure_leaves_other_rows_alone_and_makes_no_orphan(spark, odd_dir, tmp
     for dataset, rows in before.items():
         assert_rows(after[dataset], [r for r in rows.collect() if r.customer_id != HOT_CUSTOMER])
     assert_rows(foreign_key_violations(after), rows_of(foreign_key_violations(before)))
-    assert column_of(erase_customers(after, customer, f"{tmp_path}/twice"), "rows_deleted") == [0] * 5
+    repeated = erase_customers(after, customer, f"{tmp_path}/twice")
+    assert column_of(repeated, "rows_deleted") == [0] * 5
