@@ -97,7 +97,8 @@ def run_fraud_screening(
     report = write_tables(tables, report_dir)
 
     busiest = report["velocity"].agg(
-        total("txn_count").alias("txn_count"), F.max("amount_sum").alias("value")
+        total("txn_count").alias("txn_count"),
+        F.max(F.when(F.col("amount_count") > 0, F.col("amount_sum"))).alias("value"),
     )
     anomalous = report["anomalies"].agg(
         F.count(named(columns.key)).alias("txn_count"), mean(named(columns.amount)).alias("value")

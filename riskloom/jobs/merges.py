@@ -116,6 +116,7 @@ class HourlyVelocity:
         """``add`` the rows of a growing feed that were received since the last refresh.
 
         The newest arrival time is committed together with the buckets, so nothing counts twice.
+        The feed must be complete up to that time.
         """
         applied_until = self.table.current.progress.get("applied_until")
         if applied_until:

@@ -27,7 +27,7 @@ BUREAU_COLUMNS = (
 )
 # The model's inputs, as SQL so that they are saved inside it.
 INPUTS = (
-    "coalesce((credit_score + bureau_score) / 2, credit_score, bureau_score)",
+    "coalesce(credit_score / 2 + bureau_score / 2, credit_score, bureau_score)",
     "debt_to_income_ratio",
     "ln(loan_amount)",
     "ln(annual_income)",

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import any_of, present
-from riskloom.functions.numeric import mean, numeric, ratio, sample_std
-from riskloom.operators.frames import evaluate_once, with_running_totals
+from riskloom.functions.numeric import mean, numeric, ratio, sample_std, whole_quotient
+from riskloom.functions.times import epoch_micros, micros
+from riskloom.operators.frames import evaluate_once, with_match, with_running_totals
 from riskloom.schemas import TRANSACTION_COLUMNS, TransactionColumns
+from riskloom.sources.scratch import materialize
 
 ZSCORE_THRESHOLD = 3.0
 # A customer's own history is a yardstick from this many amounts.
 MIN_HISTORY = 10
+# A longer history is cut into stretches of time that different tasks sum.
+MAX_UNCUT_HISTORY = 10_000
+HISTORY_STRETCH = timedelta(minutes=10)
 
 
 def zscores(rows: DataFrame, features: Sequence[str | Column]) -> list[Column]:
@@ -51,9 +57,18 @@ def feature_anomalies(
     return rows.where(any_of(zscore > threshold for zscore in zscores(rows, features)))
 
 
+def _with_stretch(amounts: DataFrame) -> DataFrame:
+    """Add ``stretch``, which cuts the time of busy customers and is null for all others."""
+    busy = amounts.groupBy("customer_id").count().where(F.col("count") > MAX_UNCUT_HISTORY)
+    stretch = whole_quotient(epoch_micros("transaction_date"), F.lit(micros(HISTORY_STRETCH)))
+    marked = with_match(amounts, materialize(busy.drop("count")), "busy")
+    return marked.withColumn("stretch", F.when(F.col("busy"), stretch))
+
+
 def _prior_moments(amounts: DataFrame, min_history: int) -> DataFrame:
     """Per customer and instant: count, mean and spread of the strictly earlier ``cents``."""
-    instants = amounts.groupBy("customer_id", "transaction_date").agg(
+    by_instant = _with_stretch(amounts).groupBy("customer_id", "stretch", "transaction_date")
+    instants = by_instant.agg(
         F.count("*").alias("count"),
         F.sum("cents").alias("sum"),
         F.sum(F.col("cents") * F.col("cents")).alias("squares"),
@@ -64,7 +79,7 @@ def _prior_moments(amounts: DataFrame, min_history: int) -> DataFrame:
     running = with_running_totals(
         instants,
         keys=["customer_id"],
-        block=F.to_date("transaction_date"),
+        block=F.col("stretch"),
         order=["transaction_date"],
         totals={f"running_{name}": F.col(name) for name in sums},
     )

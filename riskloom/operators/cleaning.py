@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.cells import to_local_time
 from riskloom.functions.columns import named
 from riskloom.functions.features import features_json
 from riskloom.functions.numeric import numeric, whole_quotient
@@ -59,12 +58,17 @@ def parse_dates(
     def parsed(name: str) -> Column:
         if rows.schema[name].dataType != TEXT:
             return named(name).cast(TIME)
-        time = _by_pattern(named(name), pattern) if pattern else to_local_time(named(name))
+        time = _by_pattern(named(name), pattern) if pattern else _by_usual_forms(named(name))
         return converted_or_raise(name, time) if strict else time
 
     return rows.withColumns({name: parsed(name) for name in existing_columns(rows, columns)})
 
 
+def _by_usual_forms(text: Column) -> Column:
+    year_first = F.regexp_replace(text, r"\A *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", "$3-$1-$2")
+    return F.translate(year_first, "/", "-").try_cast(TIME)
+
+
 def _by_pattern(text: Column, pattern: str) -> Column:
     readable = F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
     return F.to_timestamp_ntz(F.when(readable, text), F.lit(pattern))

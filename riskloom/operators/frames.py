@@ -59,19 +59,24 @@ def with_running_totals(
 
     ``block`` cuts a group into stretches and must never fall along ``order``. Each stretch is
     summed in its own window and then offset by the stretches before it, so no task holds more of a
-    group than one stretch, or one row per stretch.
+    group than one stretch, or one row per stretch. A group that is known to be small may have a
+    null block throughout, and then needs no offsets.
     """
     blocked = rows.withColumn("_block", block)
     stretch = [*keys, "_block"]
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     offsets = (
-        blocked.groupBy(*stretch)
+        blocked.where(F.isnotnull("_block"))
+        .groupBy(*stretch)
         .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in totals})
+        .withColumns({name: F.sum(name).over(earlier) for name in totals})
     )
-    running = {name: F.col(name) + F.sum(value).over(so_far) for name, value in totals.items()}
-    return blocked.join(offsets, stretch).withColumns(running).drop("_block")
+    running = {
+        name: F.coalesce(name, F.lit(0)) + F.sum(value).over(so_far)
+        for name, value in totals.items()
+    }
+    return blocked.join(offsets, stretch, "left").withColumns(running).drop("_block")
 
 
 def top_rows(rows: DataFrame, order: Sequence[str | Column], count: int) -> DataFrame:

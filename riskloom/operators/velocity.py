@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,12 +36,37 @@ PERIOD_ENDS: dict[str, Callable[[Column], Column]] = {
     "quarter": lambda day: F.last_day(F.add_months(F.trunc(day, "quarter"), 2)),
     "year": lambda day: F.make_date(F.year(day), F.lit(12), F.lit(31)),
 }
+# The units of a window, as words and as pandas frequency letters. Capital M is the month.
+PERIOD_SPELLINGS = {
+    "week": ("week", "W"),
+    "month": ("month", "M", "ME"),
+    "quarter": ("quarter", "Q", "QE"),
+    "year": ("year", "Y", "YE"),
+}
+DURATION_SPELLINGS = {
+    "seconds": ("second", "seconds", "s", "S"),
+    "minutes": ("minute", "minutes", "min", "T"),
+    "hours": ("hour", "hours", "h", "H"),
+    "days": ("day", "days", "d", "D"),
+}
+
+
+def _read_window(window: str | timedelta) -> str | timedelta:
+    """A positive duration, or the name of one calendar period."""
+    if isinstance(window, timedelta) and window > timedelta(0):
+        return window
+    if parts := re.fullmatch(r"([1-9][0-9]*)? ?([A-Za-z]+)", str(window)):
+        count, unit = int(parts[1] or 1), parts[2]
+        for name, spellings in DURATION_SPELLINGS.items():
+            if unit in spellings:
+                return timedelta(**{name: count})
+        for name, spellings in PERIOD_SPELLINGS.items():
+            if unit in spellings and count == 1:
+                return name
+    raise ValueError(f"{window!r} is neither a positive duration nor one calendar period")
 
 
-def _window_start(transactions: DataFrame, time: Column, window: str | timedelta) -> Column:
-    width = pd.Timedelta(window.lower() if isinstance(window, str) else window).to_pytimedelta()
-    if width <= timedelta(0):
-        raise ValueError(f"the window must be a positive duration, not {window!r}")
+def _window_start(transactions: DataFrame, time: Column, width: timedelta) -> Column:
     if width == HOUR:
         return clock_hour(time)
     # A width that divides the day gives the same windows from any midnight, which saves a scan.
@@ -78,9 +103,10 @@ def velocity(
     """Counts, sum and mean per customer and window, of the amounts above ``amount_threshold``.
 
     A duration such as ``"1h"`` or ``"7 hours"`` gives windows that follow each other from midnight
-    of the earliest day, labelled ``window_start``. A name in ``PERIOD_ENDS`` gives calendar
-    periods, labelled ``period_end``. Only windows with rows appear.
+    of the earliest day, labelled ``window_start``. ``"week"``, ``"month"``, ``"quarter"`` and
+    ``"year"`` give calendar periods, labelled ``period_end``. Only windows with rows appear.
     """
+    window = _read_window(window)
     kept, time = high_value(transactions, amount_threshold, columns=columns), named(columns.time)
     if window in PERIOD_ENDS:
         name, label = "period_end", PERIOD_ENDS[window](F.to_date(time))

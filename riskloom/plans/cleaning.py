@@ -9,7 +9,7 @@ from riskloom.concurrency import in_parallel
 from riskloom.jobs.data_quality import clean_approximately
 from riskloom.operators import cleaning
 from riskloom.operators.credit import RISK_FACTORS
-from riskloom.operators.frames import stack
+from riskloom.operators.frames import spread, stack
 from riskloom.plans import sql_parts as sql
 from riskloom.schemas import APPLICATIONS, TRANSACTIONS
 from riskloom.sources.scratch import output_folder
@@ -79,5 +79,5 @@ def approx_clean_numeric(
 
 def normalize_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction's feature text as valid JSON, with what kind of text it was."""
-    normalized = cleaning.normalize_features(read_predictions(spark, data_dir))
+    normalized = cleaning.normalize_features(spread(read_predictions(spark, data_dir)))
     return normalized.select("prediction_id", "status", "key_count", "features_json")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import model_quality
+from riskloom.operators.frames import spread
 from riskloom.plans import sql_parts as sql
 from riskloom.sources.tables import read_predictions, read_transactions
 
@@ -112,7 +113,7 @@ WHERE {_FRAUD_SCORE} GROUP BY model_version, threshold
 
 def model_feature_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence, nulls, mean and range of each logged model input, per version and month."""
-    return model_quality.feature_statistics(read_predictions(spark, data_dir))
+    return model_quality.feature_statistics(spread(read_predictions(spark, data_dir)))
 
 
 def prior_score_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:

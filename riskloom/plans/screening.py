@@ -1,13 +1,15 @@
-"""Queries that screen each transaction, as last received, by rules and scores."""
+"""Queries that screen transactions by rules and scores."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.jobs.fraud_study import run_fraud_screening
 from riskloom.operators import screening
 from riskloom.operators.credit import with_customer_columns
 from riskloom.operators.keys import last_received
 from riskloom.plans import sql_parts as sql
+from riskloom.plans.fraud import HIGH_RISK_MERCHANTS_SQL
 from riskloom.sources.scratch import materialize, output_folder, write_and_read
 from riskloom.sources.tables import read_profiles, read_transactions
 
@@ -126,3 +128,29 @@ WITH fired AS MATERIALIZED (
 )
 {_RULE_COUNTS}
 """
+
+
+def fraud_screening_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Velocity, anomalies, locations and risky merchants, after the amounts are cleaned."""
+    folder = output_folder(spark, output_dir, "fraud-screening")
+    return run_fraud_screening(read_transactions(spark, data_dir), folder)
+
+
+FRAUD_SCREENING_REPORT_SQL = f"""
+WITH cleaned AS MATERIALIZED {sql.cleaned("transaction_data", ["amount"])}
+SELECT 'velocity' AS section, 'all' AS item, coalesce(sum(n), 0)::BIGINT AS txn_count,
+       max(spent) AS value
+FROM (
+    SELECT count(transaction_id) AS n, sum(amount) AS spent FROM cleaned
+    WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+    GROUP BY customer_id, date_trunc('hour', transaction_date)
+)
+UNION ALL SELECT 'anomalies', 'all', count(transaction_id), avg(amount)
+FROM (SELECT * FROM cleaned QUALIFY {sql.zscore("amount")} > 3)
+UNION ALL SELECT 'location', location, count(transaction_id), avg(amount)
+FROM cleaned WHERE location IS NOT NULL GROUP BY location
+UNION ALL SELECT 'merchant', merchant_category, txn_count, fraud_rate
+FROM ({HIGH_RISK_MERCHANTS_SQL})
+"""

@@ -37,6 +37,19 @@ class Commit:
     progress: dict[str, Any] = field(default_factory=dict)
 
 
+def _extent(column: T.StructField) -> Column:
+    """Aggregate: a date column's distinct day numbers, or the two ends of any other column."""
+    if column.dataType == DATE:
+        return F.collect_set(F.unix_date(column.name)).alias("extent")
+    return F.array(F.min(column.name), F.max(column.name)).alias("extent")
+
+
+def _within(column: T.StructField, extent: list[Any]) -> Column:
+    if column.dataType == DATE:
+        return F.col(column.name).isin([F.date_from_unix_date(F.lit(day)) for day in extent])
+    return F.col(column.name).between(*extent)
+
+
 class VersionedTable:
     """A table with one row per non-null ``key``, or an append-only one if there is no key.
 
@@ -77,12 +90,9 @@ class VersionedTable:
         if not self.exists:
             yield rows.withColumn("stored", F.lit(None).cast(rows.schema))
             return
-        leading, span = F.col(self.key[0]), Observation()
-        by_day = rows.schema[self.key[0]].dataType == DATE
-        extent = F.collect_set(leading) if by_day else F.array(F.min(leading), F.max(leading))
-        with staged(rows.observe(span, extent.alias("extent"))) as wanted:
-            values = span.get["extent"]
-            near = self.read().where(leading.isin(values) if by_day else leading.between(*values))
+        span = Observation()
+        with staged(rows.observe(span, _extent(rows.schema[self.key[0]]))) as wanted:
+            near = self.read().where(_within(rows.schema[self.key[0]], span.get["extent"]))
             # The semi join can broadcast a small batch, which the outer join could not.
             matching = near.join(wanted, self.key, "left_semi").select(*self.key, same_columns)
             yield wanted.join(matching, self.key, "left").select(*rows.columns, "stored")

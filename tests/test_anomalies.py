@@ -9,10 +9,10 @@ from riskloom.operators.anomalies import (
     feature_anomalies,
 )
 from riskloom.operators.clipping import clip_amounts
-from riskloom.plans.anomalies import iterative_amount_anomalies
+from riskloom.plans import anomalies as plans
 from riskloom.sources.tables import read_transactions
 from tests import brute_force
-from tests.support import assert_rows, column_of, frame_of, payment, payments
+from tests.support import assert_matches_sql, assert_rows, column_of, frame_of, payment, payments
 
 
 def test_zscores_use_the_sample_deviation(spark):
@@ -50,6 +50,12 @@ def test_transactions_of_one_instant_are_not_each_others_history(spark):
     assert_rows(flagged.select("transaction_id", "prior_count"), [(key, 10) for key in "abc"])
 
 
+def test_histories_that_are_cut_into_stretches_give_the_same_rows(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("riskloom.operators.anomalies.MAX_UNCUT_HISTORY", 15)
+    flagged = plans.customer_amount_anomalies(spark, odd_dir)
+    assert_matches_sql(flagged, plans.CUSTOMER_AMOUNT_ANOMALIES_SQL, odd_dir)
+
+
 def clipped_by_hand(folder):
     categories = defaultdict(list)
     for row in brute_force.table(folder, "transaction_data"):
@@ -68,7 +74,7 @@ def clipped_by_hand(folder):
 
 
 def test_clipping_equals_repeated_filtering(spark, folder):
-    assert_rows(iterative_amount_anomalies(spark, folder), clipped_by_hand(folder))
+    assert_rows(plans.iterative_amount_anomalies(spark, folder), clipped_by_hand(folder))
 
 
 def test_categories_too_large_for_a_task_are_clipped_alike(spark, odd_dir):

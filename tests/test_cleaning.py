@@ -48,6 +48,12 @@ def test_dates_are_parsed_from_text_and_from_dates(spark):
     assert rows_of(parsed) == [(datetime(2024, 1, 2), datetime(2024, 5, 6)), (None, None)]
 
 
+def test_usual_date_forms_are_read_as_pandas_reads_them(spark):
+    texts = ["2024-03-10 02:30", "2024-3-9", "2024/03/10", "3/9/2024 7:05", "2024-03-10T01:02:03.5"]
+    parsed = parse_dates(frame_of(spark, "text string", texts), ["text"])
+    assert column_of(parsed, "text") == [pd.to_datetime(text) for text in texts]
+
+
 def test_bad_dates_fail_unless_asked_otherwise(spark):
     rows = frame_of(spark, "text string", ["10.03.2024 02:30", "soon"])
     with pytest.raises(PySparkException, match="cannot convert text: soon"):

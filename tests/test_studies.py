@@ -4,7 +4,7 @@ from pyspark.errors import AnalysisException
 from riskloom.jobs.credit_study import run_credit_study
 from riskloom.jobs.fraud_study import run_fraud_screening, run_fraud_study
 from riskloom.schemas import ApplicationColumns, TransactionColumns
-from tests.support import payment, payments, write_files
+from tests.support import assert_rows, payment, payments, write_files
 
 TRANSACTIONS_CSV = """transaction_id,customer_id,transaction_date,amount,location,fraud_flag
 T1,C1,01/02/2024 10:00:00,5,Town,1
@@ -51,6 +51,11 @@ def test_screening_takes_other_names_windows_and_thresholds(spark, tmp_path):
     ]
 
 
+def test_screening_without_any_amount_has_no_busiest_hour(spark, tmp_path):
+    summary = run_fraud_screening(payments(spark, [payment(1, "2024-01-01")]), str(tmp_path))
+    assert_rows(summary, [("anomalies", "all", 0, None), ("velocity", "all", 1, None)])
+
+
 def test_the_credit_study_skips_listed_columns_that_the_file_lacks(spark, tmp_path):
     text = "region,loan_amount,credit_score,savings,default\nN,10,500,1,True\nN,10,NA,,False\n"
     summary = run_credit_study(

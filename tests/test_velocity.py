@@ -33,6 +33,9 @@ def test_only_hours_with_rows_appear_and_empty_sums_are_zero(spark):
         (timedelta(days=3), "3D"),
         ("week", "W"),
         ("month", "ME"),
+        ("1M", "ME"),
+        ("1W", "W"),
+        ("D", "D"),
         ("quarter", "QE"),
         ("year", "YE"),
     ],
@@ -47,8 +50,8 @@ def test_windows_are_those_of_pandas(spark, window, frequency):
     assert {(row[0], pd.Timestamp(row[1])): row.txn_count for row in actual} == expected
 
 
-@pytest.mark.parametrize("window", ["0h", "-1h", "fortnight"])
-def test_a_window_must_be_a_positive_duration(spark, window):
+@pytest.mark.parametrize("window", ["0h", "-1h", "fortnight", "2M", timedelta(0)])
+def test_a_window_that_could_be_misread_is_refused(spark, window):
     with pytest.raises(ValueError):
         velocity(payments(spark, []), window)
 
