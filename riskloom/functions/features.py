@@ -63,8 +63,10 @@ def object_to_json(text: str) -> str | None:
 
 
 def _objects_to_json(texts: pa.Array) -> pa.Array:
+    """Null stays null, and unreadable text gives the empty string."""
     with warnings.catch_warnings(action="ignore", category=SyntaxWarning):
-        return pa.array([text and object_to_json(text) for text in texts.to_pylist()], pa.string())
+        converted = [text and (object_to_json(text) or "") for text in texts.to_pylist()]
+    return pa.array(converted, pa.string())
 
 
 def _json_string(text: Column) -> Column:
@@ -86,4 +88,8 @@ def features_json(text: Column) -> Column:
     is_flat = holds(text.rlike(_FLAT_OBJECT) & (F.size(F.array_distinct(keys)) == F.size(keys)))
     is_object = text.startswith("{")
     read_in_python = F.arrow_udf(_objects_to_json, "string")(F.when(is_object & ~is_flat, text))
-    return F.when(~is_object, _json_string(text)).when(is_flat, respelled).otherwise(read_in_python)
+    return (
+        F.when(~is_object, _json_string(text))
+        .when(read_in_python.isNull(), respelled)
+        .when(read_in_python != "", read_in_python)
+    )

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import in_parallel
@@ -35,6 +35,16 @@ _STRICT_REPORT = (
 )
 
 
+def _receipt(load_dir: str, dataset: Dataset) -> str:
+    return f"{load_dir}/finished/{dataset.table}.json"
+
+
+def is_unfinished(spark: SparkSession, load_dir: str) -> bool:
+    """Whether a ``load_history`` was begun in ``load_dir`` and has yet to be resumed."""
+    begun = folders.exists(spark, load_dir)
+    return begun and not folders.exists(spark, _receipt(load_dir, DATASETS[-1]))
+
+
 def _replace_table(
     rows: DataFrame, dataset: Dataset, target: Target, load_dir: str, load_time: datetime
 ) -> dict[str, int]:
@@ -72,7 +82,7 @@ def load_history(
     spark, load_time = target.spark, load_time or datetime.now()
     counts = {}
     for position, dataset in enumerate(DATASETS):
-        receipt = f"{load_dir}/finished/{dataset.table}.json"
+        receipt = _receipt(load_dir, dataset)
         if not folders.exists(spark, receipt):
             # Later tables are stale, and in a database they would keep their parent from dropping.
             target.drop_tables(DATASETS[position + 1 :])

@@ -56,11 +56,9 @@ def quality(scored: DataFrame, flag: str, probability: str) -> DataFrame:
     """Label counts, area under the ROC curve, KS distance and log loss of the labelled rows."""
     is_positive, chance = F.col("label") == 1, F.col(probability)
     judged = labelled(scored, flag).select(
-        F.lit(probability).alias("score"),
         (chance * 1000).cast(SCORE).alias("risk_score"),
         F.when(is_positive, "bad").otherwise("good").alias("actual_outcome"),
         F.when(is_positive, chance).otherwise(1 - chance).alias("likelihood"),
     )
     loss = F.avg(-F.ln(F.greatest("likelihood", F.lit(SMALLEST_PROBABILITY))))
-    losses = judged.groupBy("score").agg(loss.alias("log_loss"))
-    return score_discrimination(judged, ["score"]).join(losses, "score")
+    return score_discrimination(judged, model=[]).withColumn("log_loss", judged.agg(loss).scalar())

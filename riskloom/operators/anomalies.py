@@ -18,7 +18,7 @@ from riskloom.sources.scratch import materialize
 ZSCORE_THRESHOLD = 3.0
 # A customer's own history is a yardstick from this many amounts.
 MIN_HISTORY = 10
-# A longer history is cut into stretches of time that different tasks sum.
+# A history of more rows than this is cut into stretches of time that different tasks sum.
 MAX_UNCUT_HISTORY = 10_000
 HISTORY_STRETCH = timedelta(minutes=10)
 

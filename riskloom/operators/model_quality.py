@@ -81,6 +81,8 @@ def _score_ladder(predictions: DataFrame, model: Sequence[str]) -> DataFrame:
     totals = counts.groupBy(*model).agg(
         F.sum("bad").alias("all_bad"), F.sum("good").alias("all_good")
     )
+    if not model:
+        return ladder.withColumns({name: totals.select(name).scalar() for name in totals.columns})
     return ladder.join(as_lookup(totals), list(model))
 
 
@@ -109,7 +111,8 @@ def score_lift(predictions: DataFrame, bands: int = SCORE_BANDS) -> DataFrame:
 def score_discrimination(predictions: DataFrame, model: Sequence[str] = MODEL) -> DataFrame:
     """Each model's exact area under the ROC curve and Kolmogorov-Smirnov distance.
 
-    Both come from counts per distinct score, without forming pairs of rows.
+    Both come from counts per distinct score, without forming pairs of rows. With no ``model``
+    columns, all rows count as one model.
     """
     # Twice the pairs that the bad row wins, so that a tie's half is a whole number.
     half_wins = F.col("good").cast("decimal(18,0)") * (2 * F.col("bad_so_far") - F.col("bad"))

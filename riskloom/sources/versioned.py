@@ -23,16 +23,17 @@ from riskloom.schemas import DATE
 from riskloom.sources import folders
 from riskloom.sources.scratch import staged
 
-# When this many folders of changes have piled up, they are folded into one.
-MAX_CHANGE_FOLDERS = 16
+# This many folders that hold equally many writes are folded into one. A row is thus rewritten only
+# a logarithmic number of times, and a read opens a logarithmic number of folders.
+FOLDERS_PER_FOLD = 8
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: its folders, oldest first, and the writer's progress."""
+    """One state of a table: its folders, oldest first, with the number of writes in each."""
 
     version: int = 0
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
     schema: dict[str, Any] | None = None
     progress: dict[str, Any] = field(default_factory=dict)
 
@@ -73,11 +74,11 @@ class VersionedTable:
         return self.current.version > 0
 
     def read(self) -> DataFrame:
-        return self._resolve(self.current.folders)
+        return self._resolve(list(self.current.folders))
 
     def last_written(self) -> DataFrame:
         """The rows of the newest write, for consumers that follow the changes."""
-        return self._resolve(self.current.folders[-1:])
+        return self._resolve(list(self.current.folders)[-1:])
 
     @contextmanager
     def compare(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -99,20 +100,28 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self.current, [self._write(rows)], rows.schema, progress)
+        self._commit(self.current, {self._write(rows): 1}, rows.schema, progress)
 
     def upsert(self, rows: DataFrame, **progress: Any) -> None:
         """Add ``rows``, each in place of the stored row with its key. Only they are written."""
         current = self.current
-        base, changes = current.folders[:1], current.folders[1:]
-        if len(changes) >= MAX_CHANGE_FOLDERS:
-            changes = [self._write(self._resolve(changes))]
-        self._commit(current, [*base, *changes, self._write(rows)], rows.schema, progress)
+        live = self._folded(current.folders) | {self._write(rows): 1}
+        self._commit(current, live, rows.schema, progress)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, ordered by key, so that reads are plain scans again."""
-        rows = self.read()
-        self.replace(rows.repartitionByRange(*self.key) if self.key else rows.hint("rebalance"))
+        self.replace(self._clustered(self.read()))
+
+    def _folded(self, live: dict[str, int]) -> dict[str, int]:
+        newest = list(live)[-FOLDERS_PER_FOLD:]
+        if len(newest) < FOLDERS_PER_FOLD or live[newest[0]] > live[newest[-1]]:
+            return live
+        older = {name: writes for name, writes in live.items() if name not in newest}
+        merged = self._write(self._clustered(self._resolve(newest)))
+        return self._folded(older | {merged: sum(live[name] for name in newest)})
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.key) if self.key else rows.hint("rebalance")
 
     def _resolve(self, names: Sequence[str]) -> DataFrame:
         if not names:
@@ -135,9 +144,9 @@ class VersionedTable:
         return name
 
     def _commit(
-        self, parent: Commit, names: list[str], schema: T.StructType, progress: dict[str, Any]
+        self, parent: Commit, live: dict[str, int], schema: T.StructType, progress: dict[str, Any]
     ) -> None:
-        commit = Commit(parent.version + 1, names, schema.jsonValue(), parent.progress | progress)
+        commit = Commit(parent.version + 1, live, schema.jsonValue(), parent.progress | progress)
         text = json.dumps(asdict(commit))
         folders.publish_text(self.spark, self._commit_path(commit.version), text)
         self._known = commit
@@ -156,10 +165,6 @@ def is_new() -> Column:
 
 def added_to_stored(compared: DataFrame, measures: Sequence[str]) -> DataFrame:
     """For the result of ``compare``: the rows with the stored ``measures`` added to theirs."""
-    sums = {
-        name: (F.col(name) + F.coalesce(f"stored.{name}", F.lit(0))).cast(
-            compared.schema[name].dataType
-        )
-        for name in measures
-    }
-    return compared.withColumns(sums).drop("stored")
+    sums = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in measures}
+    same_types = {name: added.cast(compared.schema[name].dataType) for name, added in sums.items()}
+    return compared.withColumns(same_types).drop("stored")

@@ -23,6 +23,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self.checkpoints = f"{folder}/checkpoints"
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming transformations that come before ``apply``."""
@@ -44,7 +45,7 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start on a streaming DataFrame; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         return [
-            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+            writer.option("checkpointLocation", f"{self.checkpoints}/{name}")
             .trigger(**(trigger or {"processingTime": "0 seconds"}))
             .start()
             for name, writer in self.writers(feed).items()

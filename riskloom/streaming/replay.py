@@ -34,6 +34,8 @@ def replay(
     after each part, and takes up the next from its checkpoint, as a scheduled stream does.
     """
     spark = history.sparkSession
+    if folders.exists(spark, job.checkpoints):
+        raise FileExistsError(f"the job in {job.folder} has run before; a replay would count twice")
     waiting, landing = scratch_path(spark, "waiting"), scratch_path(spark, "landing")
     shares = [index / batches for index in range(1, batches + 1)]
     (borders,) = history.agg(F.percentile_approx(arrival, shares)).first()

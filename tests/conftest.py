@@ -45,7 +45,7 @@ def sample_dir() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
 def folder(request: pytest.FixtureRequest) -> str:
     """Each of the three sets of source tables in turn."""
     return request.getfixturevalue(request.param)

@@ -1,5 +1,7 @@
 """Every named query that SQL can state returns what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskloom.catalog import named_queries, statement_of, takes
@@ -8,8 +10,23 @@ from tests.support import assert_matches_sql
 STATED = {name: query for name, query in named_queries().items() if statement_of(query)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, folder, request, tmp_path_factory):
+    """The selected comparisons, running side by side because one leaves most cores idle."""
+    outputs = tmp_path_factory.mktemp("outputs")
+
+    def compare(name):
+        query = STATED[name]
+        stored = {"output_dir": str(outputs / name)} if takes(query, "output_dir") else {}
+        assert_matches_sql(query(spark, folder, **stored), statement_of(query), folder)
+
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, folder, tmp_path, name):
-    query = STATED[name]
-    stored = {"output_dir": str(tmp_path)} if takes(query, "output_dir") else {}
-    assert_matches_sql(query(spark, folder, **stored), statement_of(query), folder)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -59,12 +59,12 @@ def test_a_write_that_fails_part_way_changes_nothing(spark, tmp_path):
 
 
 def test_folding_and_compacting_keep_the_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(versioned, "FOLDERS_PER_FOLD", 2)
     table = VersionedTable(spark, str(tmp_path), ["key"])
     for step in range(7):
         table.upsert(pairs(spark, (str(step % 4), step)))
     expected = [("0", 4), ("1", 5), ("2", 6), ("3", 3)]
-    assert len(table.current.folders) == 3
+    assert list(table.current.folders.values()) == [4, 2, 1]
     assert_rows(table.read(), expected)
     table.compact()
     assert len(table.current.folders) == 1

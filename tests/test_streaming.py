@@ -67,6 +67,26 @@ def test_a_crash_after_any_tables_commit_loses_and_doubles_nothing(
     assert_matches_sql(result, statement_of(STREAMS[name]), odd_dir)
 
 
+def test_history_is_not_replayed_into_a_job_that_has_run(spark, tmp_path):
+    job, rows = VelocityMetrics(spark, str(tmp_path)), [payment(1, "2024-01-01")]
+    deliver(job, rows)
+    with pytest.raises(FileExistsError, match="count twice"):
+        replay(job, payments(spark, rows), epoch_micros("received_at"))
+
+
+def test_a_running_job_takes_one_batch_after_another(spark, tmp_path):
+    for minute in range(3):
+        rows = payments(spark, [payment(minute, f"2024-01-01 10:0{minute}")])
+        rows.write.mode("append").parquet(f"{tmp_path}/landing")
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1)
+    job = VelocityMetrics(spark, str(tmp_path))
+    (query,) = job.start(reader.parquet(f"{tmp_path}/landing"))
+    query.processAllAvailable()
+    query.stop()
+    assert column_of(job.result(), "txn_count") == [3]
+    assert job.hours.table.current.progress == {"batch_id": 2}
+
+
 def test_a_late_row_joins_two_runs_across_midnight(spark, tmp_path):
     job = Bursts(spark, str(tmp_path))
     times = ["2024-01-01 23:53", "2024-01-02 00:03", "2024-01-02 00:08"]
