@@ -48,9 +48,21 @@ def filled(table: str, columns: Sequence[str]) -> str:
     return f"(SELECT * REPLACE ({', '.join(values)}) FROM {table})"
 
 
+def _percentile_99(table: str, column: str) -> str:
+    """With the rank in whole numbers: the noise in ``quantile_cont`` can tip a rounded mean."""
+    return f"""(
+        SELECT x[low] + (x[least(low + 1, len(x))] - x[low]) * (hundredths % 100 / 100)
+        FROM (
+            SELECT list({column} ORDER BY {column}) AS x, 99 * (count(*) - 1) AS hundredths,
+                   hundredths // 100 + 1 AS low
+            FROM {table} WHERE {column} IS NOT NULL
+        )
+    )"""
+
+
 def cleaned(table: str, columns: Sequence[str]) -> str:
-    values = (f"least({c}, quantile_cont({c}, 0.99) OVER ()) AS {c}" for c in columns)
-    return f"(SELECT * REPLACE ({', '.join(values)}) FROM {filled(table, columns)})"
+    values = ", ".join(f"least({c}, {_percentile_99('filled', c)}) AS {c}" for c in columns)
+    return f"(WITH filled AS {filled(table, columns)} SELECT * REPLACE ({values}) FROM filled)"
 
 
 def correlations(table: str, features: Sequence[str]) -> str:
