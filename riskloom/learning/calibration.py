@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators.model_quality import fraud_scores, outcome_counts
+from riskloom.schemas import RATIO
 
 
 def isotonic_calibration(predictions: DataFrame) -> DataFrame:
     """Per model version, the never-falling ``calibrated_probability`` with least squared error.
 
-    Outcomes are first counted per probability. A probability has three decimals, so the fit of a
-    version sees at most 1,001 rows.
+    Outcomes are first counted per probability, taken to three decimals, so the fit of a version
+    sees at most 1,001 rows.
     """
 
     def pool_adjacent_violators(version: pd.DataFrame) -> pd.DataFrame:
@@ -29,7 +30,9 @@ def isotonic_calibration(predictions: DataFrame) -> DataFrame:
         fitted = [bad / rows for bad, rows, width in pools for _ in range(width)]
         return version.assign(calibrated_probability=fitted)
 
-    counts = outcome_counts(fraud_scores(predictions), "model_version", "fraud_probability").select(
+    probability = F.col("fraud_probability").cast(RATIO)
+    scores = fraud_scores(predictions).withColumn("fraud_probability", probability)
+    counts = outcome_counts(scores, "model_version", "fraud_probability").select(
         "model_version",
         "fraud_probability",
         (F.col("bad") + F.col("good")).alias("prediction_count"),
