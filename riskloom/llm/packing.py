@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import bounds_of, owners_of, ranges
 from riskloom.llm.texts import Texts, sliced
-from riskloom.llm.tokenizer import Vocabulary, encode_texts
+from riskloom.llm.tokenizer import BatchEncoder, Vocabulary
 from riskloom.operators.frames import spread
 
 _SEQUENCE_FIELDS = (
@@ -90,7 +90,7 @@ def _narrowest(largest: int) -> str:
 def _pools(
     vocabulary: Vocabulary, pool_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[_Pool]:
-    encoding, end, parts = vocabulary.encoding(), vocabulary.end_of_document, []
+    encoder, end, parts = BatchEncoder(vocabulary), vocabulary.end_of_document, []
 
     def pooled() -> _Pool:
         doc_ids, lengths, tokens = zip(*parts)
@@ -98,7 +98,7 @@ def _pools(
         return _Pool(pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(tokens))
 
     for batch in sliced(batches, 4 << 20):
-        tokens, bounds = encode_texts(encoding, batch["text"])
+        tokens, bounds = encoder.encode(batch["text"])
         ended = np.insert(tokens.astype(_narrowest(end)), bounds[1:], end)
         parts.append((batch["doc_id"], np.diff(bounds) + 1, ended))
         if sum(len(part[2]) for part in parts) >= pool_tokens:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from dataclasses import dataclass
-from itertools import chain
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,8 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes with which a white space character can begin in UTF-8.
 _SPACE_LEADS = b" \t\n\v\f\r\xc2\xe1\xe2\xe3"
+_CACHED_PIECES = 300_000
+_LONGEST_CACHED = 64
 
 
 @dataclass(frozen=True)
@@ -45,21 +48,33 @@ class Vocabulary:
         )
 
 
-def encode_texts(encoding: tiktoken.Encoding, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The token ids of all texts end to end, and where each text's begin and the last one's end.
+class BatchEncoder:
+    """Encodes texts exactly as ``tiktoken`` does, but each frequent word only once.
 
-    No token spans the border before a space that leads a word. Texts are cut there, and each
-    distinct piece is encoded only once.
+    No token spans the border before a space that leads a word, so texts are cut there.
     """
-    texts = Texts.of(column)
-    cuts = np.zeros(len(texts.data) + 1, bool)
-    cuts[:-2] = (texts.data[:-1] == ord(" ")) & ~texts.is_one_of(_SPACE_LEADS)[1:]
-    cuts[texts.bounds] = True
-    borders = np.flatnonzero(cuts)
-    pieces = Texts(texts.data, borders).to_arrow(pa.large_string()).dictionary_encode()
-
-    encoded = list(map(encoding.encode_ordinary, pieces.dictionary.to_numpy(zero_copy_only=False)))
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    ids, used = np.fromiter(chain.from_iterable(encoded), np.uint32), pieces.indices.to_numpy()
-    tokens = ids[ranges(bounds_of(lengths)[used], lengths[used])]
-    return tokens, bounds_of(lengths[used])[np.searchsorted(borders, texts.bounds)]
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._encoding = vocabulary.encoding()
+        self._remembered = lru_cache(_CACHED_PIECES)(self._packed_ids)
+
+    def _packed_ids(self, piece: str) -> bytes:
+        return array("I", self._encoding.encode_ordinary(piece)).tobytes()
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all texts end to end, and the bounds of each text's ids."""
+        texts = Texts.of(column)
+        cuts = np.zeros(len(texts.data) + 1, bool)
+        cuts[:-2] = (texts.data[:-1] == ord(" ")) & ~texts.is_one_of(_SPACE_LEADS)[1:]
+        cuts[texts.bounds] = True
+        borders = np.flatnonzero(cuts)
+        pieces = Texts(texts.data, borders).to_arrow(pa.large_string()).dictionary_encode()
+
+        encoded = [
+            self._remembered(piece) if len(piece) <= _LONGEST_CACHED else self._packed_ids(piece)
+            for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        ids, used = np.frombuffer(b"".join(encoded), np.uint32), pieces.indices.to_numpy()
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ids.itemsize
+        tokens = ids[ranges(bounds_of(lengths)[used], lengths[used])]
+        return tokens, bounds_of(lengths[used])[np.searchsorted(borders, texts.bounds)]

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from riskloom.llm import queries
 from riskloom.llm.packing import as_matrix, best_fit_decreasing, pack_documents, write_packed
 from riskloom.llm.tables import read_corpus_table
-from riskloom.llm.tokenizer import Vocabulary, encode_texts
+from riskloom.llm.tokenizer import BatchEncoder, Vocabulary
 from tests.llm.corpora import documents, odd_corpus
 from tests.support import rows_of
 
@@ -23,6 +23,11 @@ def encoding(vocabulary):
     return vocabulary.encoding()
 
 
+@pytest.fixture(scope="module")
+def encoder(vocabulary):
+    return BatchEncoder(vocabulary)
+
+
 def unpacked(table, length, vocabulary):
     """The (doc_id, text) of every packed document, checking the layout on the way."""
     ids, positions = (
@@ -69,8 +74,8 @@ def test_an_empty_table_gives_no_sequences(spark, vocabulary):
 
 
 @given(st.lists(st.text(" \n\t \u0085 　'sa1é.") | st.text(), max_size=4))
-def test_encoding_by_distinct_pieces_equals_encoding_whole_texts(encoding, texts):
-    tokens, bounds = encode_texts(encoding, pa.array(texts, pa.string()))
+def test_encoding_by_distinct_pieces_equals_encoding_whole_texts(encoder, encoding, texts):
+    tokens, bounds = encoder.encode(pa.array(texts, pa.string()))
     by_text = [tokens[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])]
     assert by_text == [encoding.encode_ordinary(text) for text in texts]
 
