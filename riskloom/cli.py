@@ -16,7 +16,6 @@ from riskloom.jobs.fraud_study import run_fraud_study
 from riskloom.jobs.loading import Target
 from riskloom.operators.credit import RISK_FACTORS
 from riskloom.session import build_session
-from riskloom.sources.csv_files import CsvFormat
 from riskloom.sources.database import Connection, Database
 from riskloom.sources.scratch import write_and_read
 from riskloom.sources.warehouse import Warehouse
@@ -39,22 +38,12 @@ def _target(spark: SparkSession, args: argparse.Namespace) -> Target:
     return Database(spark, connection)
 
 
-def _csv_format(args: argparse.Namespace) -> CsvFormat:
-    return CsvFormat(multi_line=not args.single_line)
-
-
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return load_delivery(
-        args.delivery,
-        _target(spark, args),
-        args.mode,
-        report_dir=args.report_dir,
-        csv_format=_csv_format(args),
-    )
+    return load_delivery(args.delivery, _target(spark, args), args.mode, report_dir=args.report_dir)
 
 
 def _fraud_study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return run_fraud_study(spark, args.csv, args.report_dir, _csv_format(args))
+    return run_fraud_study(spark, args.csv, args.report_dir)
 
 
 def _credit_study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -62,7 +51,6 @@ def _credit_study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         spark,
         args.csv,
         args.report_dir,
-        _csv_format(args),
         date_columns=args.dates,
         numeric_columns=args.numbers,
         segment=args.segment,
@@ -74,12 +62,6 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
     commands = parser.add_subparsers(dest="command", required=True)
-    csv = argparse.ArgumentParser(add_help=False)
-    csv.add_argument(
-        "--single-line",
-        action="store_true",
-        help="no cell holds a line break, so large files may be split between tasks",
-    )
 
     commands.add_parser("list", help="list the named queries")
 
@@ -89,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="a new folder for the result and all the query stores")
     run.set_defaults(job=_run)
 
-    load = commands.add_parser("load", parents=[csv], help="load a folder of CSV files")
+    load = commands.add_parser("load", help="load a folder of CSV files")
     load.add_argument("delivery")
     target = load.add_mutually_exclusive_group(required=True)
     target.add_argument("--warehouse", metavar="FOLDER", help="load into Parquet tables")
@@ -98,9 +80,9 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--report-dir", help="a new folder for the value ranges and the quarantine")
     load.set_defaults(job=_load)
 
-    fraud = commands.add_parser("fraud-study", parents=[csv], help="study a transaction CSV")
+    fraud = commands.add_parser("fraud-study", help="study a transaction CSV")
     fraud.set_defaults(job=_fraud_study)
-    credit = commands.add_parser("credit-study", parents=[csv], help="study an application CSV")
+    credit = commands.add_parser("credit-study", help="study an application CSV")
     credit.add_argument("--dates", nargs="*", default=["application_date"], metavar="COLUMN")
     credit.add_argument("--numbers", nargs="*", default=RISK_FACTORS, metavar="COLUMN")
     credit.add_argument("--segment", default="loan_purpose", metavar="COLUMN")

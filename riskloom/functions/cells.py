@@ -36,8 +36,10 @@ MISSING_TOKENS = (
 BOOLEAN_TOKENS = ("True", "TRUE", "true", "False", "FALSE", "false")
 
 # Possessive quantifiers keep matching linear, and off the stack, for cells of any length.
-_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_OPEN_CELL = r'"[^"]*+(?:""[^"]*+)*+'
+_CELL = rf'(?:{_OPEN_CELL}"|[^",]*+)'
 _LINE = rf"\A{_CELL}(?:,{_CELL})*+\z"
+_OPEN_LINE = rf"\A(?:{_CELL},)*+{_OPEN_CELL}\z"
 _DIGITS = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 _PLAIN_NUMBER = rf"\A *+{_DIGITS} *+\z"
@@ -53,6 +55,16 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether every cell is either free of quotes or wrapped in them."""
+    return line.rlike(_LINE)
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether the line is well quoted so far, but its last cell is still open."""
+    return line.rlike(_OPEN_LINE)
+
+
 def split_line(line: Column) -> Column:
     """The unquoted cells of a CSV line, or null if its quoting is broken.
 
@@ -60,7 +72,7 @@ def split_line(line: Column) -> Column:
     """
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",", -1)).when(
-        line.rlike(_LINE), F.transform(cells, _unquote)
+        is_well_quoted(line), F.transform(cells, _unquote)
     )
 
 

@@ -44,6 +44,20 @@ def split(line: str) -> list[str] | None:
     return None if state == "quoted" else cells
 
 
+def cut_records(text: str) -> list[str]:
+    """A file's records: the fewest lines that are well quoted together, or else just one line."""
+    lines, records = text.split("\n"), []
+    while lines:
+        count = 1
+        while count < len(lines) and split("\n".join(lines[:count]) + '"') is not None:
+            count += 1
+        if split("\n".join(lines[:count]).removesuffix("\r")) is None:
+            count = 1
+        records.append("\n".join(lines[:count]).removesuffix("\r"))
+        del lines[:count]
+    return [record for record in records if record]
+
+
 def features(text: str) -> object:
     """The JSON value that feature text stands for."""
     if not text.startswith("{"):
