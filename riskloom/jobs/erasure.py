@@ -10,16 +10,31 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import in_parallel
 from riskloom.functions.numeric import total
-from riskloom.jobs.loading import ReconciliationError
+from riskloom.jobs.loading import ReconciliationError, reconcile
 from riskloom.operators.frames import with_match
-from riskloom.schemas import PROFILES, Dataset
+from riskloom.schemas import DATASETS, PROFILES, Dataset
+from riskloom.sources import folders
 from riskloom.sources.scratch import materialize, write_and_read
 from riskloom.sources.tables import summary_table
+from riskloom.sources.warehouse import Warehouse
 
 _REPORT = (
     "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint, "
     "customers_after bigint"
 )
+_WAREHOUSE_REPORT = (
+    "table_name string, rows_before bigint, rows_deleted bigint, customers_deleted bigint, "
+    "rows_after bigint"
+)
+
+
+def _with_profile(customers: DataFrame, profiles: DataFrame) -> DataFrame:
+    ids = profiles.select("customer_id").intersect(customers.select("customer_id"))
+    return materialize(ids.dropna())
+
+
+def without_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    return rows.join(customers, "customer_id", "left_anti").select(*rows.columns)
 
 
 def erase_customers(
@@ -30,13 +45,12 @@ def erase_customers(
     As with a cascading delete, an id without a profile deletes nothing. The inputs are left alone.
     Each written table is read back and searched for the erased customers before it is reported.
     """
-    profiled = tables[PROFILES].select("customer_id")
-    erased = materialize(profiled.intersect(customers.select("customer_id")).dropna())
+    erased = _with_profile(customers, tables[PROFILES])
 
     def erase(dataset: Dataset) -> dict[str, Any]:
         rows = tables[dataset]
-        kept = rows.join(erased, "customer_id", "left_anti").select(*rows.columns)
-        written = write_and_read(kept, f"{folder}/{dataset.name}.parquet")
+        path = f"{folder}/{dataset.name}.parquet"
+        written = write_and_read(without_customers(rows, erased), path)
         rows_after, customers_after, remaining = (
             with_match(written.groupBy("customer_id").count(), erased, "erased")
             .agg(total("count"), F.count("customer_id"), F.count_if("erased"))
@@ -55,3 +69,49 @@ def erase_customers(
 
     spark = customers.sparkSession
     return summary_table(spark, in_parallel(spark, erase, tables).values(), _REPORT)
+
+
+def erase_from_warehouse(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
+    """Delete the ``customers`` that have a profile, with all their rows, and report per table.
+
+    All tables change in one transaction, so an erasure that stops leaves no orphans and can be run
+    again. Other rows keep their values and audit times, and a table that loses nothing is not
+    rewritten. The old files remain until ``purge_erased``.
+    """
+    erased = _with_profile(customers, warehouse.read(PROFILES))
+
+    def erase(dataset: Dataset) -> dict[str, int]:
+        rows = warehouse.read(dataset)
+        is_erased = F.col("erased")
+        counts = with_match(rows.groupBy("customer_id").count(), erased, "erased").agg(
+            total("count").alias("rows_before"),
+            total(F.when(is_erased, F.col("count"))).alias("rows_deleted"),
+            F.count_if(is_erased).alias("customers_deleted"),
+        )
+        found = counts.first().asDict()
+        if found["rows_deleted"]:
+            warehouse.rewrite(dataset, without_customers(rows, erased))
+        return found
+
+    spark = warehouse.spark
+    with warehouse.transaction():
+        found = in_parallel(spark, erase, filter(warehouse.has_table, DATASETS))
+        reconcile(warehouse, {d: n["rows_before"] - n["rows_deleted"] for d, n in found.items()})
+    after = in_parallel(spark, Warehouse(spark, warehouse.location).count_rows, found)
+    lines = ({"table_name": d.table, **n, "rows_after": after[d]} for d, n in found.items())
+    return summary_table(spark, lines, _WAREHOUSE_REPORT)
+
+
+def purge_erased(warehouse: Warehouse, customers: DataFrame) -> None:
+    """Expire superseded table data, and verify that no file left holds one of ``customers``.
+
+    Fails, naming the folders, if superseded data of an earlier run still does: only folders written
+    in this run are removed. Quarantines and other load reports are not searched.
+    """
+    spark, left = warehouse.spark, warehouse.expire()
+    tables = [path for path in map(warehouse.table_folder, DATASETS) if folders.exists(spark, path)]
+    if not tables:
+        return
+    files = spark.read.schema("customer_id string").parquet(*tables, recursiveFileLookup=True)
+    if remaining := files.distinct().join(customers, "customer_id", "left_semi").count():
+        raise ReconciliationError(f"{remaining} erased customers remain on disk; superseded: {left}")

@@ -58,9 +58,13 @@ def _replace_table(
     )
     quarantine = VersionedTable(target.spark, f"{load_dir}/quarantine/{dataset.table}")
     quarantine.replace(screened.where(present("reason")))
-    target.drop_tables([dataset])
-    target.create_tables([dataset])
-    target.append(dataset, screened.where(F.isnull("reason")), load_time)
+    accepted = screened.where(F.isnull("reason"))
+    target.check_fits(dataset, accepted)
+    with target.transaction():
+        # Later tables are stale, and in a database they would keep their parent from dropping.
+        target.drop_tables(DATASETS[DATASETS.index(dataset) :])
+        target.create_tables([dataset])
+        target.append(dataset, accepted, load_time)
     return counts
 
 
@@ -81,11 +85,9 @@ def load_history(
     """
     spark, load_time = target.spark, load_time or datetime.now()
     counts = {}
-    for position, dataset in enumerate(DATASETS):
+    for dataset in DATASETS:
         receipt = _receipt(load_dir, dataset)
         if not folders.exists(spark, receipt):
-            # Later tables are stale, and in a database they would keep their parent from dropping.
-            target.drop_tables(DATASETS[position + 1 :])
             outcome = _replace_table(tables[dataset], dataset, target, load_dir, load_time)
             if on_written:
                 on_written(dataset)
@@ -130,10 +132,9 @@ def load_strictly(
     audits = in_parallel(target.spark, audit, DATASETS)
     published = not any(counts["offending_rows"] for counts in audits.values())
     if published:
-        target.drop_tables()
         conformed = {dataset: conform_rows(tables[dataset], dataset) for dataset in DATASETS}
-        publish(target, conformed, load_time or datetime.now())
-        stored = reconcile(target, {d: counts["source_rows"] for d, counts in audits.items()})
+        expected = {dataset: counts["source_rows"] for dataset, counts in audits.items()}
+        stored = publish(target, conformed, expected, load_time or datetime.now(), replace=True)
     else:
         log.warning("load refused; the offending rows are in %s", report_dir)
         stored = in_parallel(target.spark, target.count_rows, DATASETS)

@@ -63,14 +63,15 @@ class CurrentTransactions:
         self.table = VersionedTable(spark, f"{path}/transactions", ["transaction_id"])
         self.quarantine = VersionedTable(spark, f"{path}/quarantine", ["batch_id", "row"])
 
-    def merge(self, feed: DataFrame, batch_id: int = 0) -> DataFrame:
+    def apply(self, feed: DataFrame, batch_id: int) -> None:
         """Insert new ids and replace rows by later revisions, however old the transaction.
 
-        Rows without an id are quarantined under ``batch_id``, once however often it is merged.
-        Returns the changed rows as stored, with their ``action`` and ``previous_fraud_flag``.
+        Rows without an id are quarantined under ``batch_id``, once however often it is applied.
+        Each stored row remembers the batch that wrote it and what that batch found.
         """
+        batch = F.lit(batch_id).cast("long")
         unidentified = feed.where(F.isnull("transaction_id")).select(
-            F.lit(batch_id).cast("long").alias("batch_id"), F.struct(*feed.columns).alias("row")
+            batch.alias("batch_id"), F.struct(*feed.columns).alias("row")
         )
         self.quarantine.upsert(
             unidentified.groupBy("batch_id", "row").agg(F.count("*").alias("occurrences"))
@@ -78,12 +79,28 @@ class CurrentTransactions:
         supersedes = is_new() | (F.col("received_at") > F.col("stored.received_at"))
         history = {"action": _action(), "previous_fraud_flag": F.col("stored.fraud_flag")}
         with self.table.compare(last_received(feed)) as compared:
-            changes = compared.where(supersedes).withColumns(history)
+            changes = compared.where(supersedes).withColumns({**history, "batch_id": batch})
             self.table.upsert(changes.drop("stored"), batch_id=batch_id)
-        return self.table.last_written()
+
+    def merge(self, feed: DataFrame, batch_id: int = 0) -> DataFrame:
+        """``apply`` the feed, and read back the row of each of its ids.
+
+        ``action`` and ``previous_fraud_flag`` tell what was stored before the batch was first
+        merged, so merging it again gives the same report.
+        """
+        self.apply(feed, batch_id)
+        is_own = F.col("batch_id") == batch_id
+        history = {
+            "action": F.when(is_own, F.col("action")).otherwise("updated"),
+            "previous_fraud_flag": F.when(is_own, F.col("previous_fraud_flag")).otherwise(
+                F.col("fraud_flag")
+            ),
+        }
+        ids = feed.select("transaction_id").distinct()
+        return self.table.matching(ids).withColumns(history).drop("batch_id")
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("action", "previous_fraud_flag")
+        return self.table.read().drop("action", "previous_fraud_flag", "batch_id")
 
 
 class HourlyVelocity:

@@ -54,7 +54,7 @@ def transaction_revision_merge(
     current = CurrentTransactions(spark, output_folder(spark, output_dir, "transactions"))
     feed = read_transactions(spark, data_dir)
     is_stored = F.col("received_at") < local_time(TRANSACTIONS_STORED_UNTIL)
-    current.merge(feed.where(is_stored))
+    current.apply(feed.where(is_stored), batch_id=0)
     return current.merge(feed.where(~is_stored), batch_id=1).select(
         "transaction_id",
         "action",

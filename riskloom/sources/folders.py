@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_own_folders: dict[str, set[str]] = defaultdict(set)
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
@@ -72,23 +75,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """``path`` if it is a file, or else the visible files at any depth below it."""
-    file_system, location = _locate(spark, path)
-    if file_system.getFileStatus(location).isFile():
-        return [path]
-    children = (f"{path}/{name}" for name in list_names(spark, path))
-    return [file for child in children for file in list_files(spark, child)]
+def own_folder(parent: str, prefix: str) -> str:
+    """A new, uniquely named path in ``parent``, remembered as one that this run writes."""
+    name = unique_name(prefix)
+    _own_folders[parent].add(name)
+    return f"{parent}/{name}"
 
 
-def read_first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a plain or compressed text file; None if the file is empty."""
-    file_system, location = _locate(spark, path)
-    java_io, compress = spark._jvm.java.io, spark._jvm.org.apache.hadoop.io.compress
-    codec = compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
-    with closing(file_system.open(location)) as stream:
-        plain = codec.createInputStream(stream) if codec else stream
-        return java_io.BufferedReader(java_io.InputStreamReader(plain, "UTF-8")).readLine()
+def remove_own_folders(spark: SparkSession, parent: str, keep: Collection[str]) -> list[str]:
+    """Remove what ``own_folder`` has handed out in ``parent``, except for the names in ``keep``.
+
+    Returns the other paths there that are not to be kept, and leaves them alone.
+    """
+    for name in _own_folders[parent].difference(keep):
+        file_system, location = _locate(spark, f"{parent}/{name}")
+        file_system.delete(location, True)
+        _own_folders[parent].discard(name)
+    return [f"{parent}/{name}" for name in list_names(spark, parent) if name not in keep]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,4 +1,4 @@
-"""Parquet layouts that do the work of an index: a lookup reads only the folders it needs.
+"""Parquet layouts that serve as an index: a lookup reads only the folders and pages it needs.
 
 Rows are rebalanced before writing, so Spark spreads a hot value's folder over many tasks.
 """
@@ -16,14 +16,16 @@ from pyspark.sql import types as T
 
 from riskloom.functions.times import month_start
 from riskloom.sources.folders import publish_text, read_text
+from riskloom.sources.pruning import SMALL_PAGES, matching_keys
 from riskloom.sources.scratch import materialize_measured
 
-DEFAULT_BUCKETS = 16
+MIN_BUCKETS = 16
+ROWS_PER_BUCKET = 5_000_000
 
 
 def _store(rows: DataFrame, path: str, folder_column: str, column: str, **layout: Any) -> None:
     arranged = rows.hint("rebalance", folder_column).sortWithinPartitions(folder_column, column)
-    arranged.write.partitionBy(folder_column).parquet(path)
+    arranged.write.options(**SMALL_PAGES).partitionBy(folder_column).parquet(path)
     description = {"column": column, "schema": rows.schema.jsonValue(), **layout}
     publish_text(rows.sparkSession, f"{path}/_layout.json", json.dumps(description))
 
@@ -37,8 +39,12 @@ def _bucket(value: str | Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(buckets))
 
 
-def store_by_value(rows: DataFrame, column: str, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write ``rows`` into ``buckets`` folders by the hash of a text column, sorted by it."""
+def store_by_value(rows: DataFrame, column: str, path: str, buckets: int | None = None) -> None:
+    """Write ``rows`` into ``buckets`` folders by the hash of a text column, sorted by it.
+
+    By default their number grows with the table, so that a folder's size does not.
+    """
+    buckets = buckets or max(rows.count() // ROWS_PER_BUCKET, MIN_BUCKETS)
     bucketed = rows.withColumn("bucket", _bucket(column, buckets))
     _store(bucketed, path, "bucket", column, buckets=buckets)
 
@@ -58,7 +64,7 @@ def fetch_matching(path: str, wanted: DataFrame) -> DataFrame:
         wanted.select(column).distinct(), buckets=F.collect_set(_bucket(column, layout["buckets"]))
     )
     candidates = table.where(F.col("bucket").isin(list(seen["buckets"]))).drop("bucket")
-    return candidates.join(values, column, "left_semi").select(*candidates.columns)
+    return matching_keys(candidates, values, [column])
 
 
 def store_by_day(rows: DataFrame, column: str, path: str) -> None:

@@ -16,16 +16,20 @@ from riskloom.sources.folders import make_application_folder, temporary_folder,
 log = logging.getLogger(__name__)
 
 
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="riskloom-")
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors see. Only a one-machine session may go without the setting."""
+    """The folder that all executors see. Only a one-process session may go without the setting."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 @cache

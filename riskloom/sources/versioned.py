@@ -2,7 +2,7 @@
 
 Plain Parquet has no MERGE, and overwriting in place leaves a mix if the job stops. So every write
 goes to a new folder, and counts only once a small numbered commit file lists it. Nothing is ever
-overwritten or removed, and a DataFrame read earlier stays valid. One writer at a time is assumed.
+overwritten, and a DataFrame read earlier stays valid until ``expire``. There is one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators.frames import stack
 from riskloom.operators.keys import first_by_key
-from riskloom.schemas import DATE
 from riskloom.sources import folders
+from riskloom.sources.pruning import SMALL_PAGES, matching_keys
 from riskloom.sources.scratch import staged
 
 # This many folders that hold equally many writes are folded into one. A row is thus rewritten only
@@ -38,19 +38,6 @@ class Commit:
     progress: dict[str, Any] = field(default_factory=dict)
 
 
-def _extent(column: T.StructField) -> Column:
-    """Aggregate: a date column's distinct day numbers, or the two ends of any other column."""
-    if column.dataType == DATE:
-        return F.collect_set(F.unix_date(column.name)).alias("extent")
-    return F.array(F.min(column.name), F.max(column.name)).alias("extent")
-
-
-def _within(column: T.StructField, extent: list[Any]) -> Column:
-    if column.dataType == DATE:
-        return F.col(column.name).isin([F.date_from_unix_date(F.lit(day)) for day in extent])
-    return F.col(column.name).between(*extent)
-
-
 class VersionedTable:
     """A table with one row per non-null ``key``, or an append-only one if there is no key.
 
@@ -80,37 +67,45 @@ class VersionedTable:
         """The rows of the newest write, for consumers that follow the changes."""
         return self._resolve(list(self.current.folders)[-1:])
 
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in ``wanted``.
+
+        Files are sorted by the first key column, and only the pages near wanted values are read.
+        """
+        return matching_keys(self.read(), wanted, self.key)
+
     @contextmanager
-    def compare(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """For one block: ``rows`` with ``stored``, the same columns of the row with their key.
+    def compare(self, rows: DataFrame, columns: Sequence[str] = ()) -> Iterator[DataFrame]:
+        """For one block: ``rows`` with ``stored``, which holds the stored row with their key.
 
-        It is null for a new key. Files are sorted by the first key column, and Parquet skips all
-        but the days, or the range of other values, that ``rows`` has there.
+        It has the given ``columns``, by default those of ``rows``, and is null for a new key.
         """
-        same_columns = F.struct(*rows.columns).alias("stored")
+        columns = columns or rows.columns
         if not self.exists:
-            yield rows.withColumn("stored", F.lit(None).cast(rows.schema))
+            yield rows.withColumn("stored", F.lit(None).cast(rows.select(*columns).schema))
             return
-        span = Observation()
-        with staged(rows.observe(span, _extent(rows.schema[self.key[0]]))) as wanted:
-            near = self.read().where(_within(rows.schema[self.key[0]], span.get["extent"]))
-            # The semi join can broadcast a small batch, which the outer join could not.
-            matching = near.join(wanted, self.key, "left_semi").select(*self.key, same_columns)
-            yield wanted.join(matching, self.key, "left").select(*rows.columns, "stored")
+        with staged(rows) as wanted:
+            stored = self.matching(wanted).select(*self.key, F.struct(*columns).alias("stored"))
+            yield wanted.join(stored, self.key, "left").select(*rows.columns, "stored")
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self.current, {self._write(rows): 1}, rows.schema, progress)
+        self._commit(self.current, {self._write(self._clustered(rows)): 1}, rows.schema, progress)
 
     def upsert(self, rows: DataFrame, **progress: Any) -> None:
         """Add ``rows``, each in place of the stored row with its key. Only they are written."""
         current = self.current
-        live = self._folded(current.folders) | {self._write(rows): 1}
-        self._commit(current, live, rows.schema, progress)
+        written = self._write(rows if current.folders else self._clustered(rows))
+        self._commit(current, self._folded(current.folders) | {written: 1}, rows.schema, progress)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, ordered by key, so that reads are plain scans again."""
-        self.replace(self._clustered(self.read()))
+        self.replace(self.read())
+
+    def expire(self) -> list[str]:
+        """Remove the superseded folders that this run wrote, and return those of earlier runs."""
+        keep = ["commits", *self.current.folders]
+        return folders.remove_own_folders(self.spark, self.path, keep)
 
     def _folded(self, live: dict[str, int]) -> dict[str, int]:
         newest = list(live)[-FOLDERS_PER_FOLD:]
@@ -138,10 +133,12 @@ class VersionedTable:
         return unchanged.unionByName(newest.drop("_order")).select(*schema.names)
 
     def _write(self, rows: DataFrame) -> str:
-        name = folders.unique_name("rows")
-        ordered = rows.sortWithinPartitions(self.key[0]) if self.key else rows
-        ordered.write.parquet(f"{self.path}/{name}")
-        return name
+        path = folders.own_folder(self.path, "rows")
+        if self.key:
+            rows.sortWithinPartitions(self.key[0]).write.options(**SMALL_PAGES).parquet(path)
+        else:
+            rows.write.parquet(path)
+        return path.rpartition("/")[2]
 
     def _commit(
         self, parent: Commit, live: dict[str, int], schema: T.StructType, progress: dict[str, Any]

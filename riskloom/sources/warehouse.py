@@ -1,78 +1,114 @@
-"""The star schema as Parquet tables in Spark's catalog."""
+"""The star schema as five Parquet tables that change together."""
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Sequence
-from datetime import datetime
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom.functions.times import month_start
 from riskloom.operators.constraints import with_audit_columns
-from riskloom.schemas import DATASETS, Dataset, Field
+from riskloom.schemas import DATASETS, DATE, PROFILES, Dataset, Field
 from riskloom.sources import folders
+from riskloom.sources.pruning import SMALL_PAGES, matching_keys
+from riskloom.sources.tables import summary_table
 
 
-def _column_type(field: Field) -> str:
-    return f"VARCHAR({field.max_length})" if field.max_length else field.data_type.simpleString()
+def _stored_value(field: Field) -> Column:
+    value = F.col(field.name).cast(field.data_type)
+    if field.max_length:
+        refusal = F.raise_error(f"{field.name} is limited to {field.max_length} characters")
+        value = F.when(F.length(value) > field.max_length, refusal).otherwise(value)
+    return value.alias(field.name)
 
 
 class Warehouse:
-    """Five external tables under ``location``, registered in the catalog database ``name``.
+    """Five typed tables under ``location``, for one writer at a time.
 
-    Facts are partitioned by month and clustered by customer, and profiles are clustered by city,
-    so lookups by date, customer and city skip most files. A table's files lie in a numbered
-    generation folder. Dropping the table starts the next generation and deletes nothing, so the
-    previous load stays at hand.
+    Facts are filed by month and sorted by customer, and profiles are sorted by city, so the fetches
+    skip most of a table. Every write goes to a new folder, and counts only once a small numbered
+    file lists it. One such file covers all five tables: readers see a ``transaction`` whole or not
+    at all, and one that fails leaves the warehouse as it was.
     """
 
-    def __init__(self, spark: SparkSession, location: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = folders.qualified(spark, location)
-        self.name = name or "riskloom_" + hashlib.sha256(self.location.encode()).hexdigest()[:16]
-
-    def table_name(self, dataset: Dataset) -> str:
-        return f"`{self.name}`.{dataset.table}"
+        self._draft: dict[str, list[str]] | None = None
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Publish a block's changes at its end; until then only this object sees them."""
+        if self._draft is not None:
+            yield
+            return
+        version, tables = self._published()
+        self._draft = dict(tables)
+        try:
+            yield
+            if self._draft != tables:
+                listing = f"{self.location}/versions/{version + 1:012d}.json"
+                folders.publish_text(self.spark, listing, json.dumps(self._draft))
+        finally:
+            self._draft = None
 
     def has_table(self, dataset: Dataset) -> bool:
-        return self._generation(dataset) > 0
+        return dataset.table in self._tables()
 
     def create_tables(self, datasets: Sequence[Dataset] = DATASETS) -> None:
-        """Create the tables that the catalog lacks, parent first, over any files they have."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {{path}}", path=self.location
-        )
-        for dataset in datasets:
-            if not self.spark.catalog.tableExists(self.table_name(dataset)):
-                self._create_table(dataset)
+        """Create the absent tables, parent first."""
+        with self.transaction():
+            for dataset in datasets:
+                self._draft.setdefault(dataset.table, [])
 
     def drop_tables(self, datasets: Sequence[Dataset] = DATASETS) -> None:
-        """Drop the tables that exist, children first."""
-        for dataset in filter(self.has_table, reversed(datasets)):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(dataset)}")
-            folders.make_folder(self.spark, self._folder(dataset, self._generation(dataset) + 1))
+        """Drop the tables that exist, children first. Their files stay until ``expire``."""
+        with self.transaction():
+            for dataset in reversed(datasets):
+                self._draft.pop(dataset.table, None)
+
+    def check_fits(self, dataset: Dataset, rows: DataFrame) -> None:
+        """Parquet can hold every row that conforms."""
 
     def append(self, dataset: Dataset, rows: DataFrame, load_time: datetime) -> None:
         """Insert validated ``rows`` by column name, stamped with the load time."""
-        stamped = with_audit_columns(rows.select(*dataset.columns), dataset, load_time)
-        # Ending in the unique key lets the ranges cut through a hot customer or city.
-        order = [*dataset.lookup_columns, dataset.key]
-        if dataset.date_column:
-            stamped = stamped.withColumn("month", month_start(dataset.date_column))
-            order.insert(0, "month")
-        self.spark.sql(
-            f"INSERT INTO {self.table_name(dataset)} BY NAME SELECT * FROM {{rows}}",
-            rows=stamped.repartitionByRange(*order).sortWithinPartitions(*order),
-        )
+        stamped = with_audit_columns(rows, dataset, load_time)
+        with self.transaction():
+            self._draft[dataset.table] = [*self._loads(dataset), self._write(dataset, stamped)]
+
+    def rewrite(self, dataset: Dataset, rows: DataFrame) -> None:
+        """Make ``rows``, which bring their audit columns, the whole table."""
+        with self.transaction():
+            self._draft[dataset.table] = [self._write(dataset, rows)]
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The stored rows: declared and audit columns."""
-        if not self.spark.catalog.tableExists(self.table_name(dataset)) and self.has_table(dataset):
-            self.create_tables([dataset])
-        table = self.spark.table(self.table_name(dataset))
-        return table.select(*dataset.columns, *dataset.audit_columns)
+        return self._scan(dataset).drop("month")
+
+    def create_views(self) -> None:
+        """Offer the present tables to ``spark.sql`` under their names."""
+        for dataset in filter(self.has_table, DATASETS):
+            self.read(dataset).createOrReplaceTempView(dataset.table)
+
+    def fetch_customers(self, dataset: Dataset, customers: DataFrame) -> DataFrame:
+        """The rows whose ``customer_id`` occurs in ``customers``, of which there may be any number."""
+        return matching_keys(self.read(dataset), customers, ["customer_id"])
+
+    def fetch_dates(self, fact: Dataset, first: date, last: date) -> DataFrame:
+        """The facts from day ``first`` to day ``last``, both in full; only their months are read."""
+        months = F.col("month").between(first.replace(day=1), last)
+        days = F.to_date(fact.date_column).between(first, last)
+        return self._scan(fact).where(months & days).drop("month")
+
+    def fetch_cities(self, cities: Sequence[str]) -> DataFrame:
+        """The profiles of customers in one of ``cities``."""
+        wanted = summary_table(self.spark, ({"city": city} for city in cities), "city string")
+        return matching_keys(self.read(PROFILES), wanted, ["city"])
 
     def count_rows(self, dataset: Dataset) -> int:
         return self.read(dataset).count() if self.has_table(dataset) else 0
@@ -80,23 +116,57 @@ class Warehouse:
     def count_customers(self, dataset: Dataset) -> int:
         return self.read(dataset).agg(F.count_distinct("customer_id")).first()[0]
 
-    def _generation(self, dataset: Dataset) -> int:
-        names = folders.list_names(self.spark, f"{self.location}/{dataset.table}")
-        return max((int(name.removeprefix("generation-")) for name in names), default=0)
-
-    def _folder(self, dataset: Dataset, generation: int) -> str:
-        return f"{self.location}/{dataset.table}/generation-{generation}"
-
-    def _create_table(self, dataset: Dataset) -> None:
-        folder = self._folder(dataset, max(self._generation(dataset), 1))
-        folders.make_folder(self.spark, folder)
-        columns = [f"{field.name} {_column_type(field)}" for field in dataset.fields]
-        columns += [f"{name} TIMESTAMP_NTZ" for name in dataset.audit_columns]
-        partitioning = "PARTITIONED BY (month DATE)" if dataset.date_column else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table_name(dataset)} ({', '.join(columns)}) "
-            f"USING parquet {partitioning} LOCATION {{path}}",
-            path=folder,
-        )
-        if partitioning and folders.list_names(self.spark, folder):
-            self.spark.catalog.recoverPartitions(self.table_name(dataset))
+    def expire(self) -> list[str]:
+        """Remove the superseded table folders that this run wrote; earlier reads of them will fail.
+
+        Returns the other superseded folders. The library never removes what it only finds on disk,
+        so those are left to the store's own retention rules.
+        """
+        if self._draft is not None:
+            raise RuntimeError("readers still need what an open transaction supersedes")
+        tables, left = self._tables(), []
+        for dataset in DATASETS:
+            live = tables.get(dataset.table, [])
+            left += folders.remove_own_folders(self.spark, self.table_folder(dataset), keep=live)
+        return left
+
+    def table_folder(self, dataset: Dataset) -> str:
+        """The folder with all files of a table, current and superseded."""
+        return f"{self.location}/{dataset.table}"
+
+    def _published(self) -> tuple[int, dict[str, list[str]]]:
+        names = folders.list_names(self.spark, f"{self.location}/versions")
+        if not names:
+            return 0, {}
+        listing = folders.read_text(self.spark, f"{self.location}/versions/{names[-1]}")
+        return int(names[-1].removesuffix(".json")), json.loads(listing)
+
+    def _tables(self) -> dict[str, list[str]]:
+        return self._published()[1] if self._draft is None else self._draft
+
+    def _loads(self, dataset: Dataset) -> list[str]:
+        loads = self._tables().get(dataset.table)
+        if loads is None:
+            raise LookupError(f"{self.location} has no table {dataset.table}")
+        return loads
+
+    def _scan(self, dataset: Dataset) -> DataFrame:
+        fields = [*dataset.stored_fields, Field("month", DATE)]
+        schema = T.StructType([T.StructField(field.name, field.data_type) for field in fields])
+        table = self.table_folder(dataset)
+        paths = [f"{table}/{load}" for load in self._loads(dataset)]
+        if not paths:
+            return summary_table(self.spark, [], schema.simpleString())
+        reader = self.spark.read.schema(schema).option("basePath", table)
+        return reader.parquet(*paths).select(*schema.names)
+
+    def _write(self, dataset: Dataset, rows: DataFrame) -> str:
+        stored, filing = rows.select(*map(_stored_value, dataset.stored_fields)), []
+        if dataset.date_column:
+            stored, filing = stored.withColumn("month", month_start(dataset.date_column)), ["month"]
+        # Ending in the unique key lets the ranges cut through a hot customer or city.
+        order = [*filing, *dataset.lookup_columns, dataset.key]
+        path = folders.own_folder(self.table_folder(dataset), "load=rows")
+        ordered = stored.repartitionByRange(*order).sortWithinPartitions(*order)
+        ordered.write.options(**SMALL_PAGES).partitionBy(*filing).parquet(path)
+        return path.rpartition("/")[2]

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from riskloom.jobs.loading import Target
 from riskloom.schemas import DATASETS, Dataset
 from riskloom.sources.tables import SOURCE_FIELDS, summary_table
+from riskloom.streaming.job import StreamJob
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -71,6 +72,28 @@ def payments(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return source_rows(spark, "transaction_data", rows)
 
 
+def deliver(job: StreamJob, rows: Iterable[Mapping]) -> None:
+    """Let transactions land, and have the job catch up."""
+    landing, arrived = f"{job.folder}/landing", payments(job.spark, rows)
+    arrived.write.mode("append").parquet(landing)
+    job.catch_up(job.spark.readStream.schema(arrived.schema).parquet(landing))
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """Run ``frame`` and count the rows that its file scans did not skip."""
+
+    def below(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+            return below(node.executedPlan() if name.startswith("Adaptive") else node.plan())
+        return sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    assert frame.collect(), "adaptive execution drops the scans of an empty result from its plan"
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def column_of(frame: DataFrame, name: str) -> list:
     return [row[name] for row in frame.collect()]
 

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from riskloom.jobs.delivery_load import load_delivery
+from riskloom.jobs.delivery_load import load_delivery, quarantine_of
 from riskloom.jobs.history_load import load_history, load_strictly
 from riskloom.plans import loads
 from riskloom.plans.delivery import type_violations
@@ -51,7 +51,8 @@ def test_refresh_stores_or_quarantines_every_record(spark, folder, tmp_path):
     )
     assert_holds(Warehouse(spark, str(tmp_path)), stored)
     refused = [r for records in judged.values() for r in records if r.verdict != "loaded"]
-    quarantine = spark.read.parquet(f"{tmp_path}/loads/*/quarantine").select("record_id", "verdict")
+    (report_dir,) = tmp_path.glob("loads/*")
+    quarantine = quarantine_of(spark, str(report_dir)).read().select("record_id", "verdict")
     assert_rows(quarantine, [(record.record_id, record.verdict) for record in refused])
     assert spark.read.parquet(f"{tmp_path}/loads/*/ranges").count() == 5
 

@@ -15,7 +15,7 @@ from riskloom.sources.scratch import materialize, shared_root
 from riskloom.sources.tables import read_transactions
 from riskloom.sources.versioned import VersionedTable
 from riskloom.sources.warehouse import Warehouse
-from tests.support import assert_rows, frame_of, payment, payments
+from tests.support import assert_rows, frame_of, payment, payments, rows_scanned
 
 
 def pairs(spark, *rows):
@@ -68,6 +68,7 @@ def test_folding_and_compacting_keep_the_rows(spark, tmp_path, monkeypatch):
     assert_rows(table.read(), expected)
     table.compact()
     assert len(table.current.folders) == 1
+    assert table.expire() == [] and len(list(tmp_path.glob("rows-*"))) == 1
     assert_rows(table.read(), expected)
 
 
@@ -81,6 +82,14 @@ def test_a_customer_is_fetched_from_one_folder(spark, odd_dir, tmp_path):
     assert_rows(layouts.fetch_matching(path, wanted), expected)
 
 
+def test_customers_in_every_folder_are_fetched_without_reading_most_rows(spark, tmp_path):
+    rows = spark.range(400_000).selectExpr("md5(string(id % 20000)) AS customer_id")
+    wanted = spark.range(150).selectExpr("md5(string(id)) AS customer_id")
+    layouts.store_by_value(rows, "customer_id", str(tmp_path / "facts"), buckets=2)
+    fetched = layouts.fetch_matching(str(tmp_path / "facts"), wanted)
+    assert fetched.count() == 3000 and rows_scanned(fetched) < 100_000
+
+
 def test_a_date_range_is_fetched_from_its_months(spark, odd_dir, tmp_path):
     rows, path = read_transactions(spark, odd_dir), str(tmp_path / "facts")
     layouts.store_by_day(rows, "transaction_date", path)
@@ -103,12 +112,12 @@ def test_warehouse_facts_are_filed_by_month_and_sorted_by_customer(spark, tmp_pa
         assert customers == sorted(customers)
 
 
-def test_a_catalog_that_never_saw_the_warehouse_finds_its_current_rows(spark, tmp_path):
+def test_a_warehouse_opened_anew_finds_its_current_rows(spark, tmp_path):
     location, now = str(tmp_path / "the bank's data"), datetime(2024, 8, 1)
     warehouse = Warehouse(spark, location)
     for rows in ([payment(1, "2024-01-01")], [payment(2, "2024-02-01"), payment(3)]):
         warehouse.drop_tables()
         warehouse.create_tables()
         warehouse.append(TRANSACTIONS, payments(spark, rows), now)
-    stored = Warehouse(spark, location, name="second_look").read(TRANSACTIONS)
+    stored = Warehouse(spark, location).read(TRANSACTIONS)
     assert_rows(stored.select("transaction_id", "created_at"), [("2", now), ("3", now)])
