@@ -30,12 +30,19 @@ def _size_band(amount: Column) -> Column:
 
 
 def with_traits(transactions: DataFrame) -> DataFrame:
+    """Add the ``TRAITS``, with the customer's transactions in the trailing hour as the pace."""
+    instant = ["transaction_date", "customer_id"]
+    repeats = materialize(velocity_breaches(transactions, limit=2).select(*instant, "txn_count"))
+    counted = transactions.join(repeats, instant, "left")
+    described = with_traits_at_pace(counted, F.coalesce("txn_count", F.lit(1)))
+    return described.select(*transactions.columns, *TRAITS)
+
+
+def with_traits_at_pace(transactions: DataFrame, pace: Column) -> DataFrame:
     """Add the ``TRAITS`` as text, with ``unknown`` for what is missing. No label is looked at.
 
-    ``pace`` is the customer's number of transactions in the trailing hour, up to the limit.
+    ``pace`` counts recent transactions, the present one included, up to the velocity limit.
     """
-    instant = ["transaction_date", "customer_id"]
-    repeats = materialize(velocity_breaches(transactions, limit=2).select(*instant, "txn_count"))
     first_hour = F.hour("transaction_date") - F.hour("transaction_date") % HOURS_PER_BAND
     traits = {
         "category": F.col("merchant_category"),
@@ -45,7 +52,7 @@ def with_traits(transactions: DataFrame) -> DataFrame:
         "device": F.substring_index("device_info", "/", 1),
         "size": _size_band(F.col("amount")),
         "hours": F.concat(first_hour, F.lit("-"), first_hour + HOURS_PER_BAND),
-        "pace": F.least(F.coalesce("txn_count", F.lit(1)), F.lit(VELOCITY_LIMIT)),
+        "pace": F.least(pace, F.lit(VELOCITY_LIMIT)),
     }
     as_text = (F.coalesce(traits[t].cast("string"), F.lit("unknown")).alias(t) for t in TRAITS)
-    return transactions.join(repeats, instant, "left").select(*transactions.columns, *as_text)
+    return transactions.select("*", *as_text)

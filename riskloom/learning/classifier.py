@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
@@ -13,12 +16,22 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import total
 from riskloom.operators.model_quality import score_discrimination
-from riskloom.schemas import SCORE
+from riskloom.sources.folders import publish_text
+
+log = logging.getLogger(__name__)
 
 # Keeps the logarithm of a confident mistake finite.
 SMALLEST_PROBABILITY = 1e-15
 
 
+@dataclass(frozen=True)
+class Fit:
+    """How training ended: by reaching its tolerance, or by running out of iterations."""
+
+    iterations: int
+    converged: bool
+
+
 def labelled(rows: DataFrame, flag: str) -> DataFrame:
     """The rows whose ``flag`` is 0 or 1, with it as their ``label``."""
     return rows.where(F.col(flag).isin(0, 1)).withColumn("label", F.col(flag).cast("double"))
@@ -26,22 +39,28 @@ def labelled(rows: DataFrame, flag: str) -> DataFrame:
 
 def train(
     examples: DataFrame, encoders: Sequence[Transformer], learner: LogisticRegression, path: str
-) -> None:
+) -> Fit:
     """Fit to ``examples``, which have a ``label`` and a ``weight``, and save the model at ``path``.
 
     Without both labels there is nothing to learn, and the saved model gives every row the same
-    smoothed base rate.
+    smoothed base rate. The outcome is also saved, as ``fit.json`` in the model's folder.
     """
     positives, weight = examples.agg(
         total(F.col("label") * F.col("weight")), total("weight")
     ).first()
     if 0 < positives < weight:
         model = Pipeline(stages=[*encoders, learner.setWeightCol("weight")]).fit(examples)
+        iterations = model.stages[-1].summary.totalIterations
+        fit = Fit(iterations, converged=iterations < learner.getMaxIter())
     else:
         rate = (positives + 1) / (weight + 2)
         constant = SQLTransformer(statement=f"SELECT *, {rate!r}D AS base_rate FROM __THIS__")
-        model = PipelineModel([constant])
+        model, fit = PipelineModel([constant]), Fit(iterations=0, converged=True)
+    if not fit.converged:
+        log.warning("the model at %s did not converge in %d iterations", path, fit.iterations)
     model.save(path)
+    publish_text(examples.sparkSession, f"{path}/fit.json", json.dumps(asdict(fit)))
+    return fit
 
 
 def score(rows: DataFrame, path: str, name: str) -> DataFrame:
@@ -56,7 +75,8 @@ def quality(scored: DataFrame, flag: str, probability: str) -> DataFrame:
     """Label counts, area under the ROC curve, KS distance and log loss of the labelled rows."""
     is_positive, chance = F.col("label") == 1, F.col(probability)
     judged = labelled(scored, flag).select(
-        (chance * 1000).cast(SCORE).alias("risk_score"),
+        # Scaling by a power of two spreads the scores without merging any.
+        (chance * 1024).alias("risk_score"),
         F.when(is_positive, "bad").otherwise("good").alias("actual_outcome"),
         F.when(is_positive, chance).otherwise(1 - chance).alias("likelihood"),
     )

@@ -54,7 +54,7 @@ def _tamed(value: str, quantiles: Sequence[float] | None) -> str:
     return f"least(greatest(coalesce({value}, {median!r}D), {low!r}D), {high!r}D)"
 
 
-def train_default_model(applications: DataFrame, path: str) -> None:
+def train_default_model(applications: DataFrame, path: str) -> classifier.Fit:
     """Learn from the labelled ``applications``, which have bureau columns, and save the model.
 
     The saved model holds the limits that keep a mistyped income or ratio from swaying a score.
@@ -72,7 +72,7 @@ def train_default_model(applications: DataFrame, path: str) -> None:
         VectorAssembler(inputCols=list(values), outputCol="features"),
     ]
     learner = LogisticRegression(regParam=PRIOR_ROWS / max(count, 1))
-    classifier.train(examples, encoders, learner, path)
+    return classifier.train(examples, encoders, learner, path)
 
 
 def score_default(applications: DataFrame, path: str) -> DataFrame:

@@ -9,14 +9,15 @@ labels play no part, since new fraud is rarely labelled yet.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import all_of, holds, present
 from riskloom.functions.numeric import mean, total
+from riskloom.functions.times import local_time, midnight
 from riskloom.learning.behaviour import TRAITS
 from riskloom.operators.frames import spread
 from riskloom.sources.scratch import materialize, materialize_measured
@@ -31,17 +32,20 @@ _GROUP = (
 
 @dataclass(frozen=True)
 class Search:
-    """What counts as recent and as emerging, and how many groups analysts want to see.
+    """What counts as recent and as emerging.
+
+    Transactions are recent from ``since`` on. By default that is the span ``recent`` before the end
+    of the day by which 99% of them had arrived, which a few misdated rows cannot move.
 
     A pattern must be ``min_growth`` times as common as in each earlier population. Its surprise is
     a log likelihood ratio; chance exceeds 12 about once in a million patterns.
     """
 
+    since: datetime | None = None
     recent: timedelta = timedelta(days=60)
     max_traits: int = 2
     min_growth: float = 2.0
     min_surprise: float = 12.0
-    max_groups: int = 20
 
 
 DEFAULT_SEARCH = Search()
@@ -72,8 +76,7 @@ def _best_pattern(counts: DataFrame, sizes: dict[str, int], search: Search) -> R
     commonest_before = F.greatest("normal_share", "known_fraud_share")
     trait_count = sum(present(trait).cast("int") for trait in TRAITS)
     return (
-        counts.groupBy(*TRAITS)
-        .agg(*_population_sums())
+        counts.where(F.col("recent") > 0)
         .withColumns({f"{name}_share": F.col(name) / max(sizes[name], 1) for name in POPULATIONS})
         .where(F.col("recent_share") >= search.min_growth * commonest_before)
         .withColumn("surprise", _surprise(sizes))
@@ -91,16 +94,25 @@ def _matches(pattern: Row) -> Column:
     return all_of(F.col(trait) == value for trait, value in _fixed_traits(pattern).items())
 
 
+def _recent_since(transactions: DataFrame, search: Search) -> Column:
+    if search.since:
+        return local_time(search.since)
+    days = transactions.groupBy(F.to_date("received_at").alias("day")).count()
+    arrived = F.sum("count").over(Window.orderBy("day")) / F.sum("count").over(Window.partitionBy())
+    shares = days.withColumn("arrived", arrived)
+    (last_day,) = shares.where(F.col("arrived") >= 0.99).agg(F.min("day")).first()
+    return midnight(F.date_add(F.lit(last_day), 1)) - search.recent
+
+
 def find_emerging_groups(
     transactions: DataFrame, search: Search = DEFAULT_SEARCH
 ) -> tuple[DataFrame, DataFrame]:
-    """The groups, most surprising first, and their recent transactions with a ``group_id``.
+    """All groups that qualify, most surprising first, and their recent rows with a ``group_id``.
 
-    ``transactions`` are dated and have traits. Recent is counted back from the newest one, which
-    is taken to be no later than its arrival.
+    ``transactions`` are dated and have traits.
     """
-    newest = transactions.agg(F.max(F.least("transaction_date", "received_at"))).scalar()
-    timed = transactions.withColumn("is_recent", F.col("transaction_date") > newest - search.recent)
+    since = _recent_since(transactions, search)
+    timed = transactions.withColumn("is_recent", F.col("transaction_date") >= since)
     is_recent, is_fraud = F.col("is_recent"), holds(F.col("fraud_flag") == 1)
     profiles, sizes = materialize_measured(
         timed.groupBy(*TRAITS).agg(
@@ -112,21 +124,23 @@ def find_emerging_groups(
     )
 
     counts = materialize(_count_patterns(spread(profiles), search.max_traits))
-    negated = profiles.withColumns({name: -F.col(name) for name in POPULATIONS})
-    groups, group_id = [], F.lit(None).cast("int")
-    while sizes["recent"] and len(groups) < search.max_groups:
-        # Subtracting the few rows that are set aside is cheaper than counting the rest again.
-        set_aside = _count_patterns(negated.where(group_id.isNotNull()), search.max_traits)
-        pattern = _best_pattern(counts.unionByName(set_aside), sizes, search)
-        if pattern is None:
-            break
+    profiles, groups = profiles.withColumn("group_id", F.lit(None).cast("int")), []
+    while sizes["recent"] and (pattern := _best_pattern(counts, sizes, search)):
         wording = ", ".join(f"{trait}: {value}" for trait, value in _fixed_traits(pattern).items())
         groups.append({**pattern.asDict(), "group_id": len(groups) + 1, "pattern": wording})
-        group_id = F.coalesce(group_id, F.when(_matches(pattern), len(groups)))
-
-    members = timed.where(is_recent).drop("is_recent").withColumn("group_id", group_id)
+        group_id = F.coalesce("group_id", F.when(_matches(pattern), len(groups)))
+        profiles = materialize(profiles.withColumn("group_id", group_id))
+        # Subtracting the few rows that are set aside is cheaper than counting the rest again.
+        set_aside = profiles.where(F.col("group_id") == len(groups)).withColumns(
+            {name: -F.col(name) for name in POPULATIONS}
+        )
+        changes = counts.unionByName(_count_patterns(set_aside, search.max_traits))
+        counts = materialize(changes.groupBy(*TRAITS).agg(*_population_sums()))
+
+    assigned = materialize(profiles.where(present("group_id")).select(*TRAITS, "group_id"))
+    members = timed.where(is_recent).join(assigned, list(TRAITS))
     spark = transactions.sparkSession
-    return summary_table(spark, groups, _GROUP), members.where(present("group_id"))
+    return summary_table(spark, groups, _GROUP), members.select(*transactions.columns, "group_id")
 
 
 def describe_groups(groups: DataFrame, members: DataFrame) -> DataFrame:

@@ -14,10 +14,13 @@ from riskloom.sources.scratch import materialize_measured
 
 # Hashing fixes the model's size, and gives a value that training never saw a slot as well.
 HASH_SLOTS = 2**14
-MAX_ITERATIONS = 30
+# The fit stops when its loss improves by less than this share.
+TOLERANCE = 1e-4
 
 
-def train_fraud_model(transactions: DataFrame, path: str) -> None:
+def train_fraud_model(
+    transactions: DataFrame, path: str, max_iterations: int = 1000
+) -> classifier.Fit:
     """Learn from the labelled ones of ``transactions``, which have traits, and save the model.
 
     Rows alike in all traits become one weighted example. The fit is the same, but the optimiser's
@@ -30,9 +33,12 @@ def train_fraud_model(transactions: DataFrame, path: str) -> None:
     hasher = FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=HASH_SLOTS)
     # A unit normal prior on the unscaled coefficients pulls rare values towards no effect.
     learner = LogisticRegression(
-        regParam=1 / max(seen["rows"], 1), standardization=False, maxIter=MAX_ITERATIONS
+        regParam=1 / max(seen["rows"], 1),
+        standardization=False,
+        tol=TOLERANCE,
+        maxIter=max_iterations,
     )
-    classifier.train(examples, [hasher], learner, path)
+    return classifier.train(examples, [hasher], learner, path)
 
 
 def score_fraud(transactions: DataFrame, path: str) -> DataFrame:

@@ -59,9 +59,11 @@ def feature_anomalies(
 
 def _with_stretch(amounts: DataFrame) -> DataFrame:
     """Add ``stretch``, which cuts the time of busy customers and is null for all others."""
-    busy = amounts.groupBy("customer_id").count().where(F.col("count") > MAX_UNCUT_HISTORY)
+    # Joining on the id itself would keep a busy customer in one task for the grouping that follows.
+    hashed = amounts.withColumn("customer_hash", F.xxhash64("customer_id"))
+    busy = hashed.groupBy("customer_hash").count().where(F.col("count") > MAX_UNCUT_HISTORY)
     stretch = whole_quotient(epoch_micros("transaction_date"), F.lit(micros(HISTORY_STRETCH)))
-    marked = with_match(amounts, materialize(busy.drop("count")), "busy")
+    marked = with_match(hashed, materialize(busy.drop("count")), "busy")
     return marked.withColumn("stretch", F.when(F.col("busy"), stretch))
 
 

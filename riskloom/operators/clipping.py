@@ -1,98 +1,63 @@
 """Each merchant category's normal amounts: what remains once no z-score anomaly is left.
 
-Rows are first counted per category and amount, and all rounds work on those counts. A category with
-few enough distinct amounts runs all its rounds in one task. A larger one takes a distributed pass
-per round.
+Rows are first counted per category and amount. Each round is then one exact aggregate over those
+counts, and the bounds for the next follow from its one row per category in whole numbers. An amount
+that lies exactly at the threshold is therefore kept, at any size.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_left, bisect_right
 from decimal import Decimal
 from fractions import Fraction
-from itertools import accumulate
+from functools import partial
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import present
-from riskloom.functions.numeric import ratio
 from riskloom.operators.anomalies import ZSCORE_THRESHOLD
 from riskloom.operators.frames import stack
 from riskloom.schemas import MONEY
 from riskloom.sources.scratch import materialize, materialize_measured
 
-MAX_AMOUNTS_PER_TASK = 500_000
-
 _CATEGORY = "merchant_category"
-_KEPT = f"{_CATEGORY} string, rounds int, kept long, low long, high long, mean double, std double"
+# A sum of squared cents can outgrow 38 digits, so cents are summed as two digits in this base.
+_BASE = 10**8
 
 
-def _clip_in_tasks(counts: DataFrame, threshold: float) -> DataFrame:
-    limit_squared = Fraction(str(threshold)) ** 2
+def _exact_sums() -> list[Column]:
+    cents = F.col("cents")
+    low, high = cents % _BASE, F.call_function("div", cents, F.lit(_BASE))
+    terms = (cents, high * high, high * low, low * low)
+    return [F.sum(term.cast("decimal(17,0)") * F.col("count")) for term in terms]
 
-    def clip(category: pd.DataFrame) -> pd.DataFrame:
-        """What is kept is a slice of the sorted amounts, so prefix sums give exact moments."""
-        cents, weights = zip(*sorted(zip(category["cents"].tolist(), category["count"].tolist())))
-        prefixes = [
-            list(accumulate((w * x**power for x, w in zip(cents, weights)), initial=0))
-            for power in range(3)
-        ]
-        start, stop, rounds = 0, len(cents), 0
-        while True:
-            n, summed, squares = (prefix[stop] - prefix[start] for prefix in prefixes)
-            variance = Fraction(n * squares - summed**2, n * max(n - 1, 1))
-            reach = math.isqrt(math.floor(limit_squared * variance * n**2))
-            inside = (
-                bisect_left(cents, Fraction(summed - reach, n), start, stop),
-                bisect_right(cents, Fraction(summed + reach, n), start, stop),
-            )
-            if inside == (start, stop):
-                figures = (n, cents[start], cents[stop - 1], summed / n, math.sqrt(variance))
-                return pd.DataFrame([(category[_CATEGORY].iat[0], rounds, *figures)])
-            (start, stop), rounds = inside, rounds + 1
 
-    return counts.groupBy(_CATEGORY).applyInPandas(clip, _KEPT)
+def _spread(threshold: float, n: int, *sums: Decimal) -> tuple[int, int, float, float]:
+    """The lowest and highest cents within ``threshold`` deviations, the mean and the deviation."""
+    summed, highs, mixed, lows = map(int, sums)
+    squares = (highs * _BASE + 2 * mixed) * _BASE + lows
+    variance = Fraction(n * squares - summed**2, n * max(n - 1, 1))
+    reach = math.isqrt(math.floor(Fraction(str(threshold)) ** 2 * variance * n**2))
+    return -((reach - summed) // n), (summed + reach) // n, summed / n, math.sqrt(variance)
 
 
-def _describe_kept(kept: DataFrame) -> DataFrame:
-    cents, weight = F.col("cents"), F.col("count")
-    exact_mean = ratio(F.sum(cents.cast("decimal(15,0)") * weight), F.sum(weight))
-    means = materialize(kept.groupBy(_CATEGORY).agg(exact_mean.alias("mean")))
-    scatter = F.sum((cents - F.col("mean")) ** 2 * weight)
+def _describe(kept: DataFrame, threshold: float) -> DataFrame:
+    result = "floor long, ceiling long, mean double, std double"
+    spread = F.udf(partial(_spread, threshold), result, useArrow=True)
     return (
-        kept.join(means, _CATEGORY)
-        .groupBy(_CATEGORY, "mean")
+        kept.groupBy(_CATEGORY)
         .agg(
-            F.sum(weight).alias("kept"),
-            F.min(cents).alias("low"),
-            F.max(cents).alias("high"),
-            F.sqrt(scatter / F.greatest(F.sum(weight) - 1, F.lit(1))).alias("std"),
+            F.sum("count").alias("kept"),
+            F.min("cents").alias("low"),
+            F.max("cents").alias("high"),
+            spread(F.sum("count"), *_exact_sums()).alias("spread"),
         )
+        .select(_CATEGORY, "kept", "low", "high", "spread.*")
     )
 
 
-def _clip_in_passes(counts: DataFrame, threshold: float) -> DataFrame:
-    floor = F.greatest("low", F.col("mean") - threshold * F.col("std"))
-    ceiling = F.least("high", F.col("mean") + threshold * F.col("std"))
-    removes = (F.col("low") < floor) | (F.col("high") > ceiling)
-    kept, settled = counts, []
-    while True:
-        figures, seen = materialize_measured(_describe_kept(kept), unsettled=F.count_if(removes))
-        settled.append(figures.where(~removes).withColumn("rounds", F.lit(len(settled))))
-        if not seen["unsettled"]:
-            return stack(settled)
-        bounded = counts.join(figures.where(removes), _CATEGORY)
-        kept = bounded.where(F.col("cents").between(floor, ceiling)).select(*counts.columns)
-
-
-def clip_amounts(
-    transactions: DataFrame,
-    threshold: float = ZSCORE_THRESHOLD,
-    max_amounts_per_task: int = MAX_AMOUNTS_PER_TASK,
-) -> DataFrame:
+def clip_amounts(transactions: DataFrame, threshold: float = ZSCORE_THRESHOLD) -> DataFrame:
     """Per category: how many rounds removed anomalies, and figures of the amounts that remain."""
     if threshold < 1:
         raise ValueError("a threshold below 1 could remove every amount")
@@ -102,19 +67,18 @@ def clip_amounts(
         .count()
         .select(_CATEGORY, (F.col("amount") * 100).cast("long").alias("cents"), "count")
     )
-    is_large = F.col("amounts") > max_amounts_per_task
-    sizes, seen = materialize_measured(
-        counts.groupBy(_CATEGORY).agg(F.count("*").alias("amounts"), F.sum("count").alias("rows")),
-        large=F.count_if(is_large),
-    )
-    large = sizes.where(is_large)
-    clipped = _clip_in_tasks(counts.join(large, _CATEGORY, "left_anti"), threshold)
-    if seen["large"]:
-        in_passes = _clip_in_passes(counts.join(large, _CATEGORY, "left_semi"), threshold)
-        clipped = clipped.unionByName(in_passes)
-
-    cent = F.lit(Decimal("0.01"))
-    return clipped.join(sizes, _CATEGORY).select(
+    removes = (F.col("low") < F.col("floor")) | (F.col("high") > F.col("ceiling"))
+    stays = F.col("cents").between(F.greatest("low", "floor"), F.least("high", "ceiling"))
+    kept, passes = counts, []
+    while True:
+        figures, seen = materialize_measured(_describe(kept, threshold), open=F.count_if(removes))
+        passes.append(figures.withColumn("rounds", F.lit(len(passes))))
+        if not seen["open"]:
+            break
+        kept = counts.join(figures.where(removes), _CATEGORY).where(stays).select(*counts.columns)
+
+    sizes, cent = passes[0].select(_CATEGORY, F.col("kept").alias("rows")), F.lit(Decimal("0.01"))
+    return stack(passes).where(~removes).join(sizes, _CATEGORY).select(
         _CATEGORY,
         "rounds",
         F.col("kept").alias("kept_count"),

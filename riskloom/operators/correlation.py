@@ -2,33 +2,82 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import present
 from riskloom.functions.numeric import numeric, whole_quotient
 
+_SIDE = "struct<centre: double, sum: double, squares: double, low: double, high: double>"
+_MOMENTS = f"i long, j long, n long, products double, x {_SIDE}, y {_SIDE}"
 
-def correlation_matrix(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per ordered pair of ``features``, with ``pair_count`` and ``corr``.
 
-    ``corr`` is null where a feature is constant over the pair's rows. One scan computes a triangle
-    of the matrix and shuffles only its moments; the other triangle is its mirror.
+def _pair_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per pair of columns: sums over the task's rows in which both are present.
+
+    Sums are taken about a centre near each column's values, so a tiny spread around a huge mean is
+    not lost. Entry [i, j] of a matrix describes column i over the rows that have column j.
     """
-    values = F.array(*(numeric(rows, name).cast("double") for name in features))
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    corr = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
+    centre, sums, low, high = np.nan, 0.0, np.nan, np.nan
+    for batch in batches:
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        known = ~np.isnan(values)
+        if np.isnan(centre).any():
+            medians = [np.median(v[has]) if has.any() else np.nan for v, has in zip(values, known)]
+            centre = np.where(np.isnan(centre), medians, centre)
+        offsets, weights = np.where(known, values - centre[:, None], 0.0), known.astype(float)
+        by_pair = [factor @ weights.T for factor in (weights, offsets, offsets * offsets)]
+        sums = sums + np.array([*by_pair, offsets @ offsets.T])
+        shared = [values if has.all() else values.compress(has, axis=1) for has in known]
+        low = np.fmin(low, np.transpose([np.fmin.reduce(v, 1, initial=np.nan) for v in shared]))
+        high = np.fmax(high, np.transpose([np.fmax.reduce(v, 1, initial=np.nan) for v in shared]))
+    if np.ndim(sums):
+        counts, totals, squares, products = sums
+        i, j = np.nonzero(np.triu(counts))
+
+        def side(own: np.ndarray, other: np.ndarray) -> pa.Array:
+            figures = [centre[own], *(table[own, other] for table in (totals, squares, low, high))]
+            return pa.StructArray.from_arrays(figures, ["centre", "sum", "squares", "low", "high"])
+
+        pairs = {"i": i, "j": j, "n": counts[i, j].astype(np.int64), "products": products[i, j]}
+        yield pa.record_batch({**pairs, "x": side(i, j), "y": side(j, i)})
+
+
+def _merge_moments(moments: DataFrame) -> DataFrame:
+    """Per pair: ``rows`` and ``corr``, from the scatter within the tasks and between their means."""
+    pair, n = Window.partitionBy("i", "j"), F.col("n")
+    for side in "xy":
+        centre, mean = F.col(f"{side}.centre"), F.col(f"{side}_mean")
+        own_mean = centre - F.min(centre).over(pair) + F.col(f"{side}.sum") / n
+        moments = moments.withColumn(f"{side}_mean", own_mean).withColumn(
+            f"{side}_apart", mean - F.sum(mean * n).over(pair) / F.sum(n).over(pair)
+        )
+
+    def scatter(a: str, b: str, products: str) -> Column:
+        within = F.col(products) - F.col(f"{a}.sum") * F.col(f"{b}.sum") / n
+        return F.sum(within + n * F.col(f"{a}_apart") * F.col(f"{b}_apart"))
+
+    spread = F.sqrt(scatter("x", "x", "x.squares") * scatter("y", "y", "y.squares"))
+    corr = F.try_divide(scatter("x", "y", "products"), spread)
     in_range = F.when(F.col("i") == F.col("j"), 1.0).when(F.abs(corr) > 1, F.signum(corr))
-    triangle = (
-        rows.select(values.alias("values"), F.posexplode(values).alias("i", "x"))
-        .select("i", "x", F.posexplode("values").alias("j", "y"))
-        .where((F.col("i") <= F.col("j")) & present("x", "y"))
-        .groupBy("i", "j")
-        .agg(F.count("*").alias("rows"), F.when(varies, in_range.otherwise(corr)).alias("corr"))
+    varies = (F.min("x.low") < F.max("x.high")) & (F.min("y.low") < F.max("y.high"))
+    return moments.groupBy("i", "j").agg(
+        F.sum(n).alias("rows"), F.when(varies, in_range.otherwise(corr)).alias("corr")
     )
 
+
+def correlation_matrix(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per ordered pair of ``features``, with ``pair_count`` and ``corr``.
+
+    ``corr`` is null where a feature is constant over the pair's rows. In one scan each task sums a
+    triangle of moments by matrix products, and only those are shuffled; the rest is its mirror.
+    """
+    values = (numeric(rows, name).cast("double").alias(str(i)) for i, name in enumerate(features))
+    triangle = _merge_moments(rows.select(*values).mapInArrow(_pair_moments, _MOMENTS))
+
     size, names = len(features), F.lit(list(features))
     a, b = whole_quotient(F.col("id"), F.lit(size)).cast("int"), (F.col("id") % size).cast("int")
     grid = rows.sparkSession.range(size * size, numPartitions=1)

@@ -1,5 +1,6 @@
 import statistics
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
@@ -10,7 +11,6 @@ from riskloom.operators.anomalies import (
 )
 from riskloom.operators.clipping import clip_amounts
 from riskloom.plans import anomalies as plans
-from riskloom.sources.tables import read_transactions
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, column_of, frame_of, payment, payments
 
@@ -77,6 +77,12 @@ def test_clipping_equals_repeated_filtering(spark, folder):
     assert_rows(plans.iterative_amount_anomalies(spark, folder), clipped_by_hand(folder))
 
 
-def test_categories_too_large_for_a_task_are_clipped_alike(spark, odd_dir):
-    clipped = clip_amounts(read_transactions(spark, odd_dir), max_amounts_per_task=120)
-    assert_rows(clipped, clipped_by_hand(odd_dir))
+@pytest.mark.parametrize("centre", ["0", "9999999999999.00", "-9999999999999.00"])
+def test_amounts_exactly_at_the_threshold_are_kept(spark, centre):
+    def category(name, reach):
+        amounts = [Decimal(centre) + Decimal(step) for step in ("-0.31", reach, *"0" * 17)]
+        return [payment(1, amount=amount, merchant_category=name) for amount in amounts]
+
+    clipped = clip_amounts(payments(spark, category("at", "0.31") + category("beyond", "0.32")))
+    figures = clipped.select("merchant_category", "rounds", "kept_count", "kept_std")
+    assert_rows(figures, [("at", 0, 19, 0.31 / 3), ("beyond", 2, 17, 0.0)])

@@ -42,3 +42,10 @@ def test_a_constant_has_no_correlation_however_it_is_partitioned(spark):
     rows = spark.range(1000, numPartitions=7).selectExpr("id", "0.1D AS constant")
     matrix = correlation_matrix(rows, ["id", "constant"]).where("corr IS NOT NULL")
     assert rows_of(matrix) == [("id", "id", 1000, 1.0)]
+
+
+def test_a_tiny_spread_around_a_huge_mean_correlates_exactly(spark):
+    offsets = spark.range(50_000, numPartitions=3).selectExpr("id % 7 AS a", "id % 7 + id % 3 AS b")
+    shifted = offsets.selectExpr("1e12 + a / 64 AS a", "b / 64 - 1e12 AS b")
+    pair = correlation_matrix(shifted, ["a", "b"]).where("feature_a < feature_b")
+    assert_rows(pair, [("a", "b", 50_000, float(offsets.toPandas().corr().iat[0, 1]))])

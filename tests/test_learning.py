@@ -5,13 +5,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskloom.learning.behaviour import with_traits
+from riskloom.learning.emerging import Search, find_emerging_groups
+from riskloom.learning.fraud_model import train_fraud_model
 from riskloom.learning.segments import FEATURES
 from riskloom.operators.credit import RISK_FACTORS
 from riskloom.plans import learning
 from riskloom.plans.sql_parts import CURRENT_TRANSACTIONS
 from tests import brute_force
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import assert_matches_sql, data_dir, payment
+from tests.support import assert_matches_sql, data_dir, payment, payments
 
 SCORED_ROWS = {
     learning.fraud_classifier: f"""
@@ -65,8 +68,15 @@ def test_held_out_accuracy_and_its_report(spark, tmp_path, query, scale, least_a
     assert auc >= least_auc
     assert log_loss(labels, probabilities) < log_loss(labels, labels.mean())
     report = spark.read.json(str(tmp_path / "quality")).first()
-    assert report.auc == pytest.approx(auc, abs=1e-3)
+    assert report.auc == pytest.approx(auc)
     assert report.log_loss == pytest.approx(log_loss(labels, probabilities))
+    assert spark.read.json(str(tmp_path / "model" / "fit.json")).first().converged
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, tmp_path):
+    rows = [payment(n, amount=n, location=str(n % 5), fraud_flag=int(n % 7 < 2)) for n in range(90)]
+    fit = train_fraud_model(with_traits(payments(spark, rows)), f"{tmp_path}/m", max_iterations=1)
+    assert (fit.iterations, fit.converged) == (1, False)
 
 
 @classifiers
@@ -153,6 +163,7 @@ def test_only_behaviour_unlike_normal_traffic_and_known_fraud_emerges(spark, tmp
         *traffic("known", 50, (0, 100), ["gambling"], ["Town"], 1),
         *traffic("known-rising", 150, (150, 180), ["gambling"], ["Town"], None),
         *traffic("novel", 80, (150, 180), ["fuel"], ["Port"], None),
+        payment("misdated", "2030-01-01"),
     ]
     source = write_tables(tmp_path / "data", {"transaction_data": rows})
     groups = learning.emerging_fraud_types(spark, source, str(tmp_path / "out")).collect()
@@ -161,5 +172,14 @@ def test_only_behaviour_unlike_normal_traffic_and_known_fraud_emerges(spark, tmp
     assert set(members["transaction_id"]) == {f"novel-{n}" for n in range(80)}
 
 
+def test_every_qualifying_group_is_reported(spark):
+    rows = [payment(n, "2024-01-01", location="Town") for n in range(3000)]
+    rows += [payment(n, "2024-06-01", location=f"Port {n % 25}") for n in range(500)]
+    described = with_traits(payments(spark, rows))
+    groups, members = find_emerging_groups(described, Search(datetime(2024, 6, 1), max_traits=1))
+    assert {row.pattern for row in groups.collect()} == {f"place: Port {n}" for n in range(25)}
+    assert members.count() == 500
+
+
 def test_nothing_emerges_from_nothing(spark, empty_dir, tmp_path):
     assert learning.emerging_fraud_types(spark, empty_dir, str(tmp_path)).isEmpty()
