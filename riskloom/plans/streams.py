@@ -20,10 +20,12 @@ from riskloom.streaming.ingest import FileIngest, TransactionUpsert
 from riskloom.streaming.job import StreamJob
 from riskloom.streaming.monitors import FalsePositiveMonitor, MerchantRisk
 from riskloom.streaming.replay import replay
+from riskloom.streaming.scoring import FraudScoring
 from riskloom.streaming.velocity import VelocityAlerts, VelocityMetrics
 
 CATEGORIES_KNOWN_UNTIL = datetime(2024, 6, 1)
 LIMITS_LEARNED_UNTIL = datetime(2024, 4, 1)
+MODEL_TRAINED_UNTIL = datetime(2024, 5, 1)
 
 
 def _replay_as_received(job: StreamJob, transactions: DataFrame) -> DataFrame:
@@ -186,6 +188,20 @@ QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at) = 1
 """
 
 
+def stream_fraud_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trained_until: datetime = MODEL_TRAINED_UNTIL,
+) -> DataFrame:
+    """From May 2024, score each transaction on arrival with a model of the earlier ones."""
+    job = FraudScoring(spark, output_folder(spark, output_dir, "fraud-scoring"))
+    transactions = read_transactions(spark, data_dir)
+    is_history = F.col("received_at") < local_time(trained_until)
+    job.learn(transactions.where(is_history))
+    return _replay_as_received(job, transactions.where(~is_history))
+
+
 def stream_merchant_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

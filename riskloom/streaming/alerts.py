@@ -33,7 +33,7 @@ class NewCategoryAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.known = self.table("known_pairs")
+        self.known = self.table("known_pairs", *_PAIR)
         self.alerts = self.table("alerts", *_PAIR)
 
     def learn(self, history: DataFrame) -> None:
@@ -45,13 +45,33 @@ class NewCategoryAlerts(StreamJob):
         return usable.select(*_PAIR, "transaction_id", "received_at", "amount")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = first_by_key(batch, _PAIR, _ARRIVAL)
-        _keep_earliest(self.alerts, firsts.join(self.known.read(), list(_PAIR), "left_anti"))
+        with self.known.compare(first_by_key(batch, _PAIR, _ARRIVAL), _PAIR) as compared:
+            _keep_earliest(self.alerts, compared.where(is_new()).drop("stored"))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
+def segment_limits(history: DataFrame, segments: DataFrame, deviations: float) -> DataFrame:
+    """Each segment's ``threshold``, that many standard ``deviations`` above its mean amount."""
+    threshold = (mean("amount") + deviations * sample_std("amount")).alias("threshold")
+    return history.join(segments, "customer_id").groupBy("risk_segment").agg(threshold)
+
+
+def above_segment_limit(rows: DataFrame, segments: DataFrame, limits: DataFrame) -> DataFrame:
+    """The transactions above the ``threshold`` of their customer's segment."""
+    # Few amounts pass even the lowest limit, and only those need their customer looked up.
+    lowest = limits.agg(F.min("threshold")).scalar()
+    alert = ("transaction_id", "customer_id", "risk_segment", "received_at", "amount", "threshold")
+    return (
+        rows.where(F.col("amount") > lowest)
+        .join(segments, "customer_id")
+        .join(limits, "risk_segment")
+        .where(F.col("amount") > F.col("threshold"))
+        .select(*alert)
+    )
+
+
 class SegmentAmountAlerts(StreamJob):
     """Alerts once on each transaction above its customer segment's limit. Call ``learn`` first."""
 
@@ -70,32 +90,14 @@ class SegmentAmountAlerts(StreamJob):
         """
         known = unambiguous(profiles, "customer_id").where(present("risk_segment"))
         self.segments.replace(known.select("customer_id", "risk_segment"))
-        threshold = (mean("amount") + deviations * sample_std("amount")).alias("threshold")
-        segmented = history.join(self.segments.read(), "customer_id")
-        self.thresholds.replace(segmented.groupBy("risk_segment").agg(threshold))
+        self.thresholds.replace(segment_limits(history, self.segments.read(), deviations))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         needed = ("transaction_id", "customer_id", "received_at", "amount")
         return feed.where(present(*needed)).select(*needed)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        thresholds = self.thresholds.read()
-        # Few amounts pass even the lowest limit, and only those need their customer looked up.
-        lowest = thresholds.agg(F.min("threshold")).scalar()
-        alerting = (
-            batch.where(F.col("amount") > lowest)
-            .join(self.segments.read(), "customer_id")
-            .join(thresholds, "risk_segment")
-            .where(F.col("amount") > F.col("threshold"))
-            .select(
-                "transaction_id",
-                "customer_id",
-                "risk_segment",
-                "received_at",
-                "amount",
-                "threshold",
-            )
-        )
+        alerting = above_segment_limit(batch, self.segments.read(), self.thresholds.read())
         _keep_earliest(self.alerts, first_by_key(alerting, ["transaction_id"], ["received_at"]))
 
     def result(self) -> DataFrame:

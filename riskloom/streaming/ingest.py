@@ -75,10 +75,11 @@ class TransactionUpsert(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.current = CurrentTransactions(spark, folder)
+        self.tables += [self.current.table, self.current.quarantine]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_pending(self.current.table, batch_id):
-            self.current.merge(batch, batch_id=batch_id)
+            self.current.apply(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.current.read()

@@ -20,10 +20,13 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Set this on an endless job that nobody reads meanwhile, to ``expire`` after every batch.
+    expire_each_batch = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self.checkpoints = f"{folder}/checkpoints"
+        self.tables: list[VersionedTable] = []
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming transformations that come before ``apply``."""
@@ -40,7 +43,12 @@ class StreamJob(ABC):
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries, by the name of their checkpoint."""
         writer = self.prepare(feed).writeStream.outputMode(self.output_mode)
-        return {"main": writer.foreachBatch(self.apply)}
+        return {"main": writer.foreachBatch(self._run_batch)}
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
+        if self.expire_each_batch:
+            self.expire()
 
     def start(self, feed: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start on a streaming DataFrame; ``trigger`` is as for ``DataStreamWriter.trigger``."""
@@ -62,7 +70,12 @@ class StreamJob(ABC):
                 query.stop()
 
     def table(self, name: str, *key: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", key)
+        self.tables.append(VersionedTable(self.spark, f"{self.folder}/{name}", key))
+        return self.tables[-1]
+
+    def expire(self) -> list[str]:
+        """Between batches: free this run's superseded folders, and return those of earlier runs."""
+        return [folder for table in self.tables for folder in table.expire()]
 
 
 def is_pending(table: VersionedTable, batch_id: int) -> bool:

@@ -12,10 +12,17 @@ from riskloom.functions.columns import holds, present
 from riskloom.functions.times import EPOCH, epoch_micros, from_epoch_micros, micros
 from riskloom.jobs.merges import HourlyVelocity
 from riskloom.operators.velocity import HOUR, VELOCITY_LIMIT
+from riskloom.sources.batch_log import BatchLog
+from riskloom.sources.scratch import cached, staged
+from riskloom.sources.versioned import is_new
 from riskloom.streaming.job import StreamJob, is_pending
 
 # A watermark starts at instant 0 and drops what is not later, so instants count from before year 1.
 _ORIGIN = micros(datetime.min - EPOCH - HOUR)
+_ALERT = (
+    "customer_id string, window_start timestamp_ntz, txn_count bigint, first_at timestamp_ntz, "
+    "last_at timestamp_ntz"
+)
 
 
 def _to_instant(time: str) -> Column:
@@ -47,9 +54,10 @@ class VelocityMetrics(StreamJob):
 class VelocityAlerts(StreamJob):
     """Alerts on ``limit`` or more transactions in an hour that starts at any quarter hour.
 
-    An alert is stored as soon as the limit is reached, and that one row is kept current until its
-    window closes. Rows dated further than ``tolerance`` from their arrival go to the folder
-    ``stale`` instead. The feed must come in order of ``received_at``.
+    An alert is appended to the log ``alerts`` once, by the batch that reaches the limit. The table
+    ``windows`` keeps its figures current until the hour closes. Rows dated further than
+    ``tolerance`` from their arrival go to the folder ``stale`` instead. The feed must come in order
+    of ``received_at``.
     """
 
     output_mode = "update"
@@ -63,7 +71,8 @@ class VelocityAlerts(StreamJob):
     ):
         super().__init__(spark, folder)
         self.limit, self.tolerance = limit, tolerance
-        self.alerts = self.table("alerts", "window_start", "customer_id")
+        self.alerts = BatchLog(spark, f"{folder}/alerts", _ALERT)
+        self.windows = self.table("windows", "day", "window_start", "customer_id")
 
     def _is_timely(self) -> Column:
         return holds(F.abs(F.col("received_at") - F.col("transaction_date")) <= self.tolerance)
@@ -89,11 +98,18 @@ class VelocityAlerts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.upsert(batch, batch_id=batch_id)
+        # Staging runs the whole batch, as Spark requires of a stateful one even if it is skipped.
+        with staged(batch.withColumn("day", F.to_date("window_start"))) as changed:
+            if not is_pending(self.windows, batch_id) or (self.windows.exists and changed.isEmpty()):
+                return
+            with self.windows.compare(changed) as compared, cached(compared.where(is_new())) as new:
+                if not new.isEmpty():
+                    self.alerts.append(new, batch_id)
+            self.windows.upsert(changed, batch_id=batch_id)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         stale = feed.where(~self._is_timely()).writeStream.format("parquet")
         return {**super().writers(feed), "stale": stale.option("path", f"{self.folder}/stale")}
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.windows.read().drop("day")

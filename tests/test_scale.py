@@ -7,16 +7,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.catalog import named_queries
-from riskloom.operators.constraints import foreign_key_violations, screen_history, with_broken_rules
+from riskloom.jobs.erasure import without_customers
+from riskloom.operators.anomalies import customer_amount_anomalies
+from riskloom.operators.constraints import (
+    foreign_key_violations,
+    refused_records,
+    screen_history,
+    with_broken_rules,
+)
 from riskloom.operators.credit import with_customer_columns
-from riskloom.operators.frames import spread, with_running_totals
+from riskloom.operators.frames import as_lookup, spread, with_running_totals
 from riskloom.operators.keys import last_received
 from riskloom.operators.records import split_records, typed_records
 from riskloom.schemas import PROFILES, TRANSACTIONS
 from riskloom.session import session_settings
+from riskloom.sources import pruning
 from riskloom.sources.tables import read_table, read_transactions
 from riskloom.sources.versioned import VersionedTable
-from tests.support import assert_rows, frame_of
+from riskloom.streaming.alerts import NewCategoryAlerts, above_segment_limit, segment_limits
+from riskloom.streaming.ingest import FileIngest, TransactionUpsert
+from riskloom.streaming.monitors import MerchantRisk
+from tests.support import assert_rows, frame_of, rows_scanned
 
 # Makes a few thousand rows behave like a table too large to broadcast.
 LARGE_DATA = {
@@ -52,6 +63,21 @@ def skewed(spark):
     return rows.to(TRANSACTIONS.schema), profiles
 
 
+def as_records(rows):
+    return rows.withColumns({"record_id": F.xxhash64("transaction_id"), "conforms": F.lit(True)})
+
+
+def as_feed(rows):
+    number = F.pmod(F.xxhash64("transaction_id"), 10**7)
+    time = F.timestamp_seconds(number).cast("timestamp_ntz")
+    values = {"amount": number.cast("decimal(15,2)"), "merchant_category": F.lit("fuel")}
+    return rows.withColumns({**values, "transaction_date": time, "received_at": time})
+
+
+def as_segments(profiles):
+    return profiles.withColumnRenamed("city", "risk_segment")
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, odd_dir, final_plan):
     queries = named_queries()
     high_value = final_plan(queries["high_value_transactions"](spark, odd_dir))
@@ -92,14 +118,79 @@ def test_copies_of_a_transaction_are_dropped_before_the_shuffle(spark, odd_dir,
         lambda rows, profiles: foreign_key_violations({PROFILES: profiles, TRANSACTIONS: rows}),
         lambda rows, profiles: screen_history(rows, TRANSACTIONS, profiles),
         lambda rows, profiles: with_broken_rules(rows, TRANSACTIONS, profiles),
+        lambda rows, profiles: refused_records(as_records(rows), TRANSACTIONS, rows, profiles),
+        without_customers,
+        lambda rows, profiles: pruning.matching_keys(rows, profiles, ["customer_id"]),
+        lambda rows, profiles: segment_limits(as_feed(rows), as_segments(profiles), 3),
+        lambda rows, profiles: above_segment_limit(
+            as_feed(rows),
+            as_segments(profiles),
+            profiles.selectExpr("city AS risk_segment", "0D AS threshold").distinct(),
+        ),
+    ],
+    ids=[
+        "customer columns",
+        "foreign keys",
+        "history load",
+        "strict load",
+        "delivery load",
+        "erasure",
+        "lookup",
+        "segment limits",
+        "segment alerts",
     ],
-    ids=["customer columns", "foreign keys", "history load", "strict load"],
 )
 def test_a_hot_customer_is_split_in_joins(spark, skewed, final_plan, join):
     with session_settings(spark, LARGE_DATA):
         assert "skew=true" in final_plan(join(*skewed))
 
 
+def test_a_hot_customer_is_split_when_their_history_is_cut(spark, skewed, final_plan, monkeypatch):
+    monkeypatch.setattr("riskloom.operators.anomalies.MAX_UNCUT_HISTORY", 1000)
+    monkeypatch.setattr("riskloom.operators.anomalies.materialize", as_lookup)
+    with session_settings(spark, LARGE_DATA):
+        anomalies = customer_amount_anomalies(as_feed(skewed[0]), threshold=1)
+        assert re.search(r"skew=true\) \[customer_hash#", final_plan(anomalies))
+
+
+@pytest.mark.parametrize("job_type", [FileIngest, TransactionUpsert, MerchantRisk, NewCategoryAlerts])
+def test_a_batch_reads_no_more_from_a_tenfold_table(spark, tmp_path, monkeypatch, job_type):
+    def feed(count):
+        ids = spark.range(count).selectExpr("md5(string(id)) AS transaction_id", "id AS record_id")
+        if job_type is FileIngest:
+            file = {"dataset": TRANSACTIONS.name, "file_name": "f", "header_line": "transaction_id"}
+            return ids.toDF("csv_line", "record_id").withColumns({k: F.lit(file[k]) for k in file})
+        return as_feed(ids.withColumn("customer_id", ids.transaction_id).to(TRANSACTIONS.schema))
+
+    matching, scanned = VersionedTable.matching, []
+
+    def measured(table, wanted):
+        scanned.append(rows_scanned(matching(table, wanted)))
+        return matching(table, wanted)
+
+    monkeypatch.setattr(VersionedTable, "matching", measured)
+    for stored in 10_000, 100_000:
+        job = job_type(spark, f"{tmp_path}/{stored}")
+        if job_type is NewCategoryAlerts:
+            job.learn(feed(stored))
+        else:
+            job.apply(job.prepare(feed(stored)), 0)
+        job.apply(job.prepare(feed(10)), 1)
+    small, large = scanned
+    assert large <= 1.5 * small and large <= 3000
+
+
+def test_ranges_cover_any_number_of_keys_and_skip_the_wide_gaps(spark, monkeypatch):
+    monkeypatch.setattr(pruning, "MAX_COLLECTED", 500)
+    monkeypatch.setattr(pruning, "MAX_RANGES", 3)
+    keys = [-7000, *range(1000), 5000, 5001, None]
+    ranges = pruning.covering_ranges(frame_of(spark, "key long", keys), "key")
+    assert len(ranges) == 3
+    assert all(any(low <= key <= high for low, high in ranges) for key in keys[:-1])
+    few = pruning.covering_ranges(frame_of(spark, "key long", keys[:50] + keys[-3:]), "key")
+    assert few == [(-7000, -7000), (0, 48), (5000, 5001)]
+
+
 def test_filtering_typed_records_does_not_parse_them_again(spark, odd_dir, final_plan):
     landing = read_table(spark, odd_dir, "landing_records")
     typed = typed_records(split_records(landing), TRANSACTIONS)

@@ -18,19 +18,16 @@ from riskloom.streaming.job import StreamJob
 from riskloom.streaming.monitors import MerchantRisk
 from riskloom.streaming.replay import replay
 from riskloom.streaming.velocity import VelocityAlerts, VelocityMetrics
-from tests.support import assert_matches_sql, assert_rows, column_of, payment, payments
+from tests.support import assert_matches_sql, assert_rows, column_of, deliver, payment, payments
 
-STREAMS = {name: query for name, query in named_queries().items() if name.startswith("stream_")}
+STREAMS = {
+    name: query
+    for name, query in named_queries().items()
+    if name.startswith("stream_") and statement_of(query)
+}
 NEED_ARRIVAL_ORDER = {"stream_file_ingest", "stream_velocity_alerts"}
 
 
-def deliver(job, rows):
-    """Let ``rows`` land, and have the job catch up."""
-    landing, arrived = f"{job.folder}/landing", payments(job.spark, rows)
-    arrived.write.mode("append").parquet(landing)
-    job.catch_up(job.spark.readStream.schema(arrived.schema).parquet(landing))
-
-
 @pytest.mark.parametrize("name", sorted(STREAMS.keys() - NEED_ARRIVAL_ORDER))
 def test_arrival_order_does_not_matter(spark, odd_dir, tmp_path, monkeypatch, name):
     def replay_shuffled(job, history, _arrival):
@@ -120,6 +117,17 @@ def test_a_batch_publishes_only_the_hours_it_changed(spark, tmp_path):
     assert column_of(job.hours.table.last_written(), "amount_sum") == [5]
 
 
+def test_an_alert_is_written_once_while_its_figures_grow(spark, tmp_path):
+    for minutes in range(5), [5], [6]:
+        job = VelocityAlerts(spark, str(tmp_path))
+        job.expire_each_batch = True
+        deliver(job, [payment(minute, f"2024-01-01 10:0{minute}") for minute in minutes])
+        assert column_of(job.alerts.last_written(), "txn_count") == [5] * 4
+    files = spark.read.parquet(f"{tmp_path}/alerts", recursiveFileLookup=True)
+    assert column_of(files, "txn_count") == [5] * 4
+    assert column_of(job.result(), "txn_count") == [7] * 4
+
+
 def test_stale_and_undated_rows_go_to_the_side_output(spark, odd_dir, tmp_path):
     job = VelocityAlerts(spark, str(tmp_path))
     replay(job, read_transactions(spark, odd_dir), epoch_micros("received_at"))
