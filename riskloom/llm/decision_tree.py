@@ -20,27 +20,34 @@ class Split:
 Tree = Split | bool
 
 
-def _impurity(positives: int, rows: int) -> float:
+def _impurity(positives: np.ndarray, rows: np.ndarray | int) -> np.ndarray:
     return positives * (rows - positives) / rows
 
 
-def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int) -> Tree:
-    """Split by the lowest Gini impurity; ties go to the earlier feature and the lower threshold."""
-    best = None
-    if max_depth and 0 < labels.sum() < len(labels):
-        for feature, column in enumerate(features.T):
-            order = np.argsort(column)
-            values, seen = column[order], np.cumsum(labels[order])
-            for cut in np.flatnonzero(np.diff(values)):
-                low = _impurity(seen[cut], cut + 1)
-                high = _impurity(seen[-1] - seen[cut], len(labels) - cut - 1)
-                candidate = (low + high, feature, float(values[cut] + values[cut + 1]) / 2)
-                best = min(best or candidate, candidate)
-    if best is None:
+def _best_split(features: np.ndarray, labels: np.ndarray) -> tuple[float, int, float]:
+    """The lowest Gini impurity, its feature and its threshold; ties go to the earlier feature."""
+    best = (np.inf, 0, 0.0)
+    for feature, column in enumerate(features.T):
+        order = np.argsort(column)
+        values, seen = column[order], np.cumsum(labels[order])
+        if len(cuts := np.flatnonzero(np.diff(values))):
+            low = _impurity(seen[cuts], cuts + 1)
+            both = low + _impurity(seen[-1] - seen[cuts], len(labels) - cuts - 1)
+            cut = cuts[both.argmin()]
+            best = min(best, (both.min(), feature, float(values[cut] + values[cut + 1]) / 2))
+    return best
+
+
+def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_gain: float) -> Tree:
+    """Split for as long as the impurity, counted in rows, falls by at least ``min_gain``."""
+    impurity, feature, threshold = _best_split(features, labels)
+    if not max_depth or _impurity(labels.sum(), len(labels)) - impurity < min_gain:
         return bool(2 * labels.sum() > len(labels))
-    _, feature, threshold = best
     is_low = features[:, feature] <= threshold
-    low, high = (grow_tree(features[s], labels[s], max_depth - 1) for s in (is_low, ~is_low))
+    low, high = (
+        grow_tree(features[side], labels[side], max_depth - 1, min_gain)
+        for side in (is_low, ~is_low)
+    )
     return low if low == high else Split(feature, threshold, low, high)
 
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 # Elements by their part in the flow of text.
@@ -19,15 +20,17 @@ RAW_TEXT_TAGS = "iframe noembed noframes noscript script style textarea title".s
 UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = frozenset("p blockquote pre li dd dt".split())
+# Blocks inside these belong to the same flow of text as the blocks around them.
+IN_FLOW_TAGS = frozenset("blockquote dd dl figure li ol table tbody tfoot thead tr ul".split())
 
 # Elements, roles and parts of class names or ids by which pages mark their furniture and content.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner bio breadcrumb breadcrumbs "
+    "byline comment comments complementary consent contentinfo cookie cookies copyright dialog "
+    "discussion foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination popup promo related replies reply search share sharing side sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 
@@ -51,13 +54,17 @@ _WRAPPER, _UNREAD = "wrapper", "unread"
 
 
 class Block(NamedTuple):
-    """A stretch of text between block-level tags; ``region`` is what its ancestors mark it as."""
+    """A stretch of text between block-level tags.
+
+    ``region`` is what its ancestors mark it as, and ``flow`` numbers the element that holds it.
+    """
 
     text: str
     words: int
     link_words: int
     tag: str
     region: str
+    flow: int
 
 
 class _Element(NamedTuple):
@@ -65,6 +72,13 @@ class _Element(NamedTuple):
     block_tag: str
     region: str
     in_link: bool
+    flow: int
+    inner_flow: int
+
+
+def _name_parts(attributes: dict[str, str]) -> set[str]:
+    labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    return {part.lower() for part in _NAME_PART.findall(_QUALIFIER.sub("", labels))}
 
 
 def _region(tag: str, attributes: dict[str, str], outer: str) -> str:
@@ -75,8 +89,7 @@ def _region(tag: str, attributes: dict[str, str], outer: str) -> str:
         return outer
     if tag == "main" or attributes.get("role") == "main":
         return CONTENT
-    labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    names = {name.lower() for name in _NAME_PART.findall(_QUALIFIER.sub("", labels))}
+    names = _name_parts(attributes) if attributes else set()
     if outer == FURNITURE or tag in FURNITURE_TAGS or names & FURNITURE_NAMES:
         return FURNITURE
     if tag == "form" or (outer != ARTICLE and "header" in (tag, *names)):
@@ -91,7 +104,8 @@ class _Flattener:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self.open = [_Element("", "body", UNMARKED, False)]
+        self.open = [_Element("", "body", UNMARKED, False, 0, 0)]
+        self.flows = count(1)
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[tuple[str, _Element]] = []
 
@@ -112,10 +126,12 @@ class _Flattener:
         if tag in VOID_TAGS or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
             return
         outer = self.open[-1]
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        values = {name.lower(): text.strip("\"'") for name, text in _ATTRIBUTE.findall(attributes)}
         in_link = outer.in_link or (tag == "a" and "href" in values)
-        block_tag = tag if is_block else outer.block_tag
-        self.open.append(_Element(tag, block_tag, _region(tag, values, outer.region), in_link))
+        block_tag, flow = (tag, outer.inner_flow) if is_block else (outer.block_tag, outer.flow)
+        inner_flow = next(self.flows) if is_block and tag not in IN_FLOW_TAGS else outer.inner_flow
+        region = _region(tag, values, outer.region)
+        self.open.append(_Element(tag, block_tag, region, in_link, flow, inner_flow))
         self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -133,8 +149,8 @@ class _Flattener:
             regions = [it.region for it in holders if it.region not in (FURNITURE, _WRAPPER)]
             linked = sum(len(text.split()) for text, element in pieces if element.in_link)
             counts = len(words), min(linked, len(words))
-            region = regions[0] if regions else FURNITURE
-            self.blocks.append(Block(" ".join(words), *counts, holders[0].block_tag, region))
+            markup = holders[0].block_tag, regions[0] if regions else FURNITURE, holders[0].flow
+            self.blocks.append(Block(" ".join(words), *counts, *markup))
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -163,6 +179,8 @@ FEATURES = (
     "is_prose",
     "is_furniture",
     "zone",
+    "flow_weight",
+    "flow_links",
 )
 
 
@@ -170,8 +188,17 @@ def block_features(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
     """The ``FEATURES`` of one page's blocks.
 
     ``zone`` is 1 inside the most specific content markup that the page has, -1 outside it, and 0 on
-    a page without any, where the shape of the text alone must decide.
+    a page without any, where the shape of the text alone must decide. ``flow_weight`` compares the
+    unlinked words of the block and its siblings with those of the wordiest such group; a group that
+    holds a top heading and more counts fourfold. ``flow_links`` counts its blocks that are links.
     """
+    flows: Counter[int] = Counter()
+    for block in blocks:
+        flows[block.flow] += (block.words - block.link_words) * (block.region != FURNITURE)
+    for flow in {it.flow for it in blocks if it.tag == "h1" and flows[it.flow] > it.words}:
+        flows[flow] *= 4
+    links = Counter(it.flow for it in blocks if it.link_words == it.words)
+    heaviest = max([1, *flows.values()])
     regions = {block.region for block in blocks}
     best = ARTICLE if ARTICLE in regions else CONTENT if CONTENT in regions else None
     shapes = [(0, 0.0), *((it.words, it.link_words / it.words) for it in blocks), (0, 0.0)]
@@ -184,6 +211,8 @@ def block_features(blocks: Sequence[Block]) -> list[tuple[float, ...]]:
             block.tag in PROSE_TAGS,
             block.region == FURNITURE,
             0 if best is None else 1 if block.region == best else -1,
+            flows[block.flow] / heaviest,
+            links[block.flow],
         )
         for block, previous, shape, following in zip(blocks, shapes, shapes[1:], shapes[2:])
     ]

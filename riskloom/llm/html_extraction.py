@@ -8,11 +8,13 @@ Detection using Shallow Text Features" (WSDM 2010).
 from __future__ import annotations
 
 import csv
+import math
 from collections.abc import Iterable, Mapping
 from functools import partial
 from importlib import resources
 from itertools import groupby
 from operator import itemgetter
+from random import Random
 from typing import Any
 
 import numpy as np
@@ -25,6 +27,8 @@ from riskloom.llm.html_blocks import FEATURES, Block, block_features, text_block
 from riskloom.llm.texts import map_texts
 from riskloom.operators.frames import spread
 
+Labelled = tuple[Block, bool]
+
 
 def labelled_blocks() -> list[dict[str, str]]:
     """The built-in table: made-up pages of common layouts, labelled by hand, a row per block."""
@@ -37,17 +41,37 @@ def _feature_matrix(pages: Iterable[list[Block]]) -> np.ndarray:
     return np.array(rows, float).reshape(-1, len(FEATURES))
 
 
-def train_block_tree(table: list[Mapping[str, Any]], max_depth: int = 8) -> Tree:
-    """Fit the tree to a small table like ``labelled_blocks``, with each page's blocks in order."""
-    pages = (
-        [
-            Block(row["text"], int(row["words"]), int(row["link_words"]), row["tag"], row["region"])
-            for row in rows
-        ]
-        for _, rows in groupby(table, itemgetter("page"))
-    )
-    labels = np.array([int(row["is_main"]) for row in table], bool)
-    return grow_tree(_feature_matrix(pages), labels, max_depth)
+def _block_of(row: Mapping[str, Any]) -> Block:
+    counts = int(row["words"]), int(row["link_words"])
+    return Block(row["text"], *counts, row["tag"], row["region"], int(row["flow"]))
+
+
+def _varied(page: list[Labelled], rng: Random) -> list[Labelled]:
+    """The same layout with blocks of other lengths, some of them left out or repeated."""
+    varied = []
+    for block, is_main in page:
+        for _ in range(rng.choice((0, 1, 1, 2))):
+            words = math.ceil(block.words * 2 ** rng.uniform(-1, 1))
+            link_words = round(words * block.link_words / block.words)
+            varied.append((block._replace(words=words, link_words=link_words), is_main))
+    return varied
+
+
+def train_block_tree(
+    table: Iterable[Mapping[str, Any]], variants: int = 40, max_depth: int = 12
+) -> Tree:
+    """Fit the tree to a small table like ``labelled_blocks``, with each page's blocks in order.
+
+    Every page is also shown in seeded ``variants``, so that the tree learns its layout and not the
+    accidents of its lengths.
+    """
+    rng, pages = Random(0), []
+    for _, rows in groupby(table, itemgetter("page")):
+        page = [(_block_of(row), bool(int(row["is_main"]))) for row in rows]
+        pages += [page, *(_varied(page, rng) for _ in range(variants))]
+    features = _feature_matrix([block for block, _ in page] for page in pages)
+    labels = np.array([is_main for page in pages for _, is_main in page])
+    return grow_tree(features, labels, max_depth, min_gain=(variants + 1) / 16)
 
 
 def _main_texts(tree: Tree, column: pa.Array) -> pa.Array:
@@ -60,10 +84,10 @@ def _main_texts(tree: Tree, column: pa.Array) -> pa.Array:
 def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
     """Replace ``html`` by ``text``: the main blocks in page order, one per line.
 
-    ``tree`` defaults to the one trained on ``labelled_blocks``. Null and empty pages, and pages with
-    no main block, give an empty text. Long pages are read whole and broken markup as far as it goes.
-    Rows are handled one by one, so repeated rows stay. Other columns pass through, nulls included,
-    except that one named ``text`` is replaced. An empty table gives an empty result.
+    ``tree`` defaults to the one trained on ``labelled_blocks``. Null and empty pages, and pages
+    with no main block, give an empty text. Long pages are read whole and broken markup as far as it
+    goes. Rows are handled one by one, so repeated rows stay. Other columns pass through, nulls
+    included, except that one named ``text`` is replaced. An empty table gives an empty result.
     """
     tree = train_block_tree(labelled_blocks()) if tree is None else tree
     text = map_texts(F.make_valid_utf8("html"), partial(_main_texts, tree), "string")

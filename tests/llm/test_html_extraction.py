@@ -18,11 +18,15 @@ LAYOUTS = {
     "semantic": "<header><h1>Site</h1><p>{0}</p></header><nav>{menu}</nav><main><article>{body}"
     '<div class="ad-slot">{1}</div><section id="comments"><article><p>{2}</article></section>'
     "</article><p>{3}</p></main><aside><p>{4}</aside><footer>{0}</footer>",
-    "classes": '<body class="has-sidebar"><div id="cookieBar">{0}</div><div class="top">{menu}</div>'
+    "classes": '<body class="has-sidebar"><div id="cookieBar">{0}</div><div id="top">{menu}</div>'
     '<div class="post tag-cookies">{body}</div><div class="sidebar"><p>{1}</p></div>'
     '<div class="comment"><p>{2}</p></div><form><label>{3}</label></form><div>{4}</div>',
     "whole-page form": "<form><div>{menu}</div><article>{body}</article><p>{0}</p></form>",
     "unmarked": "<div>{menu}</div><div>{body}</div><div>{menu}</div><div>© 2024 Some Press</div>",
+    "meaningless names": '<div class="a1"><p>{0}</p></div><div class="b2">{menu}</div>'
+    '<div class="c3">{body}</div><div class="d4"><h3>Replies</h3><div><b>Sam</b><p>{1}</p></div>'
+    '<div><b>Kim</b><p>{2}</p></div></div><div class="e5"><p>{3}</p>{menu}</div><div>{4}</div>',
+    "table": "<table><tr><td>{menu}</td><td>{body}</td><td><p>{0}</td></tr></table><p>{1}</p>",
 }
 
 
@@ -48,7 +52,7 @@ def test_the_article_is_found_on_unseen_pages(spark, layout):
     ("page", "texts"),
     [
         ("<p>a&amp;b &lt;i&gt;\n &#x41;&nbsp;c<br>d", ["a&b <i> A c d"]),
-        ("<P>un<B>bro</B>ken<p><b>open<div>next</div></i>tail", ["unbroken", "open", "next", "tail"]),
+        ("<P>un<B>bro</B>ken<p><b>open<div>next</div></i>end", ["unbroken", "open", "next", "end"]),
         ('<script>x="</p><p>"</script><STYLE>p{}</style><!-- <p>no -->1 < 2', ["1 < 2"]),
         ("<a title='a > b' href=/x/>link</a><svg/> on<p hidden>no<p>yes", ["link on", "yes"]),
         ("<p>kept<script>never closed", ["kept"]),
@@ -75,8 +79,9 @@ def test_other_columns_pass_through(spark):
 def test_a_tree_learns_from_the_neighbours_in_its_own_table(spark):
     link, plain = {"words": 2, "link_words": 2}, {"words": 2, "link_words": 0}
     shapes = [(plain, 0), (link, 0), (plain, 1), (plain, 0), (link, 0), (plain, 1)]
-    common = {"page": 1, "text": "", "tag": "p", "region": "unmarked"}
-    tree = train_block_tree([{**common, **shape, "is_main": label} for shape, label in shapes])
+    common = {"page": 1, "text": "", "tag": "p", "region": "unmarked", "flow": 0}
+    table = [{**common, **shape, "is_main": label} for shape, label in shapes]
+    tree = train_block_tree(table, variants=0)
     page = "<p>not this<p><a href=x>a link</a><p>but this<p>nor this"
     assert extracted(spark, [page], tree) == ["but this"]
 
