@@ -2,10 +2,3 @@
 
 Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with each job, so executors need the third-party packages but not this one.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

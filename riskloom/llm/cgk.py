@@ -44,9 +44,9 @@ class CgkHasher:
         )
 
     def embed(self, windows: np.ndarray) -> np.ndarray:
-        """The symbol at each [step, walk, window]. A walk that leaves its window stays on padding."""
+        """The symbol at each [step, walk, window]. A walk past its window stays on padding."""
         count, size = windows.shape
-        padded = np.pad(windows.astype(np.uint32), ((0, 0), (0, 1)), constant_values=PADDING).ravel()
+        padded = np.column_stack([windows, np.full(count, PADDING)]).astype(np.uint32).ravel()
         at = np.tile(np.arange(count) * (size + 1), (len(self.positions), 1))
         embedded = np.empty((len(self.coins), *at.shape), np.uint32)
         for symbols, coins in zip(embedded, self.coins):

@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents, verbatim or lightly edited.
 
 Item-sized word windows of every text are embedded by CGK random walks and looked up in bit-sampling
-hash tables of the items; each collision is then verified by an exact edit distance. The benchmark is
-indexed in blocks of bounded size, and the corpus is scanned once per block and never shuffled.
+hash tables of the items; each collision is then verified by an exact edit distance. The benchmark
+is indexed in blocks of bounded size, and the corpus is scanned once per block and never shuffled.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ class LeakRule:
 
     def __post_init__(self) -> None:
         if not (0 <= self.max_edit_rate <= 0.5 and 0 < self.target_recall < 1 <= self.min_words):
-            raise ValueError("need max_edit_rate 0 to 0.5, target_recall below 1 and min_words >= 1")
+            raise ValueError("need max_edit_rate 0 to 0.5, target_recall below 1, min_words >= 1")
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:

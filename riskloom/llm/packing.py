@@ -32,7 +32,7 @@ _TOKENS_PER_MATRIX = 1 << 20
 
 
 class CapacityTree:
-    """The open sequences by their free space, under a segment tree of the largest space on offer."""
+    """The open sequences by free space, under a segment tree of the largest space on offer."""
 
     def __init__(self, capacity: int) -> None:
         self.first_leaf = 1 << capacity.bit_length()
@@ -109,7 +109,8 @@ def _pools(
 
 def _rows_as_bytes(matrix: np.ndarray) -> pa.Array:
     bounds = np.arange(len(matrix) + 1) * matrix[0].nbytes
-    return Texts(matrix.ravel().view(np.uint8), bounds).to_arrow(pa.large_binary()).cast(pa.binary())
+    rows = Texts(matrix.ravel().view(np.uint8), bounds)
+    return rows.to_arrow(pa.large_binary()).cast(pa.binary())
 
 
 def _pack_pool(pool: _Pool, length: int, padding: int, first_doc: int) -> Iterator[pa.RecordBatch]:
@@ -164,13 +165,13 @@ def pack_documents(
 
     ``token_ids`` and ``position_ids`` are matrix rows of little-endian unsigned integers, 16 bits
     wide if that is enough and else 32. Positions restart at 0 with each segment. After ``n_tokens``
-    come ``end_of_document`` and position 0 as padding. ``cu_seqlens`` holds the segment borders from
-    0. For each segment, ``doc_ids`` names its document, ``doc_numbers`` is unique per input row, and
-    ``pieces`` counts the parts of a split document from 0.
+    come ``end_of_document`` and position 0 as padding. ``cu_seqlens`` holds the segment borders
+    from 0. For each segment, ``doc_ids`` names its document, ``doc_numbers`` is unique per input
+    row, and ``pieces`` counts the parts of a split document from 0.
 
     A null or empty text is a document of one token. Long texts are split, never cut. Rows with null
-    or repeated ids, and repeated rows, are all packed, and pieces of equal length go in input order.
-    Other columns are ignored, and an empty table gives no sequences.
+    or repeated ids, and repeated rows, are all packed, and pieces of equal length go in input
+    order. Other columns are ignored, and an empty table gives no sequences.
     """
     if length < 1:
         raise ValueError("length must be at least 1")
@@ -180,7 +181,7 @@ def pack_documents(
 
 
 def write_packed(sequences: DataFrame, folder: str) -> DataFrame:
-    """Store the matrices in a new Parquet folder, which a lost executor cannot leave half written."""
+    """Store the matrices as a new Parquet table, and return that table."""
     sequences.write.option("parquet.enable.dictionary", False).parquet(folder)
     return sequences.sparkSession.read.schema(sequences.schema).parquet(folder)
 

@@ -163,11 +163,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each document's shard, of 40 with near equal bytes, and its ``slot`` in that shard's order."""
+    """Each document's shard, of 40 with near equal bytes, and its ``slot`` in the shard's order."""
     records = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id",
         record_bytes().alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
     )
     map_folder = output_folder(spark, output_dir, "slot-map")
     return assign_shards(materialize(records), F.col("size"), N_SHARDS, map_folder).select(

@@ -109,8 +109,9 @@ def assign_shards(
     """Put ``records`` into shards of near equal total ``size``, by the map in ``map_folder``.
 
     The map is created if there is none, and gets a new version if ``n_shards`` has changed or the
-    shards have drifted apart. Adds ``size``, ``virtual_slot``, ``shard``, ``position`` (gapless from
-    0 in each shard, in hash order) and ``map_version``, replacing input columns of those names.
+    shards have drifted apart. Adds ``size``, ``virtual_slot``, ``shard``, ``position`` (gapless
+    from 0 in each shard, in hash order) and ``map_version``, replacing input columns of those
+    names.
 
     A record's slot is a hash of all its columns, of which ``doc_id`` must be one. Nulls hash like
     any value and a null size counts as 0. Repeated rows all stay, spread over slots. A record is

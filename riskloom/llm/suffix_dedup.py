@@ -211,7 +211,7 @@ def _sort_and_match(
     def make_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         suffixes = read(batches)
         while runs := sorted_runs(list(islice(suffixes, SUFFIXES_PER_SORT)), borders.value):
-            yield pa.record_batch({"part": pa.array(list(runs), pa.int32()), "run": [*runs.values()]})
+            yield pa.record_batch({"part": np.array([*runs], np.int32), "run": [*runs.values()]})
 
     outcome, seen = materialize_measured(
         rows.mapInArrow(make_runs, "part int, run binary")

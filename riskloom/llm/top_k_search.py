@@ -9,8 +9,8 @@ Learned Sparse Retrieval with Block-Max Pruning" (SIGIR 2024).
 Pruning pays for sparse vectors and where neighbouring ids are alike. Dense unrelated vectors have
 loose bounds, and most of their blocks are scored; the result is exact either way.
 
-Spark pairs stripes of the corpus with batches of queries. A task holds one batch, streams one stripe
-past it a segment at a time, and carries each query's k-th score from segment to segment.
+Spark pairs stripes of the corpus with batches of queries. A task holds one batch, streams one
+stripe past it a segment at a time, and carries each query's k-th score from segment to segment.
 """
 
 from __future__ import annotations

@@ -28,7 +28,8 @@ _CLAUSE_EVIDENCE = 2.0
 class ToxicityModel:
     """The grammar's weights. A term is a word, or a stem followed by ``*``; matching terms add up.
 
-    ``bias`` is the log-odds of a text without a match. The defaults suit English and need no labels.
+    ``bias`` is the log-odds of a text without a match. The defaults suit English and need no
+    labels.
     """
 
     insults: Mapping[str, float] = field(

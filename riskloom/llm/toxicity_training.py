@@ -136,7 +136,7 @@ class _Examples:
 
 
 def _fit_weights(examples: _Examples, weights: np.ndarray) -> tuple[np.ndarray, float]:
-    """Take the best step until none pays. Each lowers a loss that cannot fall below 0 by its cost."""
+    """Take the best step until none gains more than it costs."""
     signs, rows, terms, evidence = vars(examples).values()
     weights = weights.copy()
     while True:
@@ -168,9 +168,9 @@ def fit_toxicity(
     """Adapt the insult weights and bias of ``start`` to ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     The fit uses at most ``max_rows`` labelled documents, chosen by a hash of their id, and at most
-    ``max_terms`` new candidates with ``max_matches`` (document, term) pairs between them; only those
-    pairs are collected. Null ids and labels are skipped, conflicting labels count as toxic, and
-    copies count once. Unless both labels occur, ``start`` is returned as it is.
+    ``max_terms`` new candidates with ``max_matches`` (document, term) pairs between them; only
+    those pairs are collected. Null ids and labels are skipped, conflicting labels count as toxic,
+    and copies count once. Unless both labels occur, ``start`` is returned as it is.
     """
     sample, seen = materialize_measured(
         _labelled_sample(docs, labels, max_rows), toxic_share=F.avg("toxic")

@@ -77,10 +77,10 @@ def test_odd_rows_are_judged_by_their_own_whole_text(spark):
 
 
 def test_empty_tables_and_useless_items_flag_nothing(spark):
-    text = prose(random.Random(11), 20)
-    assert flag_contamination(documents(spark, []), benchmark(spark, [(1, text)])).isEmpty()
+    rows = [(1, prose(random.Random(11), 20))]
+    assert flag_contamination(documents(spark, []), benchmark(spark, rows)).isEmpty()
     for items in [], [(1, "too short")]:
-        assert drop_contaminated(documents(spark, [(1, text)]), benchmark(spark, items)).count() == 1
+        assert drop_contaminated(documents(spark, rows), benchmark(spark, items)).count() == 1
 
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_dir):

@@ -33,7 +33,8 @@ def reshared_targets(sizes):
 @pytest.fixture(scope="module")
 def docs():
     rng = random.Random(12)
-    sources = rng.choices(["hot", "B", "a", "é", "", None, "\U0001f600"], [9, 1, 4, 3, 1, 5, 2], k=900)
+    names = ["hot", "B", "a", "é", "", None, "\U0001f600"]
+    sources = rng.choices(names, [9, 1, 4, 3, 1, 5, 2], k=900)
     rows = [(n, "word\t" * rng.randint(1, 30), source) for n, source in enumerate(sources)]
     return [*rows, *rows[:5] * 2, (None, "no id", "a"), (1, None, "hot"), (2, " ", "blank")]
 
@@ -43,10 +44,8 @@ def test_every_source_comes_near_its_reshared_target(spark, docs):
     for _, text, source in docs:
         sizes[source] += len(words_of(text))
     targets, usage = reshared_targets(sizes), queries.training_mix(sourced(spark, docs)).usage
-    assert_rows(
-        usage.drop("taken"),
-        [(n, source, len(words_of(text)), sizes[source], targets[source]) for n, text, source in docs],
-    )
+    expected = [(n, s, len(words_of(text)), sizes[s], targets[s]) for n, text, s in docs]
+    assert_rows(usage.drop("taken"), expected)
     for row in usage.collect():
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken

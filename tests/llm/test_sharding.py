@@ -35,14 +35,16 @@ def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
     write_shards(assigned, str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards"))
     assert_rows(stored.select("doc_id", "text", "step"), [(*doc, "extra") for doc in docs])
-    *others, giant = sorted(shard_bytes(rows_of(stored.select("shard", "position", "size"))).values())
+    totals = shard_bytes(rows_of(stored.select("shard", "position", "size")))
+    *others, giant = sorted(totals.values())
     assert giant == max(len(text or "") for _, text in docs) and others[-1] <= 1.03 * others[0]
 
 
 def test_a_row_that_is_a_third_of_the_table_is_spread(spark, tmp_path):
     rng = random.Random(13)
     docs = [(n, prose(rng, 10)) for n in range(2000)] + [(7, prose(rng, 10))] * 1000
-    assigned = assign_shards(documents(spark, docs), F.length("text"), 8, str(tmp_path), n_slots=256)
+    records = documents(spark, docs)
+    assigned = assign_shards(records, F.length("text"), 8, str(tmp_path), n_slots=256)
     assert_balanced(assigned, 8)
     assert assigned.where("doc_id = 7").select("virtual_slot").distinct().count() == 256
 

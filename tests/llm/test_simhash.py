@@ -78,7 +78,8 @@ def test_some_mask_avoids_any_three_free_bits(fixed):
 
 def test_crowded_buckets_are_refined_without_losing_a_link(spark):
     rng = random.Random(4)
-    prints = {signed(sum(1 << b for b in rng.sample(range(0, 64, 3), 5)) ^ 2**63) for _ in range(300)}
+    bits = [1 << bit for bit in range(0, 64, 3)]
+    prints = {signed(sum(rng.sample(bits, 5)) ^ 2**63) for _ in range(300)}
     links = rows_of(link_fingerprints(frame_of(spark, "fingerprint long", prints), max_bucket=8))
     assert components(prints, links) == components(prints, close_pairs(prints))
 

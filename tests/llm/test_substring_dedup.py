@@ -41,7 +41,7 @@ def test_a_densely_branching_graph_matches_brute_force(spark, window):
 def test_a_repeat_needs_a_whole_window_within_one_document(spark):
     rng = random.Random(1)
     enough, short = prose(rng, 35), prose(rng, 34)
-    docs = [(1, f"x {enough} y"), (2, f"{enough}\tz"), (3, f"p {short}"), (4, "q"), (5, f"{short} q")]
+    docs = enumerate([f"x {enough} y", f"{enough}\tz", f"p {short}", "q", f"{short} q"])
     result = remove_repeated_words(documents(spark, docs).coalesce(1)).orderBy("doc_id")
     assert [row.removed for row in result.collect()] == [[(1, 36)], [(0, 35)], [], [], []]
 

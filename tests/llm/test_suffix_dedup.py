@@ -53,7 +53,7 @@ def test_matches_across_block_borders_are_found(spark, monkeypatch, length):
 
 def test_a_repeat_needs_all_its_bytes_and_may_split_a_character(spark):
     shared = prose(random.Random(3), 200).encode("ascii", "ignore").decode()
-    docs = [(1, shared[:399] + "é"), (2, shared[:399] + "è"), (3, shared[400:799]), (4, shared[400:799])]
+    docs = list(enumerate([shared[:399] + "é", shared[:399] + "è", *[shared[400:799]] * 2]))
     result = remove_repeated_bytes(documents(spark, docs)).orderBy("doc_id")
     assert [row.text for row in result.collect()] == ["�", "�", docs[2][1], docs[3][1]]
 

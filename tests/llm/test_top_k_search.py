@@ -29,7 +29,8 @@ def test_ties_and_odd_rows_match_brute_force_over_many_tiles(spark, monkeypatch)
     rng = random.Random(5)
     sound = [(i, [rng.randint(-2, 2) for _ in range(rng.randint(3, 4))]) for i in range(-50, 900)]
     sound += [(7, [9, 9, 9, 9])] * 2 + [(1000, []), (1001, [0, 0, 0, 0])]
-    asked, odd = [*sound[:900:50], *sound[-2:]], [(None, [50] * 4), (2000, None), (2001, [50, None])]
+    asked = [*sound[:900:50], *sound[-2:]]
+    odd = [(None, [50] * 4), (2000, None), (2001, [50, None])]
     result = top_k_inner_products(vectors(spark, sound + odd), vectors(spark, asked * 2 + odd))
     assert_rows(result, brute_force(sound, asked, 10))
 

@@ -42,7 +42,7 @@ def labels_of(spark, rows):
 
 
 def test_context_decides_what_a_clause_weighs(spark):
-    scores = score_toxicity(documents(spark, enumerate(HEAVIEST_CLAUSE))).orderBy("doc_id").collect()
+    scores = sorted(score_toxicity(documents(spark, enumerate(HEAVIEST_CLAUSE))).collect())
     assert dict(zip(HEAVIEST_CLAUSE, (row.heaviest_clause for row in scores))) == pytest.approx(
         HEAVIEST_CLAUSE
     )
@@ -86,7 +86,8 @@ def test_without_both_labels_the_model_stays_as_it_is(spark, labels):
 
 
 def test_blank_labelled_texts_and_an_empty_table_are_handled(spark):
-    model = fit_toxicity(documents(spark, [(1, None), (2, " ")]), labels_of(spark, [(1, 0), (2, 1)]))
+    blank = documents(spark, [(1, None), (2, " ")])
+    model = fit_toxicity(blank, labels_of(spark, [(1, 0), (2, 1)]))
     assert model.bias < 0 and score_toxicity(documents(spark, []), model).isEmpty()
 
 
