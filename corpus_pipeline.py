@@ -1,20 +1,23 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage's result is written as Parquet to the shared folder and read back by the next, so a lost
-executor costs at most part of one stage.
+executor costs at most part of one stage. Run it as ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm import queries
 from riskloom.llm.decontamination import drop_contaminated
-from riskloom.llm.sharding import assign_shards
+from riskloom.llm.sharding import assign_shards, write_shards
 from riskloom.llm.simhash import drop_near_duplicates
 from riskloom.llm.tables import read_corpus_table
 from riskloom.llm.toxicity import drop_toxic
-from riskloom.sources.scratch import materialize, output_folder
+from riskloom.session import build_session
+from riskloom.sources.scratch import materialize, output_folder, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the table ``documents`` in the folder ``sf_dir``."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        kept = materialize(stage(spark, docs, sf_dir))
+        release(docs)
+        docs = kept
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder, which receives one folder per shard")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.data_dir), args.output_dir)
