@@ -114,4 +114,4 @@ def purge_erased(warehouse: Warehouse, customers: DataFrame) -> None:
         return
     files = spark.read.schema("customer_id string").parquet(*tables, recursiveFileLookup=True)
     if remaining := files.distinct().join(customers, "customer_id", "left_semi").count():
-        raise ReconciliationError(f"{remaining} erased customers remain on disk; superseded: {left}")
+        raise ReconciliationError(f"{remaining} erased customers remain; superseded: {left}")

@@ -20,7 +20,7 @@ from riskloom.functions.numeric import mean, total
 from riskloom.functions.times import local_time, midnight
 from riskloom.learning.behaviour import TRAITS
 from riskloom.operators.frames import spread
-from riskloom.sources.scratch import materialize, materialize_measured
+from riskloom.sources.scratch import materialize, materialize_measured, release
 from riskloom.sources.tables import summary_table
 
 POPULATIONS = ("recent", "normal", "known_fraud")
@@ -129,6 +129,7 @@ def find_emerging_groups(
         wording = ", ".join(f"{trait}: {value}" for trait, value in _fixed_traits(pattern).items())
         groups.append({**pattern.asDict(), "group_id": len(groups) + 1, "pattern": wording})
         group_id = F.coalesce("group_id", F.when(_matches(pattern), len(groups)))
+        superseded = profiles, counts
         profiles = materialize(profiles.withColumn("group_id", group_id))
         # Subtracting the few rows that are set aside is cheaper than counting the rest again.
         set_aside = profiles.where(F.col("group_id") == len(groups)).withColumns(
@@ -136,6 +137,7 @@ def find_emerging_groups(
         )
         changes = counts.unionByName(_count_patterns(set_aside, search.max_traits))
         counts = materialize(changes.groupBy(*TRAITS).agg(*_population_sums()))
+        release(*superseded)
 
     assigned = materialize(profiles.where(present("group_id")).select(*TRAITS, "group_id"))
     members = timed.where(is_recent).join(assigned, list(TRAITS))

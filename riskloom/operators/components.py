@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.sources.scratch import materialize, materialize_measured
+from riskloom.sources.scratch import materialize, materialize_measured, release
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -41,7 +41,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, passes = materialize(edges), []
     while True:
         passes.append(materialize(_choose_leaders(edges, seed=len(passes))))
-        edges, seen = materialize_measured(_contract(edges, passes[-1]), edges=F.count("*"))
+        fewer, seen = materialize_measured(_contract(edges, passes[-1]), edges=F.count("*"))
+        release(edges)
+        edges = fewer
         if not seen["edges"]:
             break
 

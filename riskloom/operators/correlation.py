@@ -47,7 +47,7 @@ def _pair_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _merge_moments(moments: DataFrame) -> DataFrame:
-    """Per pair: ``rows`` and ``corr``, from the scatter within the tasks and between their means."""
+    """Per pair: ``rows`` and ``corr``, from the scatter within tasks and between their means."""
     pair, n = Window.partitionBy("i", "j"), F.col("n")
     for side in "xy":
         centre, mean = F.col(f"{side}.centre"), F.col(f"{side}_mean")

@@ -82,15 +82,21 @@ def own_folder(parent: str, prefix: str) -> str:
     return f"{parent}/{name}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a path that ``own_folder`` has handed out; any other is a ``KeyError``."""
+    parent, _, name = path.rpartition("/")
+    _own_folders[parent].remove(name)
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def remove_own_folders(spark: SparkSession, parent: str, keep: Collection[str]) -> list[str]:
     """Remove what ``own_folder`` has handed out in ``parent``, except for the names in ``keep``.
 
     Returns the other paths there that are not to be kept, and leaves them alone.
     """
     for name in _own_folders[parent].difference(keep):
-        file_system, location = _locate(spark, f"{parent}/{name}")
-        file_system.delete(location, True)
-        _own_folders[parent].discard(name)
+        remove_own_folder(spark, f"{parent}/{name}")
     return [f"{parent}/{name}" for name in list_names(spark, parent) if name not in keep]
 
 

@@ -69,6 +69,6 @@ def near_keys(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 
 
 def matching_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that equal a row of ``wanted`` in ``keys``, by the first of which files are sorted."""
+    """The rows that equal a row of ``wanted`` in ``keys``; files are sorted by the first."""
     near = near_keys(table, wanted, keys[0])
     return near.join(wanted.select(*keys), list(keys), "left_semi").select(*table.columns)

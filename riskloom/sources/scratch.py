@@ -8,13 +8,22 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from riskloom.sources.folders import make_application_folder, temporary_folder, unique_name
+from riskloom.sources.folders import (
+    make_application_folder,
+    own_folder,
+    remove_own_folder,
+    temporary_folder,
+    unique_name,
+)
 
 log = logging.getLogger(__name__)
 
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 @cache
 def _local_root() -> str:
@@ -39,7 +48,7 @@ def _application_folder(spark: SparkSession, root: str) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path for files that are needed only until the application ends."""
-    return f"{_application_folder(spark, shared_root(spark))}/{unique_name(purpose)}"
+    return own_folder(_application_folder(spark, shared_root(spark)), purpose)
 
 
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
@@ -61,7 +70,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting lineage, this gives Spark the table's true size: a join broadcasts it only if
     it is under the broadcast threshold, and otherwise shuffles it and splits hot keys.
     """
-    return write_and_read(rows, scratch_path(rows.sparkSession, "table"))
+    path = scratch_path(rows.sparkSession, "table")
+    table = write_and_read(rows, path)
+    _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            remove_own_folder(table.sparkSession, path)
 
 
 def materialize_measured(

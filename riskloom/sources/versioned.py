@@ -2,7 +2,8 @@
 
 Plain Parquet has no MERGE, and overwriting in place leaves a mix if the job stops. So every write
 goes to a new folder, and counts only once a small numbered commit file lists it. Nothing is ever
-overwritten, and a DataFrame read earlier stays valid until ``expire``. There is one writer at a time.
+overwritten, and a DataFrame read earlier stays valid until ``expire``. There is one writer at a
+time.
 """
 
 from __future__ import annotations

@@ -96,11 +96,11 @@ class Warehouse:
             self.read(dataset).createOrReplaceTempView(dataset.table)
 
     def fetch_customers(self, dataset: Dataset, customers: DataFrame) -> DataFrame:
-        """The rows whose ``customer_id`` occurs in ``customers``, of which there may be any number."""
+        """The rows whose ``customer_id`` occurs in ``customers``, a table of any size."""
         return matching_keys(self.read(dataset), customers, ["customer_id"])
 
     def fetch_dates(self, fact: Dataset, first: date, last: date) -> DataFrame:
-        """The facts from day ``first`` to day ``last``, both in full; only their months are read."""
+        """The facts from day ``first`` to day ``last``, both in full, read from their months."""
         months = F.col("month").between(first.replace(day=1), last)
         days = F.to_date(fact.date_column).between(first, last)
         return self._scan(fact).where(months & days).drop("month")

@@ -21,7 +21,7 @@ from riskloom.streaming.job import StreamJob, is_pending
 
 _ARRIVAL = ["customer_id", "received_at"]
 _SCORE = (
-    "transaction_id string, received_at timestamp_ntz, recent_count bigint, fraud_probability double"
+    "transaction_id string, received_at timestamp_ntz, recent_count long, fraud_probability double"
 )
 
 
@@ -39,7 +39,7 @@ def with_recent_count(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
 
     ``arrivals`` must include the rows themselves. A row without a customer counts none.
     """
-    instants = arrivals.select(*_ARRIVAL, F.lit(0)).toDF("customer_id", "transaction_date", "amount")
+    instants = arrivals.selectExpr("customer_id", "received_at AS transaction_date", "0 AS amount")
     trailing = trailing_velocity(instants, HOUR + timedelta(microseconds=1))
     counts = (
         trailing.withColumnRenamed("transaction_date", "received_at")
@@ -87,8 +87,8 @@ class FraudScoring(StreamJob):
             # Each write depends on what the later ones are about to replace.
             if is_pending(self.recent, batch_id):
                 arrivals = self.recent.read().unionByName(fresh.select(*_ARRIVAL))
-                scored = score_fraud(_described(with_recent_count(fresh, arrivals)), self.model_path)
-                self.scores.append(scored, batch_id)
+                described = _described(with_recent_count(fresh, arrivals))
+                self.scores.append(score_fraud(described, self.model_path), batch_id)
                 self.recent.replace(_last_hour(arrivals), batch_id=batch_id)
             self.seen.upsert(fresh.select("transaction_id"), batch_id=batch_id)
 

@@ -100,7 +100,8 @@ class VelocityAlerts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Staging runs the whole batch, as Spark requires of a stateful one even if it is skipped.
         with staged(batch.withColumn("day", F.to_date("window_start"))) as changed:
-            if not is_pending(self.windows, batch_id) or (self.windows.exists and changed.isEmpty()):
+            is_idle = self.windows.exists and changed.isEmpty()
+            if is_idle or not is_pending(self.windows, batch_id):
                 return
             with self.windows.compare(changed) as compared, cached(compared.where(is_new())) as new:
                 if not new.isEmpty():

@@ -2,7 +2,7 @@
 
 from bisect import bisect_left
 from collections import defaultdict
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,10 +18,11 @@ def test_each_new_transaction_is_scored_by_what_came_before(spark, folder, sampl
     identified = [row for row in feed if row["transaction_id"] is not None]
     arrivals, seen, expected = defaultdict(list), set(), []
     for row in identified:
-        key, received, earlier = row["transaction_id"], row["received_at"], arrivals[row["customer_id"]]
+        key, received = row["transaction_id"], row["received_at"]
+        earlier = arrivals[row["customer_id"]]
         if key not in seen and received >= MODEL_TRAINED_UNTIL:
-            recent = bisect_left(earlier, received) - bisect_left(earlier, received - timedelta(hours=1))
-            expected.append((key, received, recent))
+            too_old = bisect_left(earlier, received - timedelta(hours=1))
+            expected.append((key, received, bisect_left(earlier, received) - too_old))
         if key not in seen and row["customer_id"] is not None:
             earlier.append(received)
         seen.add(key)

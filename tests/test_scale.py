@@ -153,7 +153,9 @@ def test_a_hot_customer_is_split_when_their_history_is_cut(spark, skewed, final_
         assert re.search(r"skew=true\) \[customer_hash#", final_plan(anomalies))
 
 
-@pytest.mark.parametrize("job_type", [FileIngest, TransactionUpsert, MerchantRisk, NewCategoryAlerts])
+@pytest.mark.parametrize(
+    "job_type", [FileIngest, TransactionUpsert, MerchantRisk, NewCategoryAlerts]
+)
 def test_a_batch_reads_no_more_from_a_tenfold_table(spark, tmp_path, monkeypatch, job_type):
     def feed(count):
         ids = spark.range(count).selectExpr("md5(string(id)) AS transaction_id", "id AS record_id")

@@ -50,8 +50,8 @@ def landing(dataset, *records):
 
 @example
 def primary_key_violations():
-    rows = [profile("A"), profile("A"), profile("a"), profile(""), profile("", city="X"), profile(None)]
-    return {"customer_profiles": rows}, [
+    rows = [profile("A"), profile("A"), profile("a"), profile(""), profile("", city="X")]
+    return {"customer_profiles": [*rows, profile(None)]}, [
         ("customer_profiles", "A", "duplicate_key", 2, 1),
         ("customer_profiles", "", "duplicate_key", 2, 2),
         ("customer_profiles", None, "null_key", 1, 1),
@@ -72,7 +72,7 @@ def foreign_key_violations():
 def stored_key_conflicts():
     lines = ["x,C1,too many", 'x,"C1"', "x,C1", "x,NA", "x,C2"]
     return {
-        **landing("customer_profiles", *(("f", "customer_age,customer_id", line) for line in lines)),
+        **landing("customer_profiles", *(("f", "customer_age,customer_id", row) for row in lines)),
         "customer_profiles": [profile("C1")] * 3 + [profile("NA"), profile(None)],
         "credit_bureau_data": [profile("C2")],
     }, [("customer_profiles", "C1", 2, 2, 3)]
@@ -190,16 +190,21 @@ def amount_pattern_drift():
 
 @example
 def behaviour_mix_drift():
-    visits = [("01-07", "A"), ("01-08", "A"), *[("01-14", "B")] * 3, ("01-08", None), ("01-22", "A")]
+    visits = [("01-07", "A"), ("01-08", "A"), *[("01-14", "B")] * 3]
+    visits += [("01-08", None), ("01-22", "A")]
     rows = [payment(1, f"2024-{made}", location=place) for made, place in visits]
     monday = day("2024-01-08")
-    return {"transaction_data": rows}, [("location", monday, 4, 0.75, 1), ("hour", monday, 5, 0.0, 0)]
+    return {"transaction_data": rows}, [
+        ("location", monday, 4, 0.75, 1),
+        ("hour", monday, 5, 0.0, 0),
+    ]
 
 
 @example
 def merchant_category_trends():
     flags = [(1, 1), (7, 0), (7, 0), (7, 0), (8, None)]
-    rows = [payment(1, f"2024-01-0{d}", 2, merchant_category="fuel", fraud_flag=f) for d, f in flags]
+    fuel = {"merchant_category": "fuel"}
+    rows = [payment(1, f"2024-01-0{made}", 2, fraud_flag=flag, **fuel) for made, flag in flags]
     return {"transaction_data": rows}, [
         ("fuel", day("2024-01-01"), 1, 2, 1.0, 0, 1.0),
         ("fuel", day("2024-01-07"), 3, 6, 0.0, 0, 0.25),
@@ -217,7 +222,8 @@ def geographic_dispersion():
 @example
 def new_fraud_patterns():
     before, cut = "2024-05-31 23:59:59", "2024-06-01"
-    seen = [("Old", before, 1), ("Old", cut, 1), ("New", before, 0), ("New", cut, 1), (None, cut, 1)]
+    seen = [("Old", before, 1), ("Old", cut, 1), ("New", before, 0)]
+    seen += [("New", cut, 1), (None, cut, 1)]
     kind = {"merchant_category": "fuel", "transaction_type": "card"}
     rows = [payment(1, made, location=place, fraud_flag=flag, **kind) for place, made, flag in seen]
     return {"transaction_data": rows}, [("fuel", "card", "New", 1, 1, 0, at(cut))]
@@ -244,7 +250,8 @@ def risk_score_lift():
 
 
 def decisions():
-    judged = [("bad", "review"), ("good", "decline"), *[("good", "approve")] * 3, ("good", "Review")]
+    judged = [("bad", "review"), ("good", "decline"), *[("good", "approve")] * 3]
+    judged.append(("good", "Review"))
     rows = [prediction(outcome, made="2024-03-31", business_decision=d) for outcome, d in judged]
     rows.append(prediction("bad", made="2024-04-01", business_decision="approve"))
     return {"model_predictions": rows}
@@ -331,7 +338,7 @@ def stream_file_ingest():
 @example
 def stream_velocity_alerts():
     rows = [payment(n, f"2024-01-01 10:{minute}") for n, minute in enumerate([15, 30, 45, 59])]
-    rows += [rows[0], payment("just in time", "2024-01-01 10:00", received_at=at("2024-01-01 11:00"))]
+    rows += [rows[0], payment("in time", "2024-01-01 10:00", received_at=at("2024-01-01 11:00"))]
     rows.append(payment("stale", "2024-01-01 10:20", received_at=at("2024-01-01 11:20:01")))
     start = at("2024-01-01 10:00")
     return {"transaction_data": rows}, [("C1", start, 5, start, at("2024-01-01 10:59"))]
@@ -357,7 +364,7 @@ def stream_new_category_alerts():
 @example
 def stream_segment_amount_alerts():
     rows = [payment(n, "2024-03-31", amount) for n, amount in enumerate([10, 20, 30])]
-    rows += [payment("T", f"2024-04-0{d}", amount) for d, amount in [(1, 50), (2, "50.01"), (3, 99)]]
+    rows += [payment("T", f"2024-04-0{d}", amount) for d, amount in enumerate([50, 50.01, 99], 1)]
     return {"transaction_data": rows, "customer_profiles": [profile("C1", risk_segment="A")]}, [
         ("T", "C1", "A", at("2024-04-02"), Decimal("50.01"), 50.0)
     ]
