@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import named
+
 KEY = ("key_id", "key_hash")
 KEY_FIELDS = "key_id long, key_hash long"
 
@@ -30,9 +32,8 @@ def row_key(rows: DataFrame) -> list[Column]:
     """A ``KEY`` that rows share if they are equal in all columns."""
     cells = []
     for name, data_type in rows.dtypes:
-        cell = F.col("`" + name.replace("`", "``") + "`")
         hashable = "map<" not in data_type and "variant" not in data_type
-        cells.append(cell if hashable else F.to_json(cell))
+        cells.append(named(name) if hashable else F.to_json(named(name)))
     return _key(*cells)
 
 
@@ -46,11 +47,13 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(docs), F.struct("*").alias("row"))
 
 
-def distinct_rows(docs: DataFrame) -> DataFrame:
-    """``keyed_rows`` with each row once and its number of ``copies``, merged before the shuffle."""
-    return keyed_rows(docs).groupBy(*KEY).agg(
-        F.first("row").alias("row"), F.count("*").alias("copies")
-    )
+def distinct_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """``keyed_rows`` with each row once and its number of ``copies``, merged before the shuffle.
+
+    ``columns`` of the row also stand beside it, so that a use of just those shuffles no more.
+    """
+    equal_rows = keyed_rows(docs).groupBy(*KEY, *(F.col("row")[c].alias(c) for c in columns))
+    return equal_rows.agg(F.first("row").alias("row"), F.count("*").alias("copies"))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

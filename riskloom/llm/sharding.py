@@ -96,7 +96,7 @@ def _slotted(records: DataFrame, n_slots: int) -> DataFrame:
     steps = F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(n_slots)) - 1))
     home = F.pmod("key_hash", F.lit(n_slots))
     return (
-        distinct_rows(records)
+        distinct_rows(records, "size")
         .withColumn("step", steps)
         .withColumn("virtual_slot", ((home + F.col("step")) % n_slots).cast("int"))
         .withColumn("copies", F.ceil((F.col("copies") - F.col("step")) / n_slots))
@@ -125,7 +125,7 @@ def assign_shards(
     )
     slotted = _slotted(sized, n_slots)
     slot_rows, slot_bytes = [0] * n_slots, [0] * n_slots
-    totals = F.sum("copies"), F.sum(F.col("copies") * F.col("row.size"))
+    totals = F.sum("copies"), F.sum(F.col("copies") * F.col("size"))
     for slot, n_rows, n_bytes in slotted.groupBy("virtual_slot").agg(*totals).collect():
         slot_rows[slot], slot_bytes[slot] = n_rows, n_bytes
     slot_map = _revise_map(records.sparkSession, map_folder, slot_bytes, n_shards)
