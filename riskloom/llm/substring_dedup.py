@@ -1,9 +1,9 @@
 """Removing repeated word sequences through a compacted de Bruijn graph.
 
-Every text is a walk whose edges are word k-mers. The graph is sparse: only the k-mers that a
-window picks as its minimizer become edges, and k is just over half a window, so consecutive edges
-overlap and a path still spells its whole text. Equal windows pick equal edges, so no repeat is lost.
-See Rautiainen and Marschall, "MBG: Minimizer-based sparse de Bruijn graph construction" (2021).
+Every text is a walk whose edges are word k-mers. The graph is sparse: only the k-mers that a window
+picks as its minimizer become edges, and k is just over half a window, so consecutive edges overlap
+and a path still spells its whole text. Equal windows pick equal edges, so no repeat is lost. See
+Rautiainen and Marschall, "MBG: Minimizer-based sparse de Bruijn graph construction" (2021).
 
 1. Keep the edges that are walked more than once.
 2. Compact them by joins into paths that no walk enters, leaves or ends in half-way.
@@ -13,8 +13,7 @@ See Rautiainen and Marschall, "MBG: Minimizer-based sparse de Bruijn graph const
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +41,7 @@ def _keys(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
 
 
 def _walk(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Each text's edges: the ``kmer``, its ``start``, and the next edge ``gap`` words further."""
+    """Each text's edges: the ``kmer``, its ``start``, and a tag of the edge ``gap`` words on."""
     words, k = split_words(batch["text"]), _kmer_words(window)
     letters = Texts.of(words.strings)
     unused_bits = (64 - 8 * np.minimum(letters.lengths, 8)).astype(np.uint64)
@@ -61,44 +60,40 @@ def _walk(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
             **_keys(batch, rows),
             "start": (starts - words.bounds[rows]).astype(np.int32),
             "kmer": kmers,
-            "next_kmer": np.roll(kmers, -1) * goes_on,
+            "successor": (np.roll(kmers, -1) * goes_on).astype(np.int32),
             "gap": (np.diff(starts, append=0) * goes_on).astype(np.int32),
         }
     )
 
 
-def _mark_twins(batches: list[pa.RecordBatch], value: str) -> pa.RecordBatch:
-    """Flag the rows whose ``value`` repeats right here, and salt all but the first of them."""
-    rows = pa.concat_batches(batches)
-    codes = rows[value].dictionary_encode().indices.to_numpy()
-    is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-    salt = np.where(is_first, 0, np.arange(len(codes), dtype=np.int32))
-    twin = np.bincount(codes)[codes] > 1
-    return rows.append_column("twin", pa.array(twin)).append_column("salt", pa.array(salt))
+def _with_twins(batches: Iterable[pa.RecordBatch], value: str) -> Iterator[pa.RecordBatch]:
+    """Flag each row whose ``value`` has a ``twin`` nearby, and salt all but the first of them.
 
-
-def _repeated(
-    texts: DataFrame, derive: Callable[[pa.RecordBatch], pa.RecordBatch], fields: str, value: str
-) -> DataFrame:
-    """Those of the rows that ``derive`` makes from ``texts`` whose ``value`` occurs twice or more.
-
-    Values that repeat within a task are settled there and only one of them meets the rest, so a
-    passage that a third of the corpus shares sends one row per half million to its group.
+    Twins are known to repeat, so only one of them has to meet the rest: a passage that a third of
+    the corpus shares sends one row per half million to its group.
     """
 
-    def derive_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for batch in sliced(batches):
-            waiting.append(derive(batch))
-            if sum(map(len, waiting)) >= _LOCAL_ROWS:
-                yield _mark_twins(waiting, value)
-                waiting = []
-        if waiting:
-            yield _mark_twins(waiting, value)
-
+    def marked(rows: pa.RecordBatch) -> pa.RecordBatch:
+        codes = rows[value].dictionary_encode().indices.to_numpy()
+        is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+        salt = np.where(is_first, 0, np.arange(len(codes), dtype=np.int32))
+        twin = np.bincount(codes)[codes] > 1
+        return rows.append_column("twin", pa.array(twin)).append_column("salt", pa.array(salt))
+
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _LOCAL_ROWS:
+            yield marked(pa.concat_batches(waiting))
+            waiting = []
+    if waiting:
+        yield marked(pa.concat_batches(waiting))
+
+
+def _repeated(rows: DataFrame, value: str) -> DataFrame:
+    """Those rows from ``_with_twins`` whose ``value`` occurs twice or more."""
     return (
-        texts.mapInArrow(derive_all, f"{KEY_FIELDS}, {fields}, twin boolean, salt int")
-        .withColumn("met", F.count("*").over(Window.partitionBy(value, "salt")))
+        rows.withColumn("met", F.count("*").over(Window.partitionBy(value, "salt")))
         .where(F.col("twin") | (F.col("met") > 1))
         .drop("twin", "salt", "met")
     )
@@ -106,8 +101,12 @@ def _repeated(
 
 def repeated_visits(texts: DataFrame, window: int) -> DataFrame:
     """Every place where a keyed text walks an edge that is walked more than once."""
-    fields = "start int, kmer long, next_kmer long, gap int"
-    visits = _repeated(spread(texts), partial(_walk, window), fields, "kmer")
+
+    def walk_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _with_twins((_walk(window, batch) for batch in sliced(batches)), "kmer")
+
+    fields = f"{KEY_FIELDS}, start int, kmer long, successor int, gap int, twin boolean, salt int"
+    visits = _repeated(spread(texts).mapInArrow(walk_all, fields), "kmer")
     return materialize(visits.withColumn("salt", F.spark_partition_id()))
 
 
@@ -119,23 +118,20 @@ def compact_paths(visits: DataFrame, window: int) -> DataFrame:
     share their walks, and so their first walk: along that text the n-th opening belongs to the n-th
     closing, which pairs the ends in one join however long the path is.
     """
-    one_way = (F.min("next_kmer") == F.max("next_kmer")) & (F.min("gap") == F.max("gap"))
+    one_way = (F.min("successor") == F.max("successor")) & (F.min("gap") == F.max("gap"))
     edges = materialize(
         visits.groupBy("kmer")
         .agg(
             F.count("*").alias("n_walks"),
-            F.when(one_way & (F.min("gap") > 0), F.min("next_kmer")).alias("next_kmer"),
-            F.min("gap").alias("gap"),
+            F.when(one_way & (F.min("gap") > 0), F.min("gap")).alias("gap"),
             F.min(F.struct(*KEY, "start")).alias("first_walk"),
         )
-        .select("kmer", "n_walks", "next_kmer", "gap", "first_walk.*")
+        .select("kmer", "n_walks", "gap", "first_walk.*")
     )
-    junction = [*KEY, "n_walks", "kmer", "start"]
-    entries = edges.select(*junction)
+    junction = [*KEY, "n_walks", "start"]
     exits = edges.select(
         *KEY,
         "n_walks",
-        F.col("next_kmer").alias("kmer"),
         (F.col("start") + F.col("gap")).alias("start"),
         (F.col("start") + _kmer_words(window)).alias("stop"),
     )
@@ -144,8 +140,8 @@ def compact_paths(visits: DataFrame, window: int) -> DataFrame:
         along_text = Window.partitionBy(*KEY).orderBy(position)
         return ends.withColumn("nth", F.row_number().over(along_text))
 
-    openings = numbered(entries.join(exits, junction, "left_anti"), "start")
-    closings = numbered(exits.join(entries, junction, "left_anti").select(*KEY, "stop"), "stop")
+    openings = numbered(edges.join(exits, junction, "left_anti"), "start")
+    closings = numbered(exits.join(edges, junction, "left_anti").select(*KEY, "stop"), "stop")
     n_words = (F.col("stop") - F.col("start")).alias("n_words")
     return openings.join(closings, [*KEY, "nth"]).select("kmer", n_words, "n_walks")
 
@@ -169,6 +165,29 @@ def _claims(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({**_keys(batch, claimed.owners), **claimed.local(), "digest": digests})
 
 
+def _merge_settled(claims: pa.RecordBatch) -> pa.RecordBatch:
+    """Fuse the overlapping claims of each text that a twin has already confirmed."""
+    owners = claims["key_hash"].dictionary_encode().indices.to_numpy().astype(np.int64)
+    origins = np.arange(len(claims) + 1) << 32
+    starts, stops = (origins[owners] + claims[name].to_numpy() for name in ("start", "stop"))
+    merged = Spans(origins, owners, starts, stops).merged()
+    stand_ins = claims.take(np.unique(owners, return_index=True)[1][merged.owners])
+    return pa.record_batch(dict(zip(claims.schema.names, stand_ins.columns)) | merged.local())
+
+
+def _verify(located: DataFrame, window: int) -> DataFrame:
+    """The spans, in and around the located paths, whose words occur somewhere else too."""
+
+    def claim_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for claims in _with_twins((_claims(window, batch) for batch in sliced(batches)), "digest"):
+            settled = claims["salt"].to_numpy() > 0
+            yield claims.filter(~settled)
+            yield _merge_settled(claims.filter(settled))
+
+    fields = f"{KEY_FIELDS}, start int, stop int, digest binary, twin boolean, salt int"
+    return _repeated(located.mapInArrow(claim_all, fields), "digest")
+
+
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         words = split_words(batch["text"])
@@ -204,7 +223,5 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
     places = salted_join(visits, compact_paths(visits, window), "kmer")
     stop = (F.col("start") + F.col("n_words")).alias("stop")
     located = with_spans(texts, materialize(places.select(*KEY, "start", stop)), "inner")
-    fields = "start int, stop int, digest binary"
-    verified = _repeated(located, partial(_claims, window), fields, "digest")
     result = f"doc_id long, text string, n_words long, n_removed long, removed {SPANS_TYPE}"
-    return with_spans(texts, verified, "left").mapInArrow(_cut, result)
+    return with_spans(texts, _verify(located, window), "left").mapInArrow(_cut, result)
