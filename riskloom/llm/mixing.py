@@ -39,10 +39,13 @@ class Mix:
     stream: DataFrame
     usage: DataFrame
 
-    def documents(self) -> DataFrame:
-        """The input rows with all their columns, each as often as the mix takes it."""
-        uses = self.stream.select(*KEY)
-        return distinct_rows(self.docs).join(uses, list(KEY)).select("row.*")
+    def documents(self, in_order: bool = False) -> DataFrame:
+        """The input rows with all their columns, each as often as the mix takes it.
+
+        ``in_order`` sorts them as the stream is, at the price of shuffling the texts once more.
+        """
+        used = distinct_rows(self.docs).join(self.stream.select(*KEY, "stream_end"), list(KEY))
+        return (used.orderBy("stream_end") if in_order else used).select("row.*")
 
 
 def _join_by_source(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:

@@ -40,15 +40,23 @@ def _keys(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
     return {name: batch[name].take(rows) for name in KEY}
 
 
+def _kmer_ranks(words: Words, k: int) -> np.ndarray:
+    """A cheap number for the k-mer at each word, from the first eight bytes of its words.
+
+    It only decides which k-mers become edges, so different k-mers may well share it.
+    """
+    letters = Texts.of(words.strings)
+    unused_bits = (64 - 8 * np.minimum(letters.lengths, 8)).astype(np.uint64)
+    beginnings = eight_bytes(letters.data)[letters.bounds[:-1]] << unused_bits >> unused_bits
+    sums = np.cumsum(np.append(np.uint64(0), scramble(beginnings)))
+    return sums[k:] - sums[:-k]
+
+
 def _walk(window: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Each text's edges: the ``kmer``, its ``start``, and a tag of the edge ``gap`` words on."""
     words, k = split_words(batch["text"]), _kmer_words(window)
-    letters = Texts.of(words.strings)
-    unused_bits = (64 - 8 * np.minimum(letters.lengths, 8)).astype(np.uint64)
-    beginnings = eight_bytes(letters.data)[letters.bounds[:-1]] << unused_bits
-    sums = np.cumsum(np.append(np.uint64(0), scramble(beginnings >> unused_bits)))
     windows = ranges(words.bounds[:-1], np.maximum(words.counts - window + 1, 0))
-    chosen = minimizers(sums[k:] - sums[:-k], window - k + 1)[windows]
+    chosen = minimizers(_kmer_ranks(words, k), window - k + 1)[windows]
 
     starts = chosen[np.diff(chosen, prepend=-1) > 0]
     rows = row_of(words.bounds, starts)

@@ -7,7 +7,7 @@ import pytest
 from riskloom.llm import queries
 from riskloom.llm.mixing import mix_sources, source_targets
 from tests.llm.corpora import with_clashing_columns, words_of
-from tests.support import assert_rows, frame_of, rows_of
+from tests.support import assert_rows, column_of, frame_of, rows_of
 
 
 def sourced(spark, docs):
@@ -66,8 +66,10 @@ def test_the_documents_repeat_as_planned_however_they_are_partitioned(spark, doc
 def test_every_prefix_of_the_stream_keeps_the_proportions(spark):
     docs = [(n, "one two three", source) for n, source in enumerate("aaabbc" * 100)]
     weights = weights_of(spark, [("a", 1.0), ("b", 1.0), ("b", 2.0), ("c", 0.0), ("unknown", 9.0)])
-    stream = mix_sources(sourced(spark, docs), weights, budget_ratio=0.4).stream
-    ends, sources = zip(*rows_of(stream.orderBy("finish", "source").select("stream_end", "source")))
+    mix = mix_sources(sourced(spark, docs), weights, budget_ratio=0.4)
+    stream = mix.stream.orderBy("finish", "source")
+    ends, sources = zip(*rows_of(stream.select("stream_end", "source")))
+    assert column_of(mix.documents(in_order=True), "source") == list(sources)
     assert list(ends) == list(range(3, 721, 3)) and set(sources) == {"a", "b"}
     from_a = accumulate(source == "a" for source in sources)
     assert all(abs(count - served / 4) <= 1 for served, count in enumerate(from_a, 1))
@@ -80,6 +82,11 @@ def test_targets_stop_at_what_weighted_sources_can_give(spark):
     assert_rows(targets, [("a", 20.0), ("b", 60.0), ("c", 0.0), ("d", 0.0)])
 
 
+def test_a_very_long_text_is_counted_and_taken_whole(spark):
+    usage = queries.training_mix(sourced(spark, [(1, "a " * 1_000_000, "s")])).usage
+    assert rows_of(usage) == [(1, "s", 1_000_000, 1_000_000, 1_500_000.0, 1_000_000)]
+
+
 def test_tables_without_words_give_an_empty_mix(spark):
     assert queries.training_mix(sourced(spark, [])).usage.isEmpty()
     blank = queries.training_mix(sourced(spark, [(1, None, None)]))
