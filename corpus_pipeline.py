@@ -2,6 +2,9 @@
 
 Each stage's result is written as Parquet to the shared folder and read back by the next, so a lost
 executor costs at most part of one stage. Run it as ``spark-submit corpus_pipeline.py DATA OUTPUT``.
+
+Every stage reads whole texts, judges a row with a null or repeated id by its own content, passes
+further columns through, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -21,27 +24,42 @@ from riskloom.sources.scratch import materialize, output_folder, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the grammar, fitted to the table ``labels``, finds toxic."""
+    """Drop the documents that the grammar, fitted to the table ``labels``, finds toxic.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, queries.trained_toxicity_model(spark, docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact or near copies."""
+    """Keep one document of each group of exact or near copies.
+
+    It has the smallest id, null last. Repeated rows are copies, as are all null and blank texts.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
+    """Drop the documents that hold an item of the table ``benchmark``.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out or repeat them until each source has its target share of the words."""
+    """Leave documents out or repeat them until each source has its target share of the words.
+
+    The null source counts as a source, and texts without words are left out.
+    """
     return queries.training_mix(docs).documents()
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add to each document its shard, of near equal bytes, and its position there."""
+    """Add to each document its shard, of near equal bytes, and its position there.
+
+    All rows stay. Columns named like the ones that ``assign_shards`` adds are replaced.
+    """
     map_folder = output_folder(spark, None, "slot-map")
     return assign_shards(docs, queries.record_bytes(), queries.N_SHARDS, map_folder)
 
