@@ -15,9 +15,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share costly per-row work between all cores if ``scan`` has too few splits to do so."""
+    """Share costly per-row work between all cores if ``scan`` has too few splits to do so.
+
+    A plan that already shuffles is left alone, since asking for its partitions would run it.
+    """
+    if scan.isStreaming or "Adaptive" in scan._jdf.queryExecution().executedPlan().nodeName():
+        return scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+    if 2 * scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores)
 

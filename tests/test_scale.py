@@ -213,6 +213,11 @@ def test_a_scan_with_enough_splits_is_not_spread(spark):
     assert spread(scan) is scan
 
 
+def test_spreading_does_not_run_a_plan_that_shuffles(spark):
+    failing = spark.range(9).select(F.assert_true(F.col("id") < 0).cast("int")).distinct()
+    assert spread(failing) is failing
+
+
 def test_running_totals_carry_over_from_stretch_to_stretch(spark):
     rows = spark.range(200).withColumn("parity", F.col("id") % 2)
     summed = with_running_totals(rows, ["parity"], F.floor(rows.id / 7), ["id"], {"sum": rows.id})
