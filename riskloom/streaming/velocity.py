@@ -40,6 +40,7 @@ class VelocityMetrics(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.hours = HourlyVelocity(spark, f"{folder}/hours")
+        self.tables.append(self.hours.table)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_pending(self.hours.table, batch_id):

@@ -33,6 +33,18 @@ def test_merging_transactions_again_doubles_nothing(spark, tmp_path):
     assert column_of(current.quarantine.read(), "occurrences") == [2]
 
 
+def test_a_repeated_merge_reports_every_id_of_its_increment(spark, tmp_path):
+    current, unchanged = CurrentTransactions(spark, str(tmp_path)), payment(2, fraud_flag=0)
+    current.merge(payments(spark, [payment(1, fraud_flag=0), unchanged, payment(4)]))
+    increment = payments(spark, [payment(1, received_at=JULY, fraud_flag=1), unchanged, payment(3)])
+    for _ in range(2):
+        report = current.merge(increment, batch_id=1)
+        assert_rows(
+            report.select("transaction_id", "action", "previous_fraud_flag", "fraud_flag"),
+            [("1", "updated", 0, 1), ("2", "updated", 0, 0), ("3", "inserted", None, None)],
+        )
+
+
 def test_a_velocity_refresh_takes_only_what_arrived_since_the_last(spark, tmp_path):
     first = [payment(1, "2024-01-01 10:00", 1), payment(2, "2024-03-10 02:30", 2)]
     grown = [*first, payment(3, "2024-01-01 10:30", 4, received_at=datetime(2024, 3, 10, 3))]
