@@ -7,14 +7,15 @@ per source, and the stream is cut at the budget. See Demers, Keshav and Shenker,
 Simulation of a Fair Queueing Algorithm" (SIGCOMM 1989).
 
 Only ids and sizes are sorted. Both running sums are taken per range and then offset by the ranges
-before, so a source that holds a third of the corpus is spread like any other.
+before, so a source that holds a third of the corpus is spread like any other. Equal rows are
+counted and numbered, so each takes a turn of its own and no task has to hold them all.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.rows import KEY, distinct_rows, row_key, shuffle_partitions
@@ -22,6 +23,8 @@ from riskloom.llm.texts import WORD_PATTERN
 from riskloom.operators.frames import spread, with_running_totals
 from riskloom.sources.scratch import materialize
 
+# Equal rows travel between tasks as one row for each lot of this many.
+COPIES_PER_LOT = 4096
 _RANGES_PER_PARTITION = 8
 
 
@@ -29,10 +32,11 @@ _RANGES_PER_PARTITION = 8
 class Mix:
     """The outcome of ``mix_sources``.
 
-    ``stream`` has one row per use of a document: its key, ``doc_id``, ``source``, ``size``,
-    ``epoch`` (from 0), virtual ``finish`` time, and ``stream_end``, the words in the mix up to and
-    including it, by which it is ordered. ``usage`` has one row per input row: ``doc_id``,
-    ``source``, ``size``, ``source_size``, the source's ``target``, and the words ``taken``.
+    ``stream`` has one row per use of a document: its key, its ``copy`` number among equal rows,
+    ``doc_id``, ``source``, ``size``, ``epoch`` (from 0), virtual ``finish`` time, and
+    ``stream_end``, the words in the mix up to and including it, by which it is ordered. ``usage``
+    has one row per input row: ``doc_id``, ``source``, ``size``, ``source_size``, the source's
+    ``target``, and the words ``taken``.
     """
 
     docs: DataFrame
@@ -44,10 +48,30 @@ class Mix:
 
         ``in_order`` sorts them as the stream is, at the price of shuffling the texts once more.
         """
-        used = distinct_rows(self.docs).join(self.stream.select(*KEY, "stream_end"), list(KEY))
+        lot = F.floor(F.col("copy") / COPIES_PER_LOT).alias("lot")
+        uses = self.stream.groupBy(*KEY, lot).agg(F.collect_list("stream_end").alias("ends"))
+        lots = _deal_lots(distinct_rows(self.docs).join(uses, list(KEY)))
+        used = lots.select("row", F.explode("ends").alias("stream_end"))
         return (used.orderBy("stream_end") if in_order else used).select("row.*")
 
 
+def _deal_lots(lots: DataFrame) -> DataFrame:
+    """Leave the first ``lot`` of every row where it is, and deal any further ones to all tasks."""
+    # By the bare columns, Spark could reuse an earlier shuffle that it has merged into one task.
+    is_first, task = F.col("lot") == 0, F.xxhash64(*KEY, "lot")
+    further = lots.where(~is_first).repartition(shuffle_partitions(lots.sparkSession), task)
+    return lots.where(is_first).unionByName(further)
+
+
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers equal rows from 0. They are counted before they are shuffled."""
+    last, first = F.col("count") - 1, F.col("lot") * COPIES_PER_LOT
+    lots = F.explode(F.sequence(F.lit(0), F.floor(last / COPIES_PER_LOT)))
+    copies = F.explode(F.sequence(first, F.least(last, first + COPIES_PER_LOT - 1)))
+    counted = rows.groupBy(*rows.columns).count().withColumn("lot", lots)
+    return _deal_lots(counted).select(*rows.columns, copies.alias("copy"))
+
+
 def _join_by_source(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
     """Left-join on ``source`` and ``keys``, with the null source as a source like any other."""
     boxed = F.array("source")
@@ -100,9 +124,11 @@ def mix_sources(
         raise ValueError("budget_ratio must not be negative, and max_epochs must be at least 1")
     n_ranges = _RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sized = materialize(spread(docs).select(*row_key(docs), "doc_id", "source", size.alias("size")))
-    shuffled = sized.withColumn("turn", F.xxhash64(F.lit(seed), *KEY)).withColumn(
-        "range", F.shiftright("turn", 64 - n_ranges.bit_length())
+    sized = spread(docs).select(*row_key(docs), "doc_id", "source", size.alias("size"))
+    shuffled = (
+        materialize(_number_copies(sized))
+        .withColumn("turn", F.xxhash64(F.lit(seed), *KEY, "copy"))
+        .withColumn("range", F.shiftright("turn", 64 - n_ranges.bit_length()))
     )
 
     stretches = materialize(shuffled.groupBy("source", "range").agg(F.sum("size").alias("words")))
@@ -115,7 +141,7 @@ def mix_sources(
         stretches.withColumn("before", F.sum("words").over(in_source) - F.col("words")),
         materialize(source_targets(sources, budget_ratio, max_epochs)),
     )
-    in_range = Window.partitionBy("source", "range").orderBy("turn", *KEY)
+    in_range = Window.partitionBy("source", "range").orderBy("turn", *KEY, "copy")
     so_far = F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
     queued = materialize(
         _join_by_source(shuffled, offsets, "range")
@@ -123,12 +149,9 @@ def mix_sources(
         .drop("turn", "range", "words", "before")
     )
 
-    stream = _serve(queued.where(_can_be_taken()), max_epochs, n_ranges)
-    return Mix(docs, stream.drop("given"), _usage(queued, stream))
-
-
-def _can_be_taken() -> Column:
-    return (F.col("size") > 0) & (F.col("target") > 0)
+    can_be_taken = (F.col("size") > 0) & (F.col("target") > 0)
+    stream = _serve(queued.where(can_be_taken), max_epochs, n_ranges)
+    return Mix(docs, stream, _usage(queued, stream))
 
 
 def _serve(queued: DataFrame, max_epochs: int, n_ranges: int) -> DataFrame:
@@ -142,17 +165,14 @@ def _serve(queued: DataFrame, max_epochs: int, n_ranges: int) -> DataFrame:
     return (
         with_running_totals(uses, [], time_range, order, {"stream_end": F.col("size")})
         .where(F.col("stream_end") <= F.col("budget"))
-        .select(*KEY, "doc_id", "source", "size", "given", "epoch", "finish", "stream_end")
+        .select(*KEY, "copy", "doc_id", "source", "size", "epoch", "finish", "stream_end")
     )
 
 
 def _usage(queued: DataFrame, stream: DataFrame) -> DataFrame:
-    # Equal rows share a key, but differ in the words that their source had given by their turn.
-    taken = stream.groupBy(*KEY, "given").agg(F.sum("size").alias("taken"))
+    taken = stream.groupBy(*KEY, "copy").agg(F.sum("size").alias("taken"))
     return (
-        queued.where(_can_be_taken())
-        .join(taken, [*KEY, "given"], "left")
-        .unionByName(queued.where(~_can_be_taken()), allowMissingColumns=True)
+        queued.join(taken, [*KEY, "copy"], "left")
         .select("doc_id", "source", "size", "source_size", "target", "taken")
         .fillna(0, "taken")
     )

@@ -3,8 +3,9 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
-from riskloom.llm import queries
+from riskloom.llm import mixing, queries
 from riskloom.llm.mixing import mix_sources, source_targets
 from tests.llm.corpora import with_clashing_columns, words_of
 from tests.support import assert_rows, column_of, frame_of, rows_of
@@ -75,6 +76,18 @@ def test_every_prefix_of_the_stream_keeps_the_proportions(spark):
     assert all(abs(count - served / 4) <= 1 for served, count in enumerate(from_a, 1))
 
 
+def test_a_much_repeated_row_is_scattered_over_the_stream_and_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "COPIES_PER_LOT", 16)
+    docs = [(0 if n % 3 == 0 else n, "word", "a") for n in range(3000)]
+    mix = mix_sources(sourced(spark, docs), weights_of(spark, [("a", 1.0)]), 2, max_epochs=2)
+    ends = column_of(mix.stream.where("doc_id = 0"), "stream_end")
+    per_tenth = Counter((end - 1) // 600 for end in ends)
+    assert per_tenth == pytest.approx(dict.fromkeys(range(10), 200), abs=50)
+    placed = rows_of(mix.documents().select("doc_id", F.spark_partition_id()))
+    per_task = Counter(task for doc_id, task in placed if doc_id == 0)
+    assert len(placed) == 6000 and per_task.total() == 2000 and max(per_task.values()) < 600
+
+
 def test_targets_stop_at_what_weighted_sources_can_give(spark):
     rows = [("a", 10, 1.0), ("b", 30, 1.0), ("c", 60, None), ("d", 0, 1.0)]
     sources = frame_of(spark, "source string, source_size long, weight double", rows)
