@@ -1,7 +1,9 @@
 """Reading only those parts of sorted Parquet files that can hold some wanted keys.
 
 Parquet keeps the lowest and highest value of every page, but tests a long ``IN`` list only against
-its two ends. The wanted keys are therefore turned into a bounded number of narrow ranges.
+its two ends. Neighbouring keys are therefore fused into ranges, and scattered ones are named in
+short lists, at the price of one page each however large the table is. If that would make the filter
+too long, it leaves out only the widest gaps. All this decides what is read, never what is found.
 """
 
 from __future__ import annotations
@@ -9,12 +11,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
+from os.path import commonprefix
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Writer options for tables that are read by key: a key costs one such page per file that spans it.
-SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
+PAGE_ROWS = 256
+SMALL_PAGES = {"parquet.page.row.count.limit": str(PAGE_ROWS)}
+# By default Spark hands a list of up to this length to Parquet value by value.
+KEYS_PER_LIST = 10
+# These bound the planning time of a filter, and the keys collected at a time to build it.
+MAX_LISTED = 4096
 MAX_RANGES = 192
 MAX_COLLECTED = 10_000
 
@@ -22,53 +31,89 @@ Key = str | int | date
 Range = tuple[Key, Key]
 
 
-def _place(key: Key) -> int:
-    """A number that rises with the key, to tell wide gaps from narrow ones."""
-    if isinstance(key, str):
-        return int.from_bytes(key.encode()[:64].ljust(64, b"\0"))
-    return key.toordinal() if isinstance(key, date) else key
+def _distance(low: Key, high: Key) -> int:
+    """How far apart two keys lie. Texts that differ in a final number count as that number."""
+    if not isinstance(low, str):
+        return (high - low).days if isinstance(low, date) else high - low
+    shared = len(commonprefix([low, high]))
+    if len(low) == len(high) <= 64 and (low[shared:] + high[shared:]).isdecimal():
+        return int(high[shared:]) - int(low[shared:])
+    start, end = (int.from_bytes(key.encode()[:64].ljust(64, b"\0")) for key in (low, high))
+    return end - start
+
 
+def _stretches(wanted: DataFrame, column: str) -> list[Range]:
+    """Ordered ranges that hold all keys, one each if there are at most ``MAX_COLLECTED``.
 
-def covering_ranges(wanted: DataFrame, column: str) -> list[Range]:
-    """At most ``MAX_RANGES`` ordered ranges that hold all keys and leave out the widest gaps."""
+    More keys are cut into that many equal shares. The widest shares are cut again, since one stray
+    key would otherwise hide the gap beside it.
+    """
     keys = wanted.select(column).dropna().distinct()
-    ranges = sorted((key, key) for (key,) in keys.limit(MAX_COLLECTED + 1).collect())
-    if len(ranges) > MAX_COLLECTED:
-        step = math.ceil(wanted.count() / MAX_COLLECTED)
-        stretch = F.floor(F.monotonically_increasing_id() / step)
-        stretches = keys.orderBy(column).withColumn("_stretch", stretch).groupBy("_stretch")
-        ranges = sorted(row[1:] for row in stretches.agg(F.min(column), F.max(column)).collect())
-
-    def gap_before(index: int) -> int:
-        return _place(ranges[index][0]) - _place(ranges[index - 1][1])
-
-    cuts = sorted(sorted(range(1, len(ranges)), key=gap_before, reverse=True)[: MAX_RANGES - 1])
-    spans = zip([0, *cuts], [*cuts, len(ranges)])
-    return [(ranges[start][0], ranges[stop - 1][1]) for start, stop in spans if ranges]
-
-
-def _within(key: Column, ranges: Sequence[Range]) -> Column:
-    if len(ranges) == 1:
-        low, high = ranges[0]
-        return key == low if low == high else key.between(low, high)
-    half = len(ranges) // 2
-    lower, upper = _within(key, ranges[:half]), _within(key, ranges[half:])
-    if half < 8:
-        return lower | upper
-    # The guards make testing a row a binary search.
-    return (key < ranges[half][0]) & lower | (key >= ranges[half][0]) & upper
-
-
-def near_keys(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` occurs in ``wanted``, which may be of any size, and some others."""
-    ranges, key = covering_ranges(wanted, column), F.col(column)
+    found = keys.limit(MAX_COLLECTED + 1).collect()
+    if len(found) <= MAX_COLLECTED:
+        return sorted((key, key) for (key,) in found)
+    step = math.ceil(wanted.count() / MAX_COLLECTED)
+    stretch = F.floor(F.monotonically_increasing_id() / step)
+    stretches = keys.orderBy(column).withColumn("_stretch", stretch).groupBy("_stretch")
+    shares = [row[1:] for row in stretches.agg(F.min(column), F.max(column)).collect()]
+    shares.sort(key=lambda ends: _distance(*ends), reverse=True)
+    in_widest = _in_ranges(keys, column, sorted(shares[:MAX_RANGES]))
+    return sorted(shares[MAX_RANGES:] + _stretches(in_widest, column))
+
+
+def covering_ranges(wanted: DataFrame, column: str, keys_per_page: int = 1) -> list[Range]:
+    """Ordered ranges that hold all keys and leave out each gap that could hold a page.
+
+    If they would number over ``MAX_LISTED``, or over ``MAX_RANGES`` without those of a single key,
+    only the widest gaps are left out and there are ``MAX_RANGES`` in all.
+    """
+    stretches = _stretches(wanted, column)
+    gaps = {at: _distance(a[1], b[0]) for at, (a, b) in enumerate(pairwise(stretches), 1)}
+    cuts = sorted((at for at in gaps if gaps[at] > keys_per_page), key=gaps.get, reverse=True)
+
+    def cut_at(chosen: list[int]) -> list[Range]:
+        spans = pairwise([0, *sorted(chosen), len(stretches)])
+        return [(stretches[start][0], stretches[stop - 1][1]) for start, stop in spans if stop]
+
+    ranges = cut_at(cuts)
+    if len(ranges) > MAX_LISTED or sum(low != high for low, high in ranges) > MAX_RANGES:
+        return cut_at(cuts[: MAX_RANGES - 1])
+    return ranges
+
+
+def _literal(key: Key) -> str:
+    """The key in SQL. Text is given as bytes, so that nothing in it can be read as SQL."""
+    if isinstance(key, str):
+        return f"CAST(X'{key.encode().hex()}' AS STRING)"
+    return f"DATE '{key}'" if isinstance(key, date) else f"{key:d}"
+
+
+def _within(key: str, ranges: Sequence[Range]) -> str:
+    """A SQL condition that finds ``key`` in the ordered ranges by binary search."""
+    if len(ranges) > KEYS_PER_LIST:
+        half = math.ceil(len(ranges) / KEYS_PER_LIST) // 2 * KEYS_PER_LIST
+        lower, upper = _within(key, ranges[:half]), _within(key, ranges[half:])
+        middle = _literal(ranges[half][0])
+        return f"{key} < {middle} AND ({lower}) OR {key} >= {middle} AND ({upper})"
+    listed = ", ".join(_literal(low) for low, high in ranges if low == high)
+    wide = [f"{key} >= {_literal(a)} AND {key} <= {_literal(b)}" for a, b in ranges if a != b]
+    return " OR ".join([f"{key} IN ({listed})", *wide] if listed else wide)
+
+
+def _in_ranges(table: DataFrame, column: str, ranges: Sequence[Range]) -> DataFrame:
     if not ranges:
         return table.limit(0)
+    is_inside = F.expr(_within(f"`{column}`", ranges))
     # A lambda keeps the filter out of whole-stage code, where it would be too large to compile.
-    return table.where(_within(key, ranges) & F.forall(F.array(key), F.isnotnull))
+    return table.where(is_inside & F.forall(F.array(column), F.isnotnull))
+
 
+def matching_keys(
+    table: DataFrame, wanted: DataFrame, keys: Sequence[str], keys_per_page: int = 1
+) -> DataFrame:
+    """The rows that equal a row of ``wanted``, which may be of any size, in ``keys``.
 
-def matching_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that equal a row of ``wanted`` in ``keys``; files are sorted by the first."""
-    near = near_keys(table, wanted, keys[0])
+    Files are sorted by the first of them, of which a page holds ``keys_per_page`` or more values.
+    """
+    near = _in_ranges(table, keys[0], covering_ranges(wanted, keys[0], keys_per_page))
     return near.join(wanted.select(*keys), list(keys), "left_semi").select(*table.columns)

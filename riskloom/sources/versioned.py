@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from riskloom.operators.frames import stack
 from riskloom.operators.keys import first_by_key
 from riskloom.sources import folders
-from riskloom.sources.pruning import SMALL_PAGES, matching_keys
+from riskloom.sources.pruning import PAGE_ROWS, SMALL_PAGES, matching_keys
 from riskloom.sources.scratch import staged
 
 # This many folders that hold equally many writes are folded into one. A row is thus rewritten only
@@ -73,7 +73,8 @@ class VersionedTable:
 
         Files are sorted by the first key column, and only the pages near wanted values are read.
         """
-        return matching_keys(self.read(), wanted, self.key)
+        keys_per_page = PAGE_ROWS if len(self.key) == 1 else 1
+        return matching_keys(self.read(), wanted, self.key, keys_per_page)
 
     @contextmanager
     def compare(self, rows: DataFrame, columns: Sequence[str] = ()) -> Iterator[DataFrame]:

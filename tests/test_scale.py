@@ -187,12 +187,37 @@ def test_ranges_cover_any_number_of_keys_and_skip_the_wide_gaps(spark, monkeypat
     monkeypatch.setattr(pruning, "MAX_RANGES", 3)
     keys = [-7000, *range(1000), 5000, 5001, None]
     ranges = pruning.covering_ranges(frame_of(spark, "key long", keys), "key")
-    assert len(ranges) == 3
-    assert all(any(low <= key <= high for low, high in ranges) for key in keys[:-1])
+    assert ranges == [(-7000, -7000), (0, 999), (5000, 5001)]
     few = pruning.covering_ranges(frame_of(spark, "key long", keys[:50] + keys[-3:]), "key")
     assert few == [(-7000, -7000), (0, 48), (5000, 5001)]
 
 
+def test_each_of_many_scattered_keys_costs_one_page(spark, tmp_path):
+    def ids(count):
+        return spark.range(count).selectExpr("md5(string(id)) AS key")
+
+    table = VersionedTable(spark, str(tmp_path), ["key"])
+    table.replace(ids(1_000_000))
+    found = table.matching(ids(800))
+    assert rows_scanned(found) <= 800 * pruning.PAGE_ROWS
+    assert_rows(found, map(tuple, ids(800).collect()))
+
+
+def test_numbered_ids_within_a_page_of_each_other_form_one_range(spark):
+    keys = frame_of(spark, "key string", [f"T{n:06d}" for n in (7, *range(9000, 12_000, 3))])
+    ranges = pruning.covering_ranges(keys, "key", pruning.PAGE_ROWS)
+    assert ranges == [("T000007", "T000007"), ("T009000", "T011997")]
+    assert len(pruning.covering_ranges(keys, "key")) == 1001
+
+
+def test_keys_are_matched_whatever_characters_they_hold(spark, tmp_path):
+    # Made-up keys that would break a filter if they were pasted into SQL.
+    keys = ["", "'", "\\", "a' OR '1'='1", "${x}", "\x00", "\uffff", "\U0001f600", "٣", "4"]
+    table = VersionedTable(spark, str(tmp_path), ["key"])
+    table.replace(frame_of(spark, "key string", [*keys, "other", "5"]))
+    assert_rows(table.matching(frame_of(spark, "key string", [*keys, None])), zip(keys))
+
+
 def test_filtering_typed_records_does_not_parse_them_again(spark, odd_dir, final_plan):
     landing = read_table(spark, odd_dir, "landing_records")
     typed = typed_records(split_records(landing), TRANSACTIONS)
