@@ -47,8 +47,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not seen["edges"]:
             break
 
-    labels = passes.pop()
-    for leaders in reversed(passes):
+    labels = passes[-1]
+    for leaders in reversed(passes[:-1]):
         followed = leaders.join(labels.toDF("leader", "final"), "leader", "left")
         labels = followed.select("node", F.coalesce("final", "leader"))
-    return materialize(labels.toDF("node", "component"))
+    components = materialize(labels.toDF("node", "component"))
+    release(edges, *passes)
+    return components
