@@ -22,7 +22,7 @@ from riskloom.llm.rows import KEY, distinct_rows, row_key, salted_join
 from riskloom.llm.texts import map_texts, split_words
 from riskloom.operators.components import connected_components
 from riskloom.operators.frames import spread, stack
-from riskloom.sources.scratch import materialize, materialize_measured
+from riskloom.sources.scratch import materialize, materialize_measured, release
 
 SHINGLE_SEED = 42
 MAX_RADIUS = 6
@@ -158,6 +158,7 @@ def _groups(rows: DataFrame, radius: int, max_bucket: int) -> tuple[DataFrame, D
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     labelled = materialize(labelled.withColumn("salt", F.spark_partition_id()))
+    release(distinct, components)
     return labelled.drop("first"), labelled.groupBy("component").agg(F.min("first").alias("first"))
 
 
@@ -189,5 +190,7 @@ def drop_near_duplicates(
 
     It is the row with the smallest id, null last; a hash of the row decides between equal ids.
     """
-    _, firsts = _groups(_fingerprinted(docs, shingle_words), radius, max_bucket)
+    rows = _fingerprinted(docs, shingle_words)
+    _, firsts = _groups(rows, radius, max_bucket)
+    release(rows)
     return distinct_rows(docs).join(firsts.select("first.*"), list(KEY), "semi").select("row.*")
