@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.rows import KEY, distinct_rows, row_key, shuffle_partitions
+from riskloom.llm.rows import KEY, deal_lots, row_key, shuffle_partitions, with_rows
 from riskloom.llm.texts import WORD_PATTERN
 from riskloom.operators.frames import spread, with_running_totals
 from riskloom.sources.scratch import materialize
@@ -49,27 +49,17 @@ class Mix:
         ``in_order`` sorts them as the stream is, at the price of shuffling the texts once more.
         """
         lot = F.floor(F.col("copy") / COPIES_PER_LOT).alias("lot")
-        uses = self.stream.groupBy(*KEY, lot).agg(F.collect_list("stream_end").alias("ends"))
-        lots = _deal_lots(distinct_rows(self.docs).join(uses, list(KEY)))
-        used = lots.select("row", F.explode("ends").alias("stream_end"))
+        used = with_rows(self.stream.select(*KEY, lot, "stream_end"), self.docs)
         return (used.orderBy("stream_end") if in_order else used).select("row.*")
 
 
-def _deal_lots(lots: DataFrame) -> DataFrame:
-    """Leave the first ``lot`` of every row where it is, and deal any further ones to all tasks."""
-    # By the bare columns, Spark could reuse an earlier shuffle that it has merged into one task.
-    is_first, task = F.col("lot") == 0, F.xxhash64(*KEY, "lot")
-    further = lots.where(~is_first).repartition(shuffle_partitions(lots.sparkSession), task)
-    return lots.where(is_first).unionByName(further)
-
-
 def _number_copies(rows: DataFrame) -> DataFrame:
     """Add ``copy``, which numbers equal rows from 0. They are counted before they are shuffled."""
     last, first = F.col("count") - 1, F.col("lot") * COPIES_PER_LOT
     lots = F.explode(F.sequence(F.lit(0), F.floor(last / COPIES_PER_LOT)))
     copies = F.explode(F.sequence(first, F.least(last, first + COPIES_PER_LOT - 1)))
     counted = rows.groupBy(*rows.columns).count().withColumn("lot", lots)
-    return _deal_lots(counted).select(*rows.columns, copies.alias("copy"))
+    return deal_lots(counted).select(*rows.columns, copies.alias("copy"))
 
 
 def _join_by_source(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:

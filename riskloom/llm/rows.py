@@ -47,13 +47,28 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(docs), F.struct("*").alias("row"))
 
 
-def distinct_rows(docs: DataFrame, *columns: str) -> DataFrame:
-    """``keyed_rows`` with each row once and its number of ``copies``, merged before the shuffle.
+def distinct_rows(docs: DataFrame) -> DataFrame:
+    """``keyed_rows`` with each row once; copies are merged before the shuffle."""
+    return keyed_rows(docs).groupBy(*KEY).agg(F.first("row").alias("row"))
 
-    ``columns`` of the row also stand beside it, so that a use of just those shuffles no more.
+
+def deal_lots(lots: DataFrame) -> DataFrame:
+    """Leave ``lot`` 0 of every ``KEY`` where it is, and deal any further ones to all tasks."""
+    # By the bare columns, Spark could reuse an earlier shuffle that it has merged into one task.
+    is_first, task = F.col("lot") == 0, F.xxhash64(*KEY, "lot")
+    further = lots.where(~is_first).repartition(shuffle_partitions(lots.sparkSession), task)
+    return lots.where(is_first).unionByName(further)
+
+
+def with_rows(uses: DataFrame, docs: DataFrame) -> DataFrame:
+    """Replace the ``KEY`` and ``lot`` of each use by the whole ``row`` of ``docs`` that it names.
+
+    ``lot`` counts from 0 and must cut the uses of a row into groups of bounded size. The rows are
+    shuffled once, and only those with several lots travel on, once per lot, to be multiplied.
     """
-    equal_rows = keyed_rows(docs).groupBy(*KEY, *(F.col("row")[c].alias(c) for c in columns))
-    return equal_rows.agg(F.first("row").alias("row"), F.count("*").alias("copies"))
+    details = F.struct(*uses.drop(*KEY, "lot").columns)
+    lots = uses.groupBy(*KEY, "lot").agg(F.collect_list(details).alias("uses"))
+    return deal_lots(distinct_rows(docs).join(lots, list(KEY))).select("row", F.inline("uses"))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -3,7 +3,8 @@
 A record hashes to one of some thousands of slots, for good. Shards are sets of slots, listed in a
 small stored map with a version for every change. Rebalancing edits that map, so only the records of
 the moved slots change shard. Records are handled by built-in Spark functions alone; the map is
-planned from one row of totals per slot.
+planned from one row of totals per slot. Places are worked out on keys and sizes, so the records
+themselves are shuffled only once.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.rows import KEY, distinct_rows
+from riskloom.llm.rows import KEY, row_key, with_rows
 from riskloom.sources.folders import list_names, publish_text, read_text
+from riskloom.sources.scratch import materialize
 
 DEFAULT_SLOTS = 16_384
 # Bounds the totals that are collected, and the map that travels with each task.
 MAX_SLOTS = 1 << 20
+_SLOTS_PER_LOT = 16
 
 
 @dataclass(frozen=True)
@@ -89,14 +92,16 @@ def _of_slot(values: list[int]) -> Column:
 
 
 def _slotted(records: DataFrame, n_slots: int) -> DataFrame:
-    """Each distinct ``row`` with a ``virtual_slot`` and the number of its ``copies`` there.
+    """Each distinct row's key and size, with a ``virtual_slot`` and its ``copies`` there.
 
     Copies of a row are dealt over the slots that follow its own, so they never crowd one slot.
     """
     steps = F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(n_slots)) - 1))
     home = F.pmod("key_hash", F.lit(n_slots))
     return (
-        distinct_rows(records, "size")
+        records.select(*row_key(records), "size")
+        .groupBy(*KEY, "size")
+        .agg(F.count("*").alias("copies"))
         .withColumn("step", steps)
         .withColumn("virtual_slot", ((home + F.col("step")) % n_slots).cast("int"))
         .withColumn("copies", F.ceil((F.col("copies") - F.col("step")) / n_slots))
@@ -123,7 +128,7 @@ def assign_shards(
     sized = records.drop("virtual_slot", "shard", "position", "map_version").withColumn(
         "size", F.coalesce(size.cast("long"), F.lit(0))
     )
-    slotted = _slotted(sized, n_slots)
+    slotted = materialize(_slotted(sized, n_slots))
     slot_rows, slot_bytes = [0] * n_slots, [0] * n_slots
     totals = F.sum("copies"), F.sum(F.col("copies") * F.col("size"))
     for slot, n_rows, n_bytes in slotted.groupBy("virtual_slot").agg(*totals).collect():
@@ -135,8 +140,15 @@ def assign_shards(
         slot_starts.append(filled[shard])
         filled[shard] += n_rows
     in_slot = Window.partitionBy("virtual_slot").orderBy(*reversed(KEY))
+    places = slotted.select(
+        *KEY,
+        F.floor(F.col("step") / _SLOTS_PER_LOT).alias("lot"),
+        "virtual_slot",
+        "copies",
+        (_of_slot(slot_starts) + F.sum("copies").over(in_slot)).alias("end"),
+    )
     end = F.col("end")
-    return slotted.withColumn("end", _of_slot(slot_starts) + F.sum("copies").over(in_slot)).select(
+    return with_rows(places, sized).select(
         "row.*",
         "virtual_slot",
         _of_slot(slot_map.shards).cast("int").alias("shard"),
