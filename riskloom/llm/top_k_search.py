@@ -11,14 +11,15 @@ loose bounds, and most of their blocks are scored; the result is exact either wa
 
 Spark pairs stripes of the corpus with batches of queries. A task holds one batch, streams one
 stripe past it a segment at a time, and carries each query's k-th score from segment to segment.
+All queries that reach a block in the same wave share one matrix product with its forward index.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,13 @@ from pyspark.sql import functions as F
 from riskloom.operators.frames import evaluate_once
 from riskloom.sources.scratch import materialize_measured
 
-# Components that a task holds at once: of its queries, and of one segment of the corpus.
+# Numbers that a task holds at once: of its queries, of one segment of the corpus, and as scores.
 QUERY_BATCH_CELLS = 1 << 21
 SEGMENT_CELLS = 1 << 19
+SCORE_CELLS = 1 << 22
 ROWS_PER_STRIPE = 1_000_000
-_LOWEST = np.iinfo(np.int64).min
+_FIRST_WAVE, _WAVE_GROWTH = 4, 4
+_VACANT = np.iinfo(np.int64).min
 
 
 def quantize(vector: Column, scale: int = 1024) -> Column:
@@ -42,89 +45,119 @@ def quantize(vector: Column, scale: int = 1024) -> Column:
     return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
+def _exact_type(width: int, largest: float) -> type[np.number]:
+    """The fastest number type in which every sum of ``width`` products is still exact."""
+    for number, bits in ((np.float32, 24), (np.float64, 53), (np.int64, 63)):
+        if width * largest**2 < 2**bits:
+            return number
+    raise OverflowError("the components are too large for exact 64-bit scores")
+
+
+def _matrix(vectors: pa.Array, width: int, number: type[np.number]) -> np.ndarray:
+    matrix = np.zeros((len(vectors), width), number)
     matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
     return matrix
 
 
-@dataclass
 class TopK:
-    """One query and its best candidates so far, in rank order."""
-
-    query_id: int
-    query: np.ndarray
-    k: int
-    ids: np.ndarray
-    scores: np.ndarray
-
-    @classmethod
-    def empty(cls, query_id: int, query: np.ndarray, k: int) -> TopK:
-        return cls(query_id, query, k, np.zeros(0, np.int64), np.zeros(0, np.int64))
-
-    @property
-    def threshold(self) -> int:
-        return self.scores[-1] if len(self.scores) == self.k else _LOWEST
-
-    def offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
-        contend = (scores >= self.threshold) & (ids != self.query_id)
-        if contend.any():
-            ids, scores = np.append(self.ids, ids[contend]), np.append(self.scores, scores[contend])
-            best = np.lexsort((ids, -scores))[: self.k]
-            self.ids, self.scores = ids[best], scores[best]
+    """Some queries and their best candidates so far: a row per query, in rank order."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> None:
+        self.query_ids, self.queries, self.k = query_ids, queries, k
+        self.ids = np.zeros((len(queries), k), np.int64)
+        self.scores = np.full((len(queries), k), _VACANT)
+
+    def offer(self, asked: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Let each candidate compete for a rank with the query whose row is in ``asked``."""
+        last_ids, last_scores = self.ids[asked, -1], self.scores[asked, -1]
+        better = (scores > last_scores) | (scores == last_scores) & (ids < last_ids)
+        better &= ids != self.query_ids[asked]
+        changed = np.unique(asked[better])
+        asked = np.append(changed.repeat(self.k), asked[better])
+        ids = np.append(self.ids[changed], ids[better])
+        scores = np.append(self.scores[changed], scores[better])
+        order = np.lexsort((ids, ~scores, asked))
+        best = order[np.searchsorted(asked[order], changed)[:, None] + np.arange(self.k)]
+        self.ids[changed], self.scores[changed] = ids[best], scores[best]
+
+    def to_arrow(self) -> pa.RecordBatch:
+        found = np.nonzero(self.scores != _VACANT)
+        columns = self.query_ids[found[0]], self.ids[found], self.scores[found]
+        return pa.record_batch(list(columns), ["query_id", "vec_id", "score"])
 
 
 class BlockIndex:
-    """The forward index of a segment of vectors, with each block's term maxima and minima."""
+    """A segment of vectors as blocks, each with its forward index and term maxima and minima."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_size: int) -> None:
-        self.ids, self.vectors, self.block_size = ids, vectors, block_size
+        self.ids, self.block_size = ids, block_size
         starts = np.arange(0, len(ids), block_size)
         self.maxima = np.maximum.reduceat(vectors, starts)
         self.minima = np.minimum.reduceat(vectors, starts)
+        padded = np.pad(vectors, ((0, -len(ids) % block_size), (0, 0)))
+        self.forward = padded.reshape(len(starts), block_size, -1).mT.copy()
 
     def search(self, best: TopK) -> int:
-        """Offer ``best`` every block that could improve it, and return how many those were.
+        """Offer each query every block that could improve it, and return how many those were."""
+        n_queries, step = len(best.queries), max(SCORE_CELLS // len(self.ids), 1)
+        groups = (slice(start, start + step) for start in range(0, n_queries, step))
+        return sum(self._search_group(best, group) for group in groups)
+
+    def _search_group(self, best: TopK, group: slice) -> int:
+        """Take each query down its own order of blocks, all of them in step, in growing waves.
 
-        A bound equal to the k-th score is not pruned, since its block may hold a smaller id. Blocks
-        are taken in doubling waves, so that a long search costs few array operations.
+        A bound equal to the k-th score is not pruned, since its block may hold a smaller id.
         """
-        bounds = self.maxima @ best.query.clip(min=0) + self.minima @ best.query.clip(max=0)
-        order, scored = np.argsort(-bounds), 0
-        while scored < len(order) and bounds[order[scored]] >= best.threshold:
-            wave = order[scored : 2 * scored + 4]
-            wave = wave[bounds[wave] >= best.threshold]
-            rows = (wave[:, None] * self.block_size + np.arange(self.block_size)).ravel()
-            rows = rows[rows < len(self.ids)]
-            best.offer(self.ids[rows], self.vectors[rows] @ best.query)
-            scored += len(wave)
-        return scored
+        queries = best.queries[group]
+        bounds = queries.clip(min=0) @ self.maxima.T + queries.clip(max=0) @ self.minima.T
+        order = np.argsort(-bounds)
+        bounds = np.take_along_axis(bounds, order, axis=1)
+        scored, wave = 0, slice(0, _FIRST_WAVE)
+        while True:
+            thresholds = best.scores[group, -1:].astype(bounds.dtype)
+            promising = bounds[:, wave] >= thresholds
+            if not promising.any():
+                return scored
+            due = np.zeros(bounds.T.shape, bool)
+            np.put_along_axis(due.T, order[:, wave], promising, axis=1)
+            blocks, asked = np.divmod(np.flatnonzero(due), len(queries))
+            scores = self._score(queries, blocks, asked)
+            pairs, places = np.divmod(np.flatnonzero(scores >= thresholds[asked]), self.block_size)
+            rows = blocks[pairs] * self.block_size + places
+            real = rows < len(self.ids)
+            found = scores[pairs, places][real].astype(np.int64)
+            best.offer(group.start + asked[pairs[real]], self.ids[rows[real]], found)
+            scored, wave = scored + len(blocks), slice(wave.stop, _WAVE_GROWTH * wave.stop)
+
+    def _score(self, queries: np.ndarray, blocks: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """A row of scores per pair of block and query, by one matrix product per sorted block."""
+        scores = np.empty((len(blocks), self.block_size), queries.dtype)
+        borders = np.searchsorted(blocks, np.arange(len(self.forward) + 1)).tolist()
+        for forward, (start, stop) in zip(self.forward, pairwise(borders)):
+            if start < stop:
+                np.dot(queries.take(asked[start:stop], axis=0), forward, out=scores[start:stop])
+        return scores
 
 
 def _search_tile(
-    width: int, k: int, block_size: int, batches: Iterable[pa.RecordBatch]
+    width: int, number: type[np.number], k: int, block_size: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Answer a tile, whose rows are its queries followed by its stripe in id order."""
-    searches: dict[int, TopK] = {}
+
+    def unpacked(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return rows["vec_id"].to_numpy(), _matrix(rows["vector"], width, number)
+
+    searches: list[TopK] = []
     segment_rows = max(SEGMENT_CELLS // width, block_size)
     for batch in batches:
         queries, stripe = batch.filter(batch["asks"]), batch.filter(pc.invert(batch["asks"]))
-        for vec_id, query in zip(queries["vec_id"].to_pylist(), _matrix(queries["vector"], width)):
-            searches[vec_id] = TopK.empty(vec_id, query, k)
+        if len(queries):
+            searches.append(TopK(*unpacked(queries), k))
         for start in range(0, len(stripe) if searches else 0, segment_rows):
-            segment = stripe.slice(start, segment_rows)
-            vectors = _matrix(segment["vector"], width)
-            index = BlockIndex(segment["vec_id"].to_numpy(), vectors, block_size)
-            for best in searches.values():
+            index = BlockIndex(*unpacked(stripe.slice(start, segment_rows)), block_size)
+            for best in searches:
                 index.search(best)
-    if searches:
-        yield pa.record_batch(
-            {
-                "query_id": np.repeat(list(searches), [len(b.ids) for b in searches.values()]),
-                "vec_id": np.concatenate([best.ids for best in searches.values()]),
-                "score": np.concatenate([best.scores for best in searches.values()]),
-            }
-        )
+    yield from map(TopK.to_arrow, searches)
 
 
 def _usable(vectors: DataFrame, asks: bool) -> DataFrame:
@@ -174,13 +207,12 @@ def top_k_inner_products(
         largest=F.max(F.greatest(*extremes)),
     )
     width = seen["width"] or 1
-    if width * (seen["largest"] or 0) ** 2 >= 2**63:
-        raise OverflowError("the components are too large for exact 64-bit scores")
+    number = _exact_type(width, seen["largest"] or 0)
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_batches = max(math.ceil(seen["queries"] * (width + 2 * k) / QUERY_BATCH_CELLS), 1)
     n_stripes = math.ceil(max(seen["rows"] / ROWS_PER_STRIPE, cores / n_batches))
-    search = partial(_search_tile, width, k, block_size)
+    search = partial(_search_tile, width, number, k, block_size)
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         _tiles(rows, n_stripes, n_batches, block_size)

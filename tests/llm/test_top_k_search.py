@@ -26,6 +26,7 @@ def brute_force(corpus, asked, k):
 def test_ties_and_odd_rows_match_brute_force_over_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(top_k_search, "QUERY_BATCH_CELLS", 200)
     monkeypatch.setattr(top_k_search, "SEGMENT_CELLS", 300)
+    monkeypatch.setattr(top_k_search, "SCORE_CELLS", 200)
     rng = random.Random(5)
     sound = [(i, [rng.randint(-2, 2) for _ in range(rng.randint(3, 4))]) for i in range(-50, 900)]
     sound += [(7, [9, 9, 9, 9])] * 2 + [(1000, []), (1001, [0, 0, 0, 0])]
@@ -52,12 +53,29 @@ def test_scores_that_might_overflow_are_refused(spark):
         top_k_inner_products(rows, rows)
 
 
+@pytest.mark.parametrize("largest", [2**11 - 1, 2**13, 2**25, 2**30])
+def test_scores_one_apart_stay_apart_at_every_magnitude(spark, largest):
+    rng = random.Random(largest)
+    rows = [(i, [largest, -largest, largest, rng.randint(-20, 20)]) for i in range(1, 100)]
+    asked = [(0, [largest, -largest, largest, 1]), (1, [-largest, largest, -largest, 1])]
+    result = top_k_inner_products(vectors(spark, rows), vectors(spark, asked))
+    assert sorted(map(tuple, result.collect())) == sorted(brute_force(rows, asked, 10))
+
+
+def test_copies_of_one_vector_rank_by_id_across_segments():
+    copies = np.ones((3000, 4), np.float32)
+    best = TopK(np.array([2, 5000]), copies[:2], 3)
+    for ids in (np.arange(3000, 6000), np.arange(3000)):
+        BlockIndex(ids, copies, 7).search(best)
+    assert best.ids.tolist() == [[0, 1, 3], [0, 1, 2]]
+
+
 def test_most_blocks_of_sparse_vectors_are_never_scored():
     rng = np.random.default_rng(6)
     matrix = rng.integers(1, 100, (4000, 500)) * (rng.random((4000, 500)) < 0.01)
-    best = TopK.empty(0, matrix[0], 10)
+    best = TopK(np.arange(1), matrix[:1], 10)
     assert BlockIndex(np.arange(4000), matrix, 8).search(best) < 50
-    assert best.scores.tolist() == sorted(matrix[1:] @ matrix[0], reverse=True)[:10]
+    assert best.scores[0].tolist() == sorted(matrix[1:] @ matrix[0], reverse=True)[:10]
 
 
 def test_quantizing_rounds_down_and_rejects_what_is_not_finite(spark):
