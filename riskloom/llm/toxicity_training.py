@@ -1,26 +1,30 @@
 """Learning the insult transducer's words and stems, in any language, from labelled documents.
 
-Spark counts every word and stem of a bounded sample by label, and the ones that lean towards toxic
-documents become candidates. Weights are then added one step at a time, always where the likelihood
-of the labels gains most. A word that merely accompanies insults gains nothing once those are known,
-which keeps the vocabulary of a much-copied toxic document out of the lexicon.
+Spark counts every word and stem of a bounded sample by label, near copies once, and all that lean
+towards toxic documents become candidates. Their matrix of documents by terms stays in Spark. Each
+pass ranks every term by what a step in its weight would add to the likelihood of the labels, and
+fits the leading ones a step at a time. Passes repeat until no term gains. A word that merely
+accompanies insults gains nothing once those are known.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import bounds_of, owners_of
+from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.texts import sliced
-from riskloom.llm.toxicity import ToxicityModel, clause_tokens, evidence_per_match, match_terms
-from riskloom.sources.scratch import materialize_measured
+from riskloom.llm.toxicity import ToxicityModel, clause_tokens, evidence_per_match
+from riskloom.operators.frames import spread, stack
+from riskloom.sources.scratch import materialize, materialize_measured, release
+from riskloom.sources.tables import summary_table
 
 STEM_LENGTHS = range(4, 9)
 MAX_TERM_LENGTH = 40
@@ -31,10 +35,11 @@ MAX_WEIGHT = 2.0
 # Log-likelihood that a step must gain to bring in a term, or to change the weight of a known one.
 ENTRY_COST, CHANGE_COST = 6.0, 1.0
 BIASES = np.arange(-6.0, -0.9, 0.25)
+_TERMS_PER_PASS = 1024
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` distinct texts with their label, toxic if any of their labels is."""
+    """At most ``max_rows`` distinct texts with an id and a label, toxic if any label is."""
     chosen = (
         labels.select("doc_id", F.col("toxic").cast("int"))
         .where(F.isnotnull("doc_id") & F.col("toxic").isin(0, 1))
@@ -50,7 +55,18 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
         .groupBy("doc_id", "toxic")
         .agg(F.min("text").alias("text"))
         .groupBy(text)
-        .agg(F.max("toxic").alias("toxic"))
+        .agg(F.min("doc_id").cast("long").alias("doc_id"), F.max("toxic").alias("toxic"))
+    )
+
+
+def _representatives(sample: DataFrame) -> DataFrame:
+    """One ``doc_id`` per group of near copies and label, as an edit may be what made one toxic."""
+    return (
+        near_duplicate_groups(sample)
+        .join(sample.select("doc_id", "toxic"), "doc_id")
+        .groupBy("component_id", "toxic")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .select("doc_id", "toxic")
     )
 
 
@@ -72,14 +88,17 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _candidates(sample: DataFrame, toxic_share: float, limit: int) -> list[tuple[str, int]]:
-    """The terms most surely tied to toxic documents, with a bound on the documents of each."""
-    word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
-    forms = [F.when(F.length(word) <= MAX_TERM_LENGTH, word)] + [
+def _stems(word: Column, lengths: Iterable[int]) -> list[Column]:
+    return [
         F.when(F.length(word) >= length, F.concat(F.substring(word, 1, length), F.lit("*")))
-        for length in STEM_LENGTHS
+        for length in lengths
     ]
-    excess = (toxic - (toxic + clean) * toxic_share) / F.sqrt(toxic + clean)
+
+
+def _candidates(sample: DataFrame, toxic_share: float) -> DataFrame:
+    """Every ``term`` that leans towards toxic documents."""
+    word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
+    forms = [F.when(F.length(word) <= MAX_TERM_LENGTH, word), *_stems(word, STEM_LENGTHS)]
     return (
         sample.mapInArrow(_word_counts, "word string, toxic long, clean long")
         .where(F.length(word) > 1)
@@ -87,74 +106,131 @@ def _candidates(sample: DataFrame, toxic_share: float, limit: int) -> list[tuple
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic > 1) & (toxic * (1 - toxic_share) >= MIN_LIFT * clean * toxic_share))
-        .orderBy(excess.desc(), "term")
-        .limit(limit)
-        .select("term", toxic + clean)
-        .collect()
+        .select("term")
     )
 
 
-def _term_evidence(terms: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: its label, the ``terms`` in it, and the log-odds that each adds at weight 1."""
-    for batch in sliced(batches, 4 << 20):
+def _word_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document and word: how often it occurs, and the log-odds that a match adds there."""
+    for batch in sliced(batches):
         tokens = clause_tokens(batch["text"])
         encoded = tokens.strings.dictionary_encode()
-        codes, owners, pairs = encoded.indices.to_numpy(), owners_of(tokens.counts), []
-        for words, matched in match_terms(encoded.dictionary, terms):
-            term_of = np.full(len(encoded.dictionary), -1)
-            term_of[words] = matched
-            found = term_of[codes]
-            pairs.append((owners * len(terms) + found)[found >= 0])
-        distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
-        rows, columns = np.divmod(distinct, len(terms))
-        offsets = bounds_of(np.bincount(rows, minlength=len(batch))).astype(np.int32)
-        evidence = counts * evidence_per_match(tokens.counts)[rows]
+        size = len(encoded.dictionary)
+        pairs = owners_of(tokens.counts) * size + encoded.indices.to_numpy()
+        distinct, counts = np.unique(pairs, return_counts=True)
+        owners, codes = np.divmod(distinct, max(size, 1))
         yield pa.record_batch(
             {
-                "toxic": batch["toxic"],
-                "terms": pa.ListArray.from_arrays(offsets, columns),
-                "evidence": pa.ListArray.from_arrays(offsets, evidence),
+                "doc_id": batch["doc_id"].take(owners),
+                "word": encoded.dictionary.cast(batch["text"].type).take(codes),
+                "matches": counts,
+                "per_match": evidence_per_match(tokens.counts)[owners],
             }
         )
 
 
+def _term_matrix(sample: DataFrame, terms: DataFrame, stem_lengths: Iterable[int]) -> DataFrame:
+    """Per ``term`` that occurs: its documents, and the log-odds it adds to each at weight 1."""
+    forms = F.array("word", *_stems(F.col("word"), stem_lengths))
+    cell = F.struct("doc_id", (F.col("matches") * F.col("per_match")).alias("evidence"))
+    return (
+        sample.mapInArrow(_word_matches, "doc_id long, word string, matches long, per_match double")
+        .withColumn("term", F.explode(forms))
+        .join(terms, "term", "semi")
+        .groupBy("term", "doc_id", "per_match")
+        .agg(F.sum("matches").alias("matches"))
+        .groupBy("term")
+        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+        .select("term", F.col("cells.doc_id").alias("doc_ids"), "cells.evidence")
+    )
+
+
 @dataclass(frozen=True)
-class _Examples:
-    """A sparse matrix of documents by terms; ``signs`` is +1 for toxic and -1 for clean."""
+class _Fit:
+    """The weights so far, and per document in order of ``doc_ids`` the log-odds that they add.
+
+    ``signs`` is +1 for toxic and -1 for clean.
+    """
 
+    doc_ids: np.ndarray
     signs: np.ndarray
-    rows: np.ndarray
-    terms: np.ndarray
-    evidence: np.ndarray
-
-    @classmethod
-    def of(cls, table: pa.Table) -> _Examples:
-        toxic, terms, evidence = (column.combine_chunks() for column in table.columns)
-        rows = owners_of(terms.value_lengths().to_numpy())
-        flat = terms.flatten().to_numpy(), evidence.flatten().to_numpy()
-        return cls(2.0 * toxic.to_numpy() - 1, rows, *flat)
-
-
-def _fit_weights(examples: _Examples, weights: np.ndarray) -> tuple[np.ndarray, float]:
-    """Take the best step until none gains more than it costs."""
-    signs, rows, terms, evidence = vars(examples).values()
-    weights = weights.copy()
-    while True:
-        total = np.bincount(rows, evidence * weights[terms], len(signs))
-        bias = BIASES[np.logaddexp(0, -signs * (total + BIASES[:, None])).sum(axis=1).argmin()]
-        margins = (signs * (total + bias))[rows]
-        losses, pushes = np.logaddexp(0, -margins), signs[rows] * evidence
+    totals: np.ndarray
+    weights: Mapping[str, float]
+
+    @property
+    def bias(self) -> float:
+        losses = np.logaddexp(0, -self.signs * (self.totals + BIASES[:, None])).sum(axis=1)
+        return float(BIASES[losses.argmin()])
+
+
+class _Columns:
+    """Some terms of the matrix, as cells of a document's row, a term's column and the evidence."""
+
+    def __init__(self, part: pa.RecordBatch, doc_ids: np.ndarray) -> None:
+        self.terms = part["term"].to_pylist()
+        self.rows = np.searchsorted(doc_ids, part["doc_ids"].flatten().to_numpy())
+        self.columns = owners_of(part["doc_ids"].value_lengths().to_numpy())
+        self.evidence = part["evidence"].flatten().to_numpy()
+
+    def gains(self, fit: _Fit) -> np.ndarray:
+        """The log-likelihood that each [step, term] gains beyond its cost."""
+        weights = np.array([fit.weights.get(term, 0.0) for term in self.terms])
+        margins = (fit.signs * (fit.totals + fit.bias))[self.rows]
+        losses, pushes = np.logaddexp(0, -margins), fit.signs[self.rows] * self.evidence
         gains = np.empty((len(STEPS), len(weights)))
         for gain, step in zip(gains, STEPS):
             relief = losses - np.logaddexp(0, -margins - step * pushes)
-            gain[:] = np.bincount(terms, relief, len(weights))
+            gain[:] = np.bincount(self.columns, relief, len(weights))
             gain -= np.where(weights > 0, CHANGE_COST, ENTRY_COST)
             gain[(weights + step < 0) | (weights + step > MAX_WEIGHT)] = 0
         # Rounding keeps the order in which rows were summed from deciding ties.
-        step, term = np.unravel_index(gains.round(6).argmax(), gains.shape)
-        if gains[step, term] <= 0:
-            return weights, float(bias)
-        weights[term] += STEPS[step]
+        return gains.round(6)
+
+    def improve(self, fit: _Fit) -> _Fit:
+        """Take the best step among these terms until none gains more than it costs."""
+        while (gains := self.gains(fit)).max() > 0:
+            step, column = np.unravel_index(gains.argmax(), gains.shape)
+            term, cells = self.terms[column], self.columns == column
+            added = np.bincount(self.rows[cells], self.evidence[cells], len(fit.totals))
+            weights = {**fit.weights, term: fit.weights.get(term, 0.0) + STEPS[step]}
+            fit = replace(fit, totals=fit.totals + STEPS[step] * added, weights=weights)
+        return fit
+
+
+def _totals(matrix: DataFrame, known: DataFrame, doc_ids: np.ndarray) -> np.ndarray:
+    """The log-odds that the ``known`` terms, each at its ``weight``, add to each document."""
+    sums = (
+        matrix.join(known, "term")
+        .select("weight", F.inline(F.arrays_zip("doc_ids", "evidence")))
+        .groupBy(F.col("doc_ids").alias("doc_id"))
+        .agg(F.sum(F.col("weight") * F.col("evidence")).alias("total"))
+        .toArrow()
+    )
+    totals = np.zeros(len(doc_ids))
+    totals[np.searchsorted(doc_ids, sums["doc_id"].to_numpy())] = sums["total"].to_numpy()
+    return totals
+
+
+def _best_gains(fit: _Fit, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        gains = _Columns(batch, fit.doc_ids).gains(fit).max(axis=0)
+        matches = batch["doc_ids"].value_lengths()
+        yield pa.record_batch({"term": batch["term"], "matches": matches, "gain": gains})
+
+
+def _fit_weights(matrix: DataFrame, fit: _Fit, matches_per_pass: int) -> _Fit:
+    """Rank all terms in Spark and fit the leading ones, until no term of ``matrix`` gains."""
+    while leading := (
+        matrix.mapInArrow(partial(_best_gains, fit), "term string, matches int, gain double")
+        .where(F.col("gain") > 0)
+        .orderBy(F.desc("gain"), "term")
+        .take(_TERMS_PER_PASS)
+    ):
+        before = bounds_of([row.matches for row in leading])
+        terms = [row.term for row, matches in zip(leading, before) if matches < matches_per_pass]
+        part = matrix.where(F.col("term").isin(terms)).toArrow().sort_by("term")
+        fit = _Columns(pa.concat_batches(part.to_batches()), fit.doc_ids).improve(fit)
+    return fit
 
 
 def fit_toxicity(
@@ -162,31 +238,35 @@ def fit_toxicity(
     labels: DataFrame,
     start: ToxicityModel = ToxicityModel(),
     max_rows: int = 30_000,
-    max_terms: int = 10_000,
-    max_matches: int = 1_000_000,
+    matches_per_pass: int = 1_000_000,
 ) -> ToxicityModel:
     """Adapt the insult weights and bias of ``start`` to ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    The fit uses at most ``max_rows`` labelled documents, chosen by a hash of their id, and at most
-    ``max_terms`` new candidates with ``max_matches`` (document, term) pairs between them; only
-    those pairs are collected. Null ids and labels are skipped, conflicting labels count as toxic,
-    and copies count once. Unless both labels occur, ``start`` is returned as it is.
+    The fit uses at most ``max_rows`` labelled documents, chosen by a hash of their id, and every
+    candidate term in them. A pass collects ``matches_per_pass`` (document, term) pairs plus one
+    term's; the other terms wait for a later pass. Null ids and labels are skipped, conflicting
+    labels of one text count as toxic, and near copies with the same label count once. Unless both
+    labels occur, ``start`` is returned as it is.
     """
-    sample, seen = materialize_measured(
+    if matches_per_pass < 1:
+        raise ValueError("matches_per_pass must be at least 1")
+    texts, seen = materialize_measured(
         _labelled_sample(docs, labels, max_rows), toxic_share=F.avg("toxic")
     )
     if not 0 < (seen["toxic_share"] or 0) < 1:
         return start
-    candidates = _candidates(sample, seen["toxic_share"], max_terms)
-    affordable = np.cumsum([matches for _, matches in candidates]) <= max_matches
-    initial = {term: 0.0 for (term, _), fits in zip(candidates, affordable) if fits}
-    initial |= start.insults
-    if not initial:
-        return start
-    matrix = sample.mapInArrow(
-        partial(_term_evidence, list(initial)),
-        "toxic int, terms array<long>, evidence array<double>",
-    )
-    weights, bias = _fit_weights(_Examples.of(matrix.toArrow()), np.array([*initial.values()]))
-    insults = {term: weight for term, weight in zip(initial, weights.tolist()) if weight}
-    return replace(start, insults=insults, bias=bias)
+    kept = materialize(_representatives(texts))
+    sample, verdicts = spread(texts).join(kept, "doc_id", "semi"), kept.toArrow().sort_by("doc_id")
+    lines = [{"term": term, "weight": float(weight)} for term, weight in start.insults.items()]
+    known = summary_table(docs.sparkSession, lines, "term string, weight double")
+    candidates = _candidates(sample, float(verdicts["toxic"].to_numpy().mean()))
+    terms = materialize(stack([candidates, known.select("term")]))
+    stem_lengths = {*STEM_LENGTHS, *(len(term) - 1 for term in start.insults if term.endswith("*"))}
+    matrix = materialize(_term_matrix(sample, terms, stem_lengths))
+
+    doc_ids, signs = verdicts["doc_id"].to_numpy(), 2.0 * verdicts["toxic"].to_numpy() - 1
+    fit = _Fit(doc_ids, signs, _totals(matrix, known, doc_ids), dict(start.insults))
+    fit = _fit_weights(matrix, fit, matches_per_pass)
+    release(texts, kept, terms, matrix)
+    insults = {term: weight for term, weight in fit.weights.items() if weight}
+    return replace(start, insults=insults, bias=fit.bias)

@@ -80,6 +80,37 @@ def test_unknown_insults_are_learned_and_a_much_copied_text_teaches_nothing_else
     assert [doc_id for doc_id, *_ in sorted(rows_of(drop_toxic(unseen, model)))] == [1, 2]
 
 
+def insulting_corpus(rng, insults):
+    """Pairs of a text and its label; every eighth text uses one of the ``insults``."""
+    return [
+        (prose(rng, 80) + f" {insults[n // 8 % len(insults)]}" * 3 * (n % 8 == 0), int(n % 8 == 0))
+        for n in range(480)
+    ]
+
+
+def fitted(spark, labelled, **options):
+    texts, labels = zip(*labelled)
+    docs = documents(spark, enumerate(texts))
+    return fit_toxicity(docs, labels_of(spark, enumerate(labels)), **options)
+
+
+def test_thousands_of_near_copies_neither_hide_insults_nor_teach_their_own_words(spark):
+    rng, insults = random.Random(16), ["grobzig", "flurpe", "zwacko"]
+    copied = prose(rng, 1500)
+    copies = [(f"{copied} {n}", 1) for n in range(3000)]
+    model = fitted(spark, insulting_corpus(rng, insults) + copies)
+    unseen = documents(spark, enumerate(f"ka {insult} lo {insult}" for insult in insults))
+    assert drop_toxic(unseen, model).isEmpty()
+    learned = set(model.insults) - set(ToxicityModel().insults)
+    assert {term[:4] for term in learned} == {insult[:4] for insult in insults}
+
+
+def test_terms_that_do_not_fit_one_pass_are_learned_in_later_ones(spark):
+    labelled = insulting_corpus(random.Random(17), ["grobzig", "flurpe", "zwacko"])
+    model = fitted(spark, labelled, start=ToxicityModel(insults={}), matches_per_pass=1)
+    assert {term[:4] for term in model.insults} == {"grob", "flur", "zwac"}
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_without_both_labels_the_model_stays_as_it_is(spark, labels):
     assert fit_toxicity(documents(spark, [(1, "a")]), labels_of(spark, labels)) == ToxicityModel()
