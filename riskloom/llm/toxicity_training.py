@@ -15,14 +15,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import bounds_of, owners_of
 from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.texts import sliced
-from riskloom.llm.toxicity import ToxicityModel, clause_tokens, evidence_per_match
-from riskloom.operators.frames import spread, stack
+from riskloom.llm.toxicity import ToxicityModel, clause_tokens, evidence_per_match, match_terms
+from riskloom.operators.frames import spread
 from riskloom.sources.scratch import materialize, materialize_measured, release
 from riskloom.sources.tables import summary_table
 
@@ -72,7 +72,7 @@ def _representatives(sample: DataFrame) -> DataFrame:
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean documents of each batch every word occurs."""
-    for batch in sliced(batches, 4 << 20):
+    for batch in sliced(batches):
         tokens = clause_tokens(batch["text"])
         encoded = tokens.strings.dictionary_encode()
         size = len(encoded.dictionary)
@@ -88,17 +88,13 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _stems(word: Column, lengths: Iterable[int]) -> list[Column]:
-    return [
-        F.when(F.length(word) >= length, F.concat(F.substring(word, 1, length), F.lit("*")))
-        for length in lengths
-    ]
-
-
 def _candidates(sample: DataFrame, toxic_share: float) -> DataFrame:
     """Every ``term`` that leans towards toxic documents."""
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
-    forms = [F.when(F.length(word) <= MAX_TERM_LENGTH, word), *_stems(word, STEM_LENGTHS)]
+    forms = [F.when(F.length(word) <= MAX_TERM_LENGTH, word)] + [
+        F.when(F.length(word) >= length, F.concat(F.substring(word, 1, length), F.lit("*")))
+        for length in STEM_LENGTHS
+    ]
     return (
         sample.mapInArrow(_word_counts, "word string, toxic long, clean long")
         .where(F.length(word) > 1)
@@ -110,37 +106,36 @@ def _candidates(sample: DataFrame, toxic_share: float) -> DataFrame:
     )
 
 
-def _word_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document and word: how often it occurs, and the log-odds that a match adds there."""
+def _term_evidence(terms: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document and each of the ``terms`` in it: the log-odds that the term adds at weight 1."""
+    names = pa.array(terms)
     for batch in sliced(batches):
         tokens = clause_tokens(batch["text"])
         encoded = tokens.strings.dictionary_encode()
-        size = len(encoded.dictionary)
-        pairs = owners_of(tokens.counts) * size + encoded.indices.to_numpy()
-        distinct, counts = np.unique(pairs, return_counts=True)
-        owners, codes = np.divmod(distinct, max(size, 1))
+        codes, owners, pairs = encoded.indices.to_numpy(), owners_of(tokens.counts), []
+        for words, matched in match_terms(encoded.dictionary, terms):
+            term_of = np.full(len(encoded.dictionary), -1)
+            term_of[words] = matched
+            found = term_of[codes]
+            pairs.append((owners * len(terms) + found)[found >= 0])
+        distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
+        rows, columns = np.divmod(distinct, len(terms))
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].take(owners),
-                "word": encoded.dictionary.cast(batch["text"].type).take(codes),
-                "matches": counts,
-                "per_match": evidence_per_match(tokens.counts)[owners],
+                "term": names.take(columns).cast(batch["text"].type),
+                "doc_id": batch["doc_id"].take(rows),
+                "evidence": counts * evidence_per_match(tokens.counts)[rows],
             }
         )
 
 
-def _term_matrix(sample: DataFrame, terms: DataFrame, stem_lengths: Iterable[int]) -> DataFrame:
-    """Per ``term`` that occurs: its documents, and the log-odds it adds to each at weight 1."""
-    forms = F.array("word", *_stems(F.col("word"), stem_lengths))
-    cell = F.struct("doc_id", (F.col("matches") * F.col("per_match")).alias("evidence"))
+def _term_matrix(sample: DataFrame, terms: list[str]) -> DataFrame:
+    """One row per ``term`` that occurs: its ``doc_ids`` in order, and its ``evidence`` in each."""
+    fields = "term string, doc_id long, evidence double"
     return (
-        sample.mapInArrow(_word_matches, "doc_id long, word string, matches long, per_match double")
-        .withColumn("term", F.explode(forms))
-        .join(terms, "term", "semi")
-        .groupBy("term", "doc_id", "per_match")
-        .agg(F.sum("matches").alias("matches"))
+        sample.mapInArrow(partial(_term_evidence, terms), fields)
         .groupBy("term")
-        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+        .agg(F.sort_array(F.collect_list(F.struct("doc_id", "evidence"))).alias("cells"))
         .select("term", F.col("cells.doc_id").alias("doc_ids"), "cells.evidence")
     )
 
@@ -197,8 +192,10 @@ class _Columns:
         return fit
 
 
-def _totals(matrix: DataFrame, known: DataFrame, doc_ids: np.ndarray) -> np.ndarray:
-    """The log-odds that the ``known`` terms, each at its ``weight``, add to each document."""
+def _totals(matrix: DataFrame, weights: Mapping[str, float], doc_ids: np.ndarray) -> np.ndarray:
+    """The log-odds that the terms add to each document at these ``weights``."""
+    lines = [{"term": term, "weight": float(weight)} for term, weight in weights.items()]
+    known = summary_table(matrix.sparkSession, lines, "term string, weight double")
     sums = (
         matrix.join(known, "term")
         .select("weight", F.inline(F.arrays_zip("doc_ids", "evidence")))
@@ -243,10 +240,10 @@ def fit_toxicity(
     """Adapt the insult weights and bias of ``start`` to ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     The fit uses at most ``max_rows`` labelled documents, chosen by a hash of their id, and every
-    candidate term in them. A pass collects ``matches_per_pass`` (document, term) pairs plus one
-    term's; the other terms wait for a later pass. Null ids and labels are skipped, conflicting
-    labels of one text count as toxic, and near copies with the same label count once. Unless both
-    labels occur, ``start`` is returned as it is.
+    candidate term in them. Besides the labels and the list of terms, a pass collects at most
+    ``matches_per_pass`` (document, term) pairs plus one term's; other terms wait for a later pass.
+    Null ids and labels are skipped, conflicting labels of one text count as toxic, and near copies
+    with the same label count once. Unless both labels occur, ``start`` is returned as it is.
     """
     if matches_per_pass < 1:
         raise ValueError("matches_per_pass must be at least 1")
@@ -257,16 +254,15 @@ def fit_toxicity(
         return start
     kept = materialize(_representatives(texts))
     sample, verdicts = spread(texts).join(kept, "doc_id", "semi"), kept.toArrow().sort_by("doc_id")
-    lines = [{"term": term, "weight": float(weight)} for term, weight in start.insults.items()]
-    known = summary_table(docs.sparkSession, lines, "term string, weight double")
-    candidates = _candidates(sample, float(verdicts["toxic"].to_numpy().mean()))
-    terms = materialize(stack([candidates, known.select("term")]))
-    stem_lengths = {*STEM_LENGTHS, *(len(term) - 1 for term in start.insults if term.endswith("*"))}
-    matrix = materialize(_term_matrix(sample, terms, stem_lengths))
-
-    doc_ids, signs = verdicts["doc_id"].to_numpy(), 2.0 * verdicts["toxic"].to_numpy() - 1
-    fit = _Fit(doc_ids, signs, _totals(matrix, known, doc_ids), dict(start.insults))
+    doc_ids, toxic = verdicts["doc_id"].to_numpy(), verdicts["toxic"].to_numpy()
+    candidates = _candidates(sample, float(toxic.mean())).toArrow()["term"].to_pylist()
+    if not (terms := sorted({*candidates, *start.insults})):
+        return start
+    matrix = materialize(_term_matrix(sample, terms))
+    release(texts, kept)
+
+    fit = _Fit(doc_ids, 2.0 * toxic - 1, _totals(matrix, start.insults, doc_ids), start.insults)
     fit = _fit_weights(matrix, fit, matches_per_pass)
-    release(texts, kept, terms, matrix)
+    release(matrix)
     insults = {term: weight for term, weight in fit.weights.items() if weight}
     return replace(start, insults=insults, bias=fit.bias)
