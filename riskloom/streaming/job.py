@@ -14,9 +14,8 @@ from riskloom.sources.versioned import VersionedTable
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one ``folder``, and resumes from there.
 
-    Where a watermark or the calendar bounds a job's state, Spark's state store holds it. Jobs that
-    must honour rows however late they come keep their state in tables instead, so that it does not
-    pile up on the executors.
+    Where the calendar bounds a job's state, Spark's state store holds it. Jobs whose state grows
+    with the feed keep it in tables instead, so that it does not pile up on the executors.
     """
 
     output_mode = "append"

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.functions.columns import holds, present
-from riskloom.functions.times import EPOCH, epoch_micros, from_epoch_micros, micros
+from riskloom.functions.times import epoch_micros, from_epoch_micros, micros
 from riskloom.jobs.merges import HourlyVelocity
 from riskloom.operators.velocity import HOUR, VELOCITY_LIMIT
 from riskloom.sources.batch_log import BatchLog
@@ -17,21 +17,49 @@ from riskloom.sources.scratch import cached, staged
 from riskloom.sources.versioned import is_new
 from riskloom.streaming.job import StreamJob, is_pending
 
-# A watermark starts at instant 0 and drops what is not later, so instants count from before year 1.
-_ORIGIN = micros(datetime.min - EPOCH - HOUR)
+_QUARTERS = 4
+_QUARTER = micros(HOUR) // _QUARTERS
+_PAYMENT = ["transaction_id", "customer_id", "instant"]
 _ALERT = (
     "customer_id string, window_start timestamp_ntz, txn_count bigint, first_at timestamp_ntz, "
     "last_at timestamp_ntz"
 )
 
 
-def _to_instant(time: str) -> Column:
-    """A time without zone as the instant that a watermark needs, whatever the session's zone."""
-    return F.timestamp_micros(epoch_micros(time) - _ORIGIN)
+def _busy_windows(payments: DataFrame, limit: int) -> DataFrame:
+    """The sliding hours with ``limit`` or more distinct ``payments``, one of them ``fresh``.
 
-
-def _from_instant(instant: str) -> Column:
-    return from_epoch_micros(F.unix_micros(instant) + _ORIGIN)
+    Payments are counted per quarter hour, and only quarters with enough payments around them are
+    added to their four hours. A task thus holds one row per quarter of even the busiest customer.
+    """
+    quarter = F.col("instant") - F.pmod("instant", F.lit(_QUARTER))
+    reach = (_QUARTERS - 1) * _QUARTER
+    around = Window.partitionBy("customer_id").orderBy("quarter").rangeBetween(-reach, reach)
+    starts = F.array(*(F.col("quarter") - back * _QUARTER for back in range(_QUARTERS)))
+    return (
+        payments.groupBy(*_PAYMENT)
+        .agg(F.max("fresh").alias("fresh"))
+        .groupBy("customer_id", quarter.alias("quarter"))
+        .agg(
+            F.count("*").alias("count"),
+            F.min("instant").alias("first"),
+            F.max("instant").alias("last"),
+            F.max("fresh").alias("fresh"),
+        )
+        .withColumn("nearby", F.sum("count").over(around))
+        .where(F.col("nearby") >= limit)
+        .withColumn("start", F.explode(starts))
+        .groupBy("customer_id", "start")
+        .agg(
+            F.sum("count").alias("txn_count"),
+            from_epoch_micros(F.min("first")).alias("first_at"),
+            from_epoch_micros(F.max("last")).alias("last_at"),
+            F.max("fresh").alias("fresh"),
+        )
+        .where(F.col("fresh") & (F.col("txn_count") >= limit))
+        .withColumn("window_start", from_epoch_micros(F.col("start")))
+        .select("customer_id", "window_start", "txn_count", "first_at", "last_at")
+    )
 
 
 class VelocityMetrics(StreamJob):
@@ -59,9 +87,10 @@ class VelocityAlerts(StreamJob):
     ``windows`` keeps its figures current until the hour closes. Rows dated further than
     ``tolerance`` from their arrival go to the folder ``stale`` instead. The feed must come in order
     of ``received_at``.
-    """
 
-    output_mode = "update"
+    Only the ``recent`` payments, whose hours are still open, are carried from batch to batch.
+    Spark's state store would take in every payment and hour of a batch before dropping any.
+    """
 
     def __init__(
         self,
@@ -74,35 +103,40 @@ class VelocityAlerts(StreamJob):
         self.limit, self.tolerance = limit, tolerance
         self.alerts = BatchLog(spark, f"{folder}/alerts", _ALERT)
         self.windows = self.table("windows", "day", "window_start", "customer_id")
+        self.recent = self.table("recent")
 
     def _is_timely(self) -> Column:
         return holds(F.abs(F.col("received_at") - F.col("transaction_date")) <= self.tolerance)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        # One row may run ahead of the feed by the tolerance, and the next lag behind it as much.
-        horizon = f"{int(2 * self.tolerance.total_seconds()) + 1} seconds"
-        usable = present("transaction_id", "customer_id") & self._is_timely()
-        return (
-            feed.where(usable)
-            .withColumn("event_time", _to_instant("transaction_date"))
-            .withWatermark("event_time", horizon)
-            .dropDuplicates(["transaction_id", "customer_id", "event_time"])
-            .groupBy("customer_id", F.window("event_time", "1 hour", "15 minutes"))
-            .agg(
-                F.count("*").alias("txn_count"),
-                F.min("transaction_date").alias("first_at"),
-                F.max("transaction_date").alias("last_at"),
-            )
-            .where(F.col("txn_count") >= self.limit)
-            .withColumn("window_start", _from_instant("window.start"))
-            .select("customer_id", "window_start", "txn_count", "first_at", "last_at")
-        )
+        usable = feed.where(present("transaction_id", "customer_id") & self._is_timely())
+        return usable.withColumn("instant", epoch_micros("transaction_date")).select(*_PAYMENT)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Staging runs the whole batch, as Spark requires of a stateful one even if it is skipped.
-        with staged(batch.withColumn("day", F.to_date("window_start"))) as changed:
-            is_idle = self.windows.exists and changed.isEmpty()
-            if is_idle or not is_pending(self.windows, batch_id):
+        if not is_pending(self.recent, batch_id):
+            return
+        closed_until = self.recent.current.progress.get("closed_until")
+        payments = batch.withColumn("fresh", F.lit(True))
+        if closed_until is not None:
+            earlier = self.recent.read().withColumn("fresh", F.lit(False))
+            payments = payments.where(F.col("instant") > closed_until).unionByName(earlier)
+        # The windows go first, since they depend on the recent payments from before this batch.
+        if is_pending(self.windows, batch_id):
+            self._update_windows(payments, batch_id)
+        self._keep_recent(payments, batch_id)
+
+    def _keep_recent(self, payments: DataFrame, batch_id: int) -> None:
+        (newest,) = payments.agg(F.max("instant")).first()
+        # One row may run ahead of the feed by the tolerance, and the next lag behind it as much.
+        horizon = micros(2 * self.tolerance + timedelta(seconds=1))
+        closed_until = None if newest is None else newest - horizon
+        kept = payments.where(F.col("instant") > F.lit(closed_until) - micros(HOUR))
+        self.recent.replace(kept.select(*_PAYMENT), batch_id=batch_id, closed_until=closed_until)
+
+    def _update_windows(self, payments: DataFrame, batch_id: int) -> None:
+        busy = _busy_windows(payments, self.limit)
+        with staged(busy.withColumn("day", F.to_date("window_start"))) as changed:
+            if self.windows.exists and changed.isEmpty():
                 return
             with self.windows.compare(changed) as compared, cached(compared.where(is_new())) as new:
                 if not new.isEmpty():

@@ -1,6 +1,6 @@
 """Streaming jobs give the same result whatever the arrival order and wherever they crash."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -134,3 +134,20 @@ def test_stale_and_undated_rows_go_to_the_side_output(spark, odd_dir, tmp_path):
     statement = """SELECT * FROM transaction_data WHERE transaction_date IS NULL
                    OR abs(epoch_us(received_at) - epoch_us(transaction_date)) > 3600000000"""
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/stale"), statement, odd_dir)
+
+
+def test_a_long_batch_leaves_only_its_open_hours_as_state(spark, tmp_path):
+    times = [datetime(2024, 1, 1) + timedelta(minutes=15 * n) for n in range(960)]
+    rows = payments(spark, [payment(n, str(time)) for n, time in enumerate(times)])
+    rows.write.parquet(f"{tmp_path}/landing")
+    job = VelocityAlerts(spark, str(tmp_path))
+    feed = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/landing")
+    for query in job.start(feed, availableNow=True):
+        query.awaitTermination()
+        assert not any(progress.stateOperators for progress in query.recentProgress)
+    assert job.recent.read().count() == 13 and job.result().isEmpty()
+
+    late = payment("late", "2024-01-10 22:45", received_at=times[-1])
+    deliver(job, [late, payment(959, str(times[-1]))])
+    hours = [(datetime(2024, 1, 10, 22, minute), 5) for minute in (0, 15, 30, 45)]
+    assert_rows(job.result().select("window_start", "txn_count"), hours)
