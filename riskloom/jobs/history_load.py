@@ -5,18 +5,24 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import in_parallel
+from riskloom.concurrency import in_parallel, started
 from riskloom.functions.columns import any_of, present
 from riskloom.functions.numeric import total
 from riskloom.jobs.loading import Target, publish, reconcile
-from riskloom.operators.constraints import conform_rows, screen_history, with_broken_rules
-from riskloom.schemas import DATASETS, PROFILES, Dataset
+from riskloom.operators.constraints import (
+    conform_rows,
+    screen_history,
+    split_history,
+    with_broken_rules,
+)
+from riskloom.schemas import CHILDREN, DATASETS, PROFILES, Dataset
 from riskloom.sources import folders
 from riskloom.sources.scratch import materialize_measured
 from riskloom.sources.tables import summary_table
@@ -25,6 +31,8 @@ from riskloom.sources.versioned import VersionedTable
 log = logging.getLogger(__name__)
 
 RULES = ("type", "key", "reference")
+# Up to this many rows, copying an export costs less than the jobs that find its doubtful rows.
+SMALL_EXPORT_ROWS = 2_500_000
 _HISTORY_REPORT = (
     "table_name string, source_rows bigint, copies bigint, rejected bigint, stored_rows bigint, "
     "stored_customers bigint"
@@ -45,27 +53,45 @@ def is_unfinished(spark: SparkSession, load_dir: str) -> bool:
     return begun and not folders.exists(spark, _receipt(load_dir, DATASETS[-1]))
 
 
-def _replace_table(
-    rows: DataFrame, dataset: Dataset, target: Target, load_dir: str, load_time: datetime
-) -> dict[str, int]:
-    """Store one export in place of whatever its table held, and count what became of its rows."""
+@dataclass(frozen=True)
+class _Screened:
+    """One export's distinct rows, and counts of what becomes of them."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+    counts: dict[str, int]
+
+
+def _screen(rows: DataFrame, dataset: Dataset, target: Target) -> _Screened:
+    """Judge one export. The sound rows of a large one are left in place until they are stored."""
     customers = None if dataset == PROFILES else target.read(PROFILES)
+    source_rows, sound, doubtful = rows.count(), rows.limit(0), rows
+    if source_rows > SMALL_EXPORT_ROWS:
+        sound, doubtful = split_history(rows, dataset, customers)
     screened, counts = materialize_measured(
-        screen_history(rows, dataset, customers),
-        source_rows=total("occurrences"),
+        screen_history(doubtful, dataset, customers),
         copies=total(F.col("occurrences") - 1),
         rejected=F.count("reason"),
     )
+    return _Screened(
+        accepted=sound.unionByName(screened.where(F.isnull("reason")).select(*rows.columns)),
+        rejected=screened.where(present("reason")),
+        counts={"source_rows": source_rows, **counts},
+    )
+
+
+def _replace_table(
+    screened: _Screened, dataset: Dataset, target: Target, load_dir: str, load_time: datetime
+) -> None:
+    """Store one export in place of whatever its table held."""
     quarantine = VersionedTable(target.spark, f"{load_dir}/quarantine/{dataset.table}")
-    quarantine.replace(screened.where(present("reason")))
-    accepted = screened.where(F.isnull("reason"))
-    target.check_fits(dataset, accepted)
+    quarantine.replace(screened.rejected)
+    target.check_fits(dataset, screened.accepted)
     with target.transaction():
         # Later tables are stale, and in a database they would keep their parent from dropping.
         target.drop_tables(DATASETS[DATASETS.index(dataset) :])
         target.create_tables([dataset])
-        target.append(dataset, accepted, load_time)
-    return counts
+        target.append(dataset, screened.accepted, load_time)
 
 
 def load_history(
@@ -81,19 +107,26 @@ def load_history(
     Of identical rows one is stored. Rows with a null or contested key, overlong or unreadable text
     or an unknown customer go to a quarantine in ``load_dir``. Each finished table is recorded
     there too: a second call with the same folder skips those tables and redoes the rest.
-    ``on_written`` is called when a table has been written, before that is recorded.
+    ``on_written`` is called when a table has been written, before that is recorded and before the
+    next export is read. Without it, the children are judged side by side.
     """
     spark, load_time = target.spark, load_time or datetime.now()
-    counts = {}
-    for dataset in DATASETS:
-        receipt = _receipt(load_dir, dataset)
-        if not folders.exists(spark, receipt):
-            outcome = _replace_table(tables[dataset], dataset, target, load_dir, load_time)
-            if on_written:
-                on_written(dataset)
-            folders.publish_text(spark, receipt, json.dumps(outcome))
-        counts[dataset] = json.loads(folders.read_text(spark, receipt))
 
+    def screen(dataset: Dataset) -> _Screened:
+        return _screen(tables[dataset], dataset, target)
+
+    for generation in [PROFILES], CHILDREN:
+        pending = [d for d in generation if not folders.exists(spark, _receipt(load_dir, d))]
+        with started(spark, screen, [] if on_written else pending) as ahead:
+            for dataset in pending:
+                screened = ahead[dataset].result() if ahead else screen(dataset)
+                _replace_table(screened, dataset, target, load_dir, load_time)
+                if on_written:
+                    on_written(dataset)
+                receipt = _receipt(load_dir, dataset)
+                folders.publish_text(spark, receipt, json.dumps(screened.counts))
+
+    counts = {d: json.loads(folders.read_text(spark, _receipt(load_dir, d))) for d in DATASETS}
     stored = reconcile(
         target, {d: n["source_rows"] - n["copies"] - n["rejected"] for d, n in counts.items()}
     )

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from riskloom.session import build_session
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import data_dir
+from tests.support import Write, data_dir, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +53,21 @@ def folder(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def writes(monkeypatch: pytest.MonkeyPatch) -> list[Write]:
+    """The Parquet writes of the test so far."""
+    parquet, made = DataFrameWriter.parquet, []
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        parquet(writer, path)
+        files = Path(path.removeprefix("file:")).rglob("part-*.parquet")
+        rows = sum(pq.read_metadata(file).num_rows for file in files)
+        made.append(Write(writer._df.columns, rows, plan_of(writer._df)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return made
+
+
 @pytest.fixture(autouse=True)
 def no_real_database(monkeypatch: pytest.MonkeyPatch) -> None:
     """Loads drop tables, so tests must never reach a database that the environment names."""

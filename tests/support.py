@@ -6,6 +6,7 @@ import json
 import math
 import os
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -94,6 +95,19 @@ def rows_scanned(frame: DataFrame) -> int:
     return below(frame._jdf.queryExecution().executedPlan())
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@dataclass(frozen=True)
+class Write:
+    """What one Parquet write stored, and the physical plan that it started from."""
+
+    columns: list[str]
+    rows: int
+    plan: str
+
+
 def column_of(frame: DataFrame, name: str) -> list:
     return [row[name] for row in frame.collect()]
 
