@@ -15,7 +15,7 @@ from riskloom.functions.times import month_start
 from riskloom.operators.constraints import with_audit_columns
 from riskloom.schemas import DATASETS, DATE, PROFILES, Dataset, Field
 from riskloom.sources import folders
-from riskloom.sources.pruning import SMALL_PAGES, matching_keys
+from riskloom.sources.pruning import KEYS_PER_LIST, PAGE_ROWS, SMALL_PAGES, matching_keys
 from riskloom.sources.tables import summary_table
 
 
@@ -96,8 +96,18 @@ class Warehouse:
             self.read(dataset).createOrReplaceTempView(dataset.table)
 
     def fetch_customers(self, dataset: Dataset, customers: DataFrame) -> DataFrame:
-        """The rows whose ``customer_id`` occurs in ``customers``, a table of any size."""
-        return matching_keys(self.read(dataset), customers, ["customer_id"])
+        """The rows whose ``customer_id`` occurs in ``customers``, a table of any size.
+
+        A customer costs a page in every folder. Where that adds up to the whole table, picking out
+        pages would take longer than reading them, so only the span of the ids narrows the scan.
+        """
+        rows, key = self.read(dataset), F.col("customer_id")
+        count, low, high = customers.agg(F.count_distinct(key), F.min(key), F.max(key)).first()
+        n_folders = len({file.rpartition("/")[0] for file in rows.inputFiles()})
+        if count <= KEYS_PER_LIST or count * n_folders * PAGE_ROWS < rows.count():
+            return matching_keys(rows, customers, ["customer_id"])
+        spanned = rows.where(key.between(low, high))
+        return spanned.join(customers, "customer_id", "left_semi").select(*rows.columns)
 
     def fetch_dates(self, fact: Dataset, first: date, last: date) -> DataFrame:
         """The facts from day ``first`` to day ``last``, both in full, read from their months."""
