@@ -78,7 +78,8 @@ class CurrentTransactions:
         )
         supersedes = is_new() | (F.col("received_at") > F.col("stored.received_at"))
         history = {"action": _action(), "previous_fraud_flag": F.col("stored.fraud_flag")}
-        with self.table.compare(last_received(feed)) as compared:
+        latest, needed = last_received(feed), ["received_at", "fraud_flag"]
+        with self.table.compare(latest, needed, source=feed) as compared:
             changes = compared.where(supersedes).withColumns({**history, "batch_id": batch})
             self.table.upsert(changes.drop("stored"), batch_id=batch_id)
 
@@ -100,7 +101,7 @@ class CurrentTransactions:
         return self.table.matching(ids).withColumns(history).drop("batch_id")
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("action", "previous_fraud_flag", "batch_id")
+        return self.table.snapshot().drop("action", "previous_fraud_flag", "batch_id")
 
 
 class HourlyVelocity:

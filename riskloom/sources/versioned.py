@@ -22,7 +22,7 @@ from riskloom.operators.frames import stack
 from riskloom.operators.keys import first_by_key
 from riskloom.sources import folders
 from riskloom.sources.pruning import PAGE_ROWS, SMALL_PAGES, matching_keys
-from riskloom.sources.scratch import staged
+from riskloom.sources.scratch import materialize, staged
 
 # This many folders that hold equally many writes are folded into one. A row is thus rewritten only
 # a logarithmic number of times, and a read opens a logarithmic number of folders.
@@ -64,6 +64,25 @@ class VersionedTable:
     def read(self) -> DataFrame:
         return self._resolve(list(self.current.folders))
 
+    def snapshot(self) -> DataFrame:
+        """``read`` for a pass over all of a wide table with a key.
+
+        The keys that were written more than once are found first, from the key columns alone. If
+        they are few enough to broadcast, no whole row is shuffled.
+        """
+        names = list(self.current.folders)
+        if not (self.key and names[1:]):
+            return self.read()
+        rows = stack(self._resolve([n]).withColumn("_order", F.lit(i)) for i, n in enumerate(names))
+        rewritten = materialize(
+            rows.groupBy(*self.key)
+            .agg(F.max("_order").alias("_newest"), F.count("*").alias("_writes"))
+            .where(F.col("_writes") > 1)
+            .drop("_writes")
+        )
+        is_current = F.isnull("_newest") | (F.col("_order") == F.col("_newest"))
+        return rows.join(rewritten, self.key, "left").where(is_current).select(*rows.columns[:-1])
+
     def last_written(self) -> DataFrame:
         """The rows of the newest write, for consumers that follow the changes."""
         return self._resolve(list(self.current.folders)[-1:])
@@ -77,18 +96,23 @@ class VersionedTable:
         return matching_keys(self.read(), wanted, self.key, keys_per_page)
 
     @contextmanager
-    def compare(self, rows: DataFrame, columns: Sequence[str] = ()) -> Iterator[DataFrame]:
+    def compare(
+        self, rows: DataFrame, columns: Sequence[str] = (), source: DataFrame | None = None
+    ) -> Iterator[DataFrame]:
         """For one block: ``rows`` with ``stored``, which holds the stored row with their key.
 
-        It has the given ``columns``, by default those of ``rows``, and is null for a new key.
+        It has the given ``columns``, by default those of ``rows``, and is null for a new key. If
+        ``rows`` are picked by key from a ``source``, only its keys are staged, and the shuffle that
+        picks the rows serves the comparison too.
         """
         columns = columns or rows.columns
         if not self.exists:
             yield rows.withColumn("stored", F.lit(None).cast(rows.select(*columns).schema))
             return
-        with staged(rows) as wanted:
+        with staged(rows if source is None else source.select(*self.key).distinct()) as wanted:
             stored = self.matching(wanted).select(*self.key, F.struct(*columns).alias("stored"))
-            yield wanted.join(stored, self.key, "left").select(*rows.columns, "stored")
+            compared = (wanted if source is None else rows).join(stored, self.key, "left")
+            yield compared.select(*rows.columns, "stored")
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Make ``rows`` the whole table."""

@@ -5,7 +5,16 @@ from riskloom.jobs.merges import CurrentTransactions, HourlyVelocity, ProfileDim
 from riskloom.operators.constraints import foreign_key_violations
 from riskloom.sources.tables import read_history
 from tests.odd_tables import HOT_CUSTOMER
-from tests.support import assert_rows, column_of, frame_of, payment, payments, rows_of, source_rows
+from tests.support import (
+    assert_rows,
+    column_of,
+    frame_of,
+    payment,
+    payments,
+    plan_of,
+    rows_of,
+    source_rows,
+)
 
 JULY, AUGUST, SEPTEMBER = (datetime(2024, month, 1) for month in (7, 8, 9))
 
@@ -33,6 +42,17 @@ def test_merging_transactions_again_doubles_nothing(spark, tmp_path):
     assert column_of(current.quarantine.read(), "occurrences") == [2]
 
 
+def test_merged_transactions_are_written_once_and_read_without_a_shuffle(spark, tmp_path, writes):
+    current = CurrentTransactions(spark, str(tmp_path))
+    for batch_id, (ids, time) in enumerate([("123", JULY), ("234", SEPTEMBER), ("1345", AUGUST)]):
+        current.apply(payments(spark, [payment(key, received_at=time) for key in ids]), batch_id)
+    assert [write.rows for write in writes if "device_info" in write.columns] == [3, 3, 2]
+    stored = current.read()
+    assert "Exchange hashpartitioning" not in plan_of(stored)
+    times = [AUGUST, SEPTEMBER, SEPTEMBER, SEPTEMBER, AUGUST]
+    assert_rows(stored.select("transaction_id", "received_at"), zip("12345", times))
+
+
 def test_a_repeated_merge_reports_every_id_of_its_increment(spark, tmp_path):
     current, unchanged = CurrentTransactions(spark, str(tmp_path)), payment(2, fraud_flag=0)
     current.merge(payments(spark, [payment(1, fraud_flag=0), unchanged, payment(4)]))
