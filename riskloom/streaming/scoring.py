@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import present
+from riskloom.functions.times import epoch_micros, micros
 from riskloom.learning.behaviour import with_traits_at_pace
 from riskloom.learning.classifier import Fit
 from riskloom.learning.fraud_model import score_fraud, train_fraud_model
-from riskloom.operators.frames import as_lookup
 from riskloom.operators.keys import first_by_key, last_received
-from riskloom.operators.velocity import HOUR, trailing_velocity
+from riskloom.operators.velocity import HOUR
 from riskloom.sources.batch_log import BatchLog
 from riskloom.sources.scratch import materialize, staged
 from riskloom.sources.versioned import is_new
 from riskloom.streaming.job import StreamJob, is_pending
 
 _ARRIVAL = ["customer_id", "received_at"]
+# A task holds this much of one customer's arrivals at a time, and the hour before.
+_STRETCH = 6 * HOUR
 _SCORE = (
     "transaction_id string, received_at timestamp_ntz, recent_count long, fraud_probability double"
 )
@@ -37,17 +37,26 @@ def _last_hour(arrivals: DataFrame) -> DataFrame:
 def with_recent_count(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Add how many ``arrivals`` of the row's customer came strictly earlier, by at most an hour.
 
-    ``arrivals`` must include the rows themselves. A row without a customer counts none.
+    ``arrivals`` must include each row's ``transaction_id`` once, and the count is as of that
+    arrival; others need no id. A row without a customer counts none. Time is cut into stretches,
+    and only the last hour of one is copied into the next.
     """
-    instants = arrivals.selectExpr("customer_id", "received_at AS transaction_date", "0 AS amount")
-    trailing = trailing_velocity(instants, HOUR + timedelta(microseconds=1))
+    instant, hour, width = F.col("instant"), micros(HOUR), micros(_STRETCH)
+    own, reached = (time - F.pmod(time, F.lit(width)) for time in (instant, instant + hour))
+    ordered = Window.partitionBy("customer_id", "stretch").orderBy("instant")
+    earlier, too_early = (
+        F.count("*").over(ordered.rangeBetween(Window.unboundedPreceding, -gap))
+        for gap in (1, hour + 1)
+    )
     counts = (
-        trailing.withColumnRenamed("transaction_date", "received_at")
-        .join(arrivals.groupBy(*_ARRIVAL).count(), _ARRIVAL)
-        .select(*_ARRIVAL, (F.col("txn_count") - F.col("count")).alias("recent_count"))
-        .where(F.col("recent_count") > 0)
+        arrivals.where(present(*_ARRIVAL))
+        .select("transaction_id", "customer_id", epoch_micros("received_at").alias("instant"))
+        .withColumn("stretch", F.explode(F.sequence(own, reached, F.lit(width))))
+        .withColumn("recent_count", earlier - too_early)
+        .where((F.col("stretch") == own) & (F.col("recent_count") > 0))
+        .select("transaction_id", "recent_count")
     )
-    return rows.join(as_lookup(counts), _ARRIVAL, "left").fillna(0, "recent_count")
+    return rows.join(counts, "transaction_id", "left").fillna(0, "recent_count")
 
 
 def _described(rows: DataFrame) -> DataFrame:
@@ -73,20 +82,20 @@ class FraudScoring(StreamJob):
         arrivals = materialize(_first_received(history.select("transaction_id", *_ARRIVAL)))
         self.seen.replace(arrivals.select("transaction_id"))
         self.recent.replace(_last_hour(arrivals))
-        counts = with_recent_count(arrivals, arrivals).select("transaction_id", "recent_count")
-        examples = _described(last_received(history).join(counts, "transaction_id"))
+        examples = _described(with_recent_count(last_received(history), arrivals))
         return train_fraud_model(examples, self.model_path)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not is_pending(self.seen, batch_id):
             return
         with (
-            self.seen.compare(_first_received(batch), ["transaction_id"]) as compared,
+            self.seen.compare(_first_received(batch), ["transaction_id"], source=batch) as compared,
             staged(compared.where(is_new()).drop("stored")) as fresh,
         ):
             # Each write depends on what the later ones are about to replace.
             if is_pending(self.recent, batch_id):
-                arrivals = self.recent.read().unionByName(fresh.select(*_ARRIVAL))
+                arrived = fresh.select("transaction_id", *_ARRIVAL)
+                arrivals = arrived.unionByName(self.recent.read(), allowMissingColumns=True)
                 described = _described(with_recent_count(fresh, arrivals))
                 self.scores.append(score_fraud(described, self.model_path), batch_id)
                 self.recent.replace(_last_hour(arrivals), batch_id=batch_id)

@@ -2,15 +2,15 @@
 
 from bisect import bisect_left
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.plans.streams import MODEL_TRAINED_UNTIL, stream_fraud_scoring
-from riskloom.streaming.scoring import FraudScoring
+from riskloom.streaming.scoring import FraudScoring, with_recent_count
 from tests import brute_force
-from tests.support import assert_rows, deliver, payment, payments
+from tests.support import assert_rows, deliver, payment, payments, plan_of
 
 
 def test_each_new_transaction_is_scored_by_what_came_before(spark, folder, sample_dir, tmp_path):
@@ -56,3 +56,15 @@ def test_crashes_between_its_writes_change_no_score(spark, tmp_path, monkeypatch
     deliver(job, [payment(4, "2024-01-01 12:00")])
     counts = job.result().select("transaction_id", "recent_count")
     assert_rows(counts, [("1", 1), ("2", 1), ("3", 2), ("4", 3)])
+
+
+def test_recent_arrivals_are_counted_in_one_shuffle_by_customer(spark):
+    midnight, hour, tick = datetime(2024, 1, 2), timedelta(hours=1), timedelta(microseconds=1)
+    times = [midnight + n * hour / 2 + off * tick for n in range(-4, 5) for off in (-1, 0, 0, 1)]
+    feed = [payment(n, received_at=time) for n, time in enumerate(times)]
+    anonymous = [payment(f"a{n}", received_at=times[n], customer_id=None) for n in range(2)]
+    arrivals = payments(spark, feed + anonymous)
+    counted = with_recent_count(arrivals, arrivals).select("transaction_id", "recent_count")
+    assert plan_of(counted).count("Exchange hashpartitioning(customer_id") == 1
+    expected = [(str(n), sum(at - hour <= t < at for t in times)) for n, at in enumerate(times)]
+    assert_rows(counted, [*expected, ("a0", 0), ("a1", 0)])
