@@ -82,9 +82,12 @@ class Warehouse:
             self._draft[dataset.table] = [*self._loads(dataset), self._write(dataset, stamped)]
 
     def rewrite(self, dataset: Dataset, rows: DataFrame) -> None:
-        """Make ``rows``, which bring their audit columns, the whole table."""
+        """Make ``rows``, which bring their audit columns, the whole table.
+
+        They are sorted but not shuffled: rows read from the table already lie in ranges.
+        """
         with self.transaction():
-            self._draft[dataset.table] = [self._write(dataset, rows)]
+            self._draft[dataset.table] = [self._write(dataset, rows, in_ranges=True)]
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The stored rows: declared and audit columns."""
@@ -170,13 +173,14 @@ class Warehouse:
         reader = self.spark.read.schema(schema).option("basePath", table)
         return reader.parquet(*paths).select(*schema.names)
 
-    def _write(self, dataset: Dataset, rows: DataFrame) -> str:
+    def _write(self, dataset: Dataset, rows: DataFrame, in_ranges: bool = False) -> str:
         stored, filing = rows.select(*map(_stored_value, dataset.stored_fields)), []
         if dataset.date_column:
             stored, filing = stored.withColumn("month", month_start(dataset.date_column)), ["month"]
         # Ending in the unique key lets the ranges cut through a hot customer or city.
         order = [*filing, *dataset.lookup_columns, dataset.key]
         path = folders.own_folder(self.table_folder(dataset), "load=rows")
-        ordered = stored.repartitionByRange(*order).sortWithinPartitions(*order)
+        ranges = stored if in_ranges else stored.repartitionByRange(*order)
+        ordered = ranges.sortWithinPartitions(*order)
         ordered.write.options(**SMALL_PAGES).partitionBy(*filing).parquet(path)
         return path.rpartition("/")[2]
