@@ -11,6 +11,7 @@ from riskloom.jobs.erasure import without_customers
 from riskloom.operators.anomalies import customer_amount_anomalies
 from riskloom.operators.constraints import (
     foreign_key_violations,
+    primary_key_violations,
     refused_records,
     screen_history,
     with_broken_rules,
@@ -182,6 +183,17 @@ def test_a_batch_reads_no_more_from_a_tenfold_table(spark, tmp_path, monkeypatch
     assert large <= 1.5 * small and large <= 3000
 
 
+def test_more_keys_are_checked_by_more_tasks(spark, writes, monkeypatch):
+    monkeypatch.setattr("riskloom.session.ROWS_PER_TASK", 100)
+    for count in 1000, 4000:
+        rows = spark.range(count + 1).selectExpr(f"string(id % {count}) AS customer_id", "id")
+        violations = primary_key_violations({PROFILES: rows})
+        assert_rows(violations, [(PROFILES.name, "0", "duplicate_key", 2, 2)])
+        tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", writes[-1].plan)
+        assert tasks == [str(count // 100)] * 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_ranges_cover_any_number_of_keys_and_skip_the_wide_gaps(spark, monkeypatch):
     monkeypatch.setattr(pruning, "MAX_COLLECTED", 500)
     monkeypatch.setattr(pruning, "MAX_RANGES", 3)
